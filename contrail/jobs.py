@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import analytics, checks, layers, relational
+from contrail.plans import analytics, checks, layers, regression, relational
 from contrail.session import fresh_dir
 from contrail.sources.tables import load_airlines, load_airports, load_flights, load_raw_flights
 
@@ -174,3 +174,65 @@ def relational_full_refresh(spark: SparkSession, root: str, url: str | None = No
     if url is None:
         return relational.relational_gate_report(airlines, airports, prefix)
     return relational.refresh_relational_copy(airlines, airports, prefix, url, properties)
+
+# ----------------------------------------------------------------- regression
+
+
+def _design(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return regression.regression_dataset(load_flights(spark, root), keep)
+
+
+def regression_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return _design(spark, root)
+
+
+def ols_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    return regression.coefficients(regression.fit_ols(_design(spark, root)))
+
+
+def ols_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return regression.confidence_intervals(regression.fit_ols(_design(spark, root)))
+
+
+def ols_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return regression.predictions(regression.fit_ols(_design(spark, root)))
+
+
+def ols_fit_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return regression.fit_metrics(regression.fit_ols(_design(spark, root)))
+
+
+def ols_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    return regression.model_summary(regression.fit_ols(_design(spark, root)))
+
+
+def ols_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    return regression.residual_diagnostics(regression.fit_ols(_design(spark, root)))
+
+
+def ols_condition_number(spark: SparkSession, root: str) -> DataFrame:
+    return regression.condition_number(regression.fit_ols(_design(spark, root)))
+
+
+def residual_qq(spark: SparkSession, root: str) -> DataFrame:
+    return regression.residual_qq(regression.fit_ols(_design(spark, root)))
+
+
+def residual_qq_approx(spark: SparkSession, root: str) -> DataFrame:
+    return regression.residual_qq_approx(regression.fit_ols(_design(spark, root)))
+
+
+def fit_diagnostic_bins(spark: SparkSession, root: str) -> DataFrame:
+    return regression.fit_diagnostic_bins(regression.fit_ols(_design(spark, root)))
+
+
+def ols_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return regression.ols_by_group(_design(spark, root, keep=("airline",)), "airline")
+
+
+def repeatable_flight_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return regression.repeatable_sample(_design(spark, root), 0.05, seed)
+
+
+def ols_on_sample(spark: SparkSession, root: str) -> DataFrame:
+    return regression.unseeded_sample_fit(_design(spark, root), 0.05)

@@ -55,3 +55,28 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``contrail`` importable on the executors' Python workers.
+
+    Grouped pandas maps run library code on the workers.  On a cluster the
+    package normally arrives with ``spark-submit --py-files``; when it did
+    not, it is zipped once per application into the shared folder and added
+    with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="contrail-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "contrail"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="contrail")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
