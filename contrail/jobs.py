@@ -8,8 +8,10 @@ shared folder (``spark.checkpoint.dir``), so runs never touch each other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.plans import analytics, checks, layers, regression, relational
+from contrail.plans import forecast as forecasting
 from contrail.session import fresh_dir
 from contrail.sources.tables import load_airlines, load_airports, load_flights, load_raw_flights
 
@@ -236,3 +238,52 @@ def repeatable_flight_sample(spark: SparkSession, root: str, seed: int = 42) ->
 
 def ols_on_sample(spark: SparkSession, root: str) -> DataFrame:
     return regression.unseeded_sample_fit(_design(spark, root), 0.05)
+
+# ---------------------------------------------------------------- forecasting
+
+
+def monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.monthly_series(load_flights(spark, root))
+
+
+def series_train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.train_test_split(forecasting.monthly_series(load_flights(spark, root)))
+
+
+def _train(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    split = forecasting.train_test_split(forecasting.monthly_series(load_flights(spark, root)))
+    return split, split.where(F.col("split") == "train").select("unique_id", "ds", "y")
+
+
+def forecast_auto_ets(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forecast(_train(spark, root)[1], ("AutoETS",))
+
+
+def forecast_auto_arima(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forecast(_train(spark, root)[1], ("AutoARIMA",))
+
+
+def forecast_auto_theta(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forecast(_train(spark, root)[1], ("AutoTheta",))
+
+
+def forecast_multi_model(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forecast(_train(spark, root)[1])
+
+
+def forecast_horizon_split(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.horizon_split(forecasting.forecast(_train(spark, root)[1]))
+
+
+def forecast_holdout_mae(spark: SparkSession, root: str) -> DataFrame:
+    split, train = _train(spark, root)
+    return forecasting.holdout_mae(forecasting.forecast(train), split)
+
+
+def best_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    split, train = _train(spark, root)
+    return forecasting.best_model(forecasting.holdout_mae(forecasting.forecast(train), split))
+
+
+def forecast_route_series_at_scale(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forecast_every_series(load_flights(spark, root))

@@ -63,7 +63,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``contrail`` importable on the executors' Python workers.
 
-    Grouped pandas maps run library code on the workers.  On a cluster the
+    Grouped and batched pandas maps run library code on the workers.  On a cluster the
     package normally arrives with ``spark-submit --py-files``; when it did
     not, it is zipped once per application into the shared folder and added
     with ``addPyFile``.
@@ -72,6 +72,10 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    # Each worker fits many tiny systems; threaded BLAS inside every worker
+    # would oversubscribe the cores Spark already uses one task per.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        sc.environment.setdefault(var, "1")
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))

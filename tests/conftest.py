@@ -62,6 +62,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
     cols = list(actual.columns)
+    actual, expected = actual.copy(), expected.copy()
+    for c in cols:
+        if pd.api.types.is_datetime64_any_dtype(actual[c]) or pd.api.types.is_datetime64_any_dtype(expected[c]):
+            actual[c] = pd.to_datetime(actual[c]).dt.date
+            expected[c] = pd.to_datetime(expected[c]).dt.date
     a = actual.sort_values(cols, na_position="last", kind="mergesort").reset_index(drop=True)
     e = expected.sort_values(cols, na_position="last", kind="mergesort").reset_index(drop=True)
     for c in cols:
