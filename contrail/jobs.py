@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import analytics, checks, layers, regression, relational
+from contrail.plans import analytics, checks, ingest, layers, regression, relational
 from contrail.plans import forecast as forecasting
 from contrail.session import fresh_dir
-from contrail.sources.tables import load_airlines, load_airports, load_flights, load_raw_flights
+from contrail.sources.tables import (
+    load_airlines, load_airports, load_csv_lines, load_flights, load_raw_flights,
+)
 
 # ------------------------------------------------------------------ analytics
 
@@ -287,3 +289,23 @@ def best_forecast_model(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_route_series_at_scale(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.forecast_every_series(load_flights(spark, root))
+
+# --------------------------------------------------------------------- ingest
+
+
+def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.csv_header_check(load_csv_lines(spark, root))
+
+
+def csv_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "csv-lines")
+    return ingest.ingest_csv_lines(load_csv_lines(spark, root), quarantine_path=f"{out}/rejected_lines")
+
+
+def bronze_flights_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_flights(load_raw_flights(spark, root), fresh_dir(spark, "bronze"))
+
+
+def bronze_flights_chunked_load(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_dir(spark, "chunked-load")
+    return ingest.load_in_chunks(load_raw_flights(spark, root), f"{work}/bronze_flights", work)
