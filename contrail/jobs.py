@@ -298,8 +298,8 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "csv-lines")
-    return ingest.ingest_csv_lines(load_csv_lines(spark, root), quarantine_path=f"{out}/rejected_lines")
+    accepted, _ = ingest.ingest_csv_lines(load_csv_lines(spark, root), fresh_dir(spark, "csv-lines"))
+    return accepted
 
 
 def bronze_flights_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -24,24 +24,27 @@ from contrail.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, REQUIRED_COLUMNS, TABL
 
 log = logging.getLogger(__name__)
 
-# A comma outside double quotes: an even number of quotes follows it.
-CSV_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted CSV value, doubled quotes inside it included.
+QUOTED_VALUE = '"([^"]|"")*"'
 # Whole numbers, optionally zero-padded or with a zero fraction (0005, 1.0).
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 # Plain decimal numbers (12, 12.0, -.5).
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# CSV dialect of the extracts: double quotes, doubled to escape, blanks kept.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _unquote(field: Column) -> Column:
-    """Strip one pair of surrounding quotes and undouble inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields: commas outside quoted values, plus one."""
+    return F.size(F.split(F.regexp_replace(line, QUOTED_VALUE, ""), ","))
 
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line, with quoting removed."""
-    return F.transform(F.split(line, CSV_FIELD_SEPARATOR), _unquote)
+def csv_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as an array (quotes removed)."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def normalise_name(name: Column) -> Column:
@@ -53,7 +56,7 @@ def normalise_name(name: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its normalised header names, from line 1."""
     return (lines.where(F.col("line_no") == 1)
-            .select("file_name", F.transform(split_csv_line(F.col("line")), normalise_name).alias("names")))
+            .select("file_name", F.transform(F.split(F.col("line"), ","), normalise_name).alias("names")))
 
 
 def csv_header_check(lines: DataFrame) -> DataFrame:
@@ -101,29 +104,33 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return raw, F.lit(False)
 
 
-def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse raw extract lines into typed flight rows bound by header name.
 
-    Returns (accepted, rejected).  Accepted rows carry file_name, line_no
-    and the 31 flight columns; rejected lines keep file_name, line_no,
-    line and a reason.  Empty lines and headers are neither.
+    One row per data line: file_name, line_no, the raw line, ``reason``
+    (null when the line is accepted) and the 31 typed flight columns.
+    Empty lines and header lines produce no row.
     """
-    headers = bounded_broadcast(file_headers(lines).withColumnRenamed("file_name", "_file"))
+    positions = F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") for c in FLIGHT_COLUMNS])
+    headers = file_headers(lines).select(F.col("file_name").alias("_file"), "names", positions.alias("_pos"))
+    widest = headers.agg(F.max(F.size("names")).alias("w")).first()["w"] or 1
+    headers = bounded_broadcast(headers)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(headers, data["file_name"] == headers["_file"], "left")
-    fields = split_csv_line(F.col("line"))
-    staged = joined.select("file_name", "line_no", "line", fields.alias("_fields"), "names")
+    staged = joined.select("file_name", "line_no", "line", "names", "_pos",
+                           csv_fields(F.col("line"), int(widest)).alias("_fields"),
+                           field_count(F.col("line")).alias("_width"))
     # Raw text per declared column first, then types: two projections keep
     # each generated method small and every raw value computed once.
     raws = []
-    for name in FLIGHT_COLUMNS:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+    for i, name in enumerate(FLIGHT_COLUMNS):
+        pos = F.col("_pos")[i]
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         raws.append(F.when(raw.isNull() | (raw == "") | (raw == "NA"), F.lit(None).cast("string"))
                     .otherwise(raw).alias(f"_raw_{name}"))
-    width_ok = F.col("names").isNotNull() & (F.size("_fields") == F.size("names"))
+    width_ok = F.col("names").isNotNull() & (F.col("_width") == F.size("names"))
     header_reason = (F.when(F.col("names").isNull(), F.lit("no header"))
-                     .when(~width_ok, F.concat(F.lit("field count "), F.size("_fields").cast("string"),
+                     .when(~width_ok, F.concat(F.lit("field count "), F.col("_width").cast("string"),
                                                F.lit(" != header "), F.size("names").cast("string"))))
     texts = staged.select("file_name", "line_no", "line", header_reason.alias("_shape"), *raws)
     values, bad_flags = [], []
@@ -134,18 +141,27 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad_columns = F.concat_ws(",", *bad_flags)
     reason = F.coalesce(F.col("_shape"),
                         F.when(bad_columns != "", F.concat(F.lit("bad value in "), bad_columns)))
-    parsed = texts.select("file_name", "line_no", "line", reason.alias("reason"), *values)
-    accepted = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *FLIGHT_COLUMNS)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return accepted, rejected
+    return texts.select("file_name", "line_no", "line", reason.alias("reason"), *values)
+
 
+def ingest_csv_lines(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and store the result split by outcome.
+
+    ``out_path/status=accepted`` holds the typed flight rows and
+    ``out_path/status=rejected`` the quarantined lines with file, line number
+    and reason.  Writing once and reading back keeps the parse from being
+    repeated (a filter on the outcome would otherwise be evaluated inside
+    the parse for every column).  Returns (accepted, rejected).
+    """
+    parsed = parse_csv_lines(lines).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+    parsed.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    spark = lines.sparkSession
+    stored = spark.read.parquet(out_path)
+    accepted = stored.where(F.col("status") == "accepted").select("file_name", "line_no", *FLIGHT_COLUMNS)
+    rejected = stored.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+    return accepted, rejected
 
-def ingest_csv_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Accepted flight rows; rejected lines go to ``quarantine_path`` when given."""
-    accepted, rejected = parse_csv_lines(lines)
-    if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-    return accepted
 
 # ------------------------------------------------------------ bronze refresh
 
