@@ -120,6 +120,14 @@ def _residuals(w, phi, theta, mean):
     return e
 
 
+def _constant_choices(d: int) -> tuple[bool, ...]:
+    """Undifferenced series always keep their mean: a zero-mean model fitted
+    by conditional sums of squares never sees the stationary start and can
+    mimic a level with a near-unit root, then decay its forecasts to zero.
+    Once differenced, drift is optional; twice differenced, none."""
+    return {0: (True,), 1: (True, False)}.get(d, (False,))
+
+
 def auto_arima(y: np.ndarray, h: int, z: float, season_length: int = 12, max_p: int = 2, max_q: int = 2):
     """Choose differencing by KPSS and (p, q) by AICc; forecast ``h`` steps."""
     y = np.asarray(y, dtype=float)
@@ -128,7 +136,7 @@ def auto_arima(y: np.ndarray, h: int, z: float, season_length: int = 12, max_p:
     best = None
     for p in range(max_p + 1):
         for q in range(max_q + 1):
-            for with_constant in ((True, False) if d <= 1 else (False,)):
+            for with_constant in _constant_choices(d):
                 fit = _fit(w, p, q, with_constant)
                 if fit is not None and (best is None or fit[0] < best[0]):
                     best = (*fit, p, q, with_constant)

@@ -312,6 +312,8 @@ def load_in_chunks(raw_flights: DataFrame, table_path: str, work_path: str, chun
     spark = raw_flights.sparkSession
     staging, progress_path = f"{work_path}/staging", f"{work_path}/progress"
     if not _exists(spark, f"{staging}/_SUCCESS"):
+        if raw_flights.isEmpty():
+            raise ValidationError("the flights input has no rows")
         tagged = assign_chunks(raw_flights, chunk_rows)
         tagged.write.mode("overwrite").partitionBy("chunk").parquet(staging)
     staged = spark.read.parquet(staging)

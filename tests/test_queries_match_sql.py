@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.plans import analytics, checks, layers, relational
+from contrail.plans import analytics, checks, forecast, ingest, layers, regression, relational
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -39,6 +39,12 @@ CASES = {
     "repeated_flight_rows": checks.REPEATED_FLIGHT_ROWS_SQL,
     "surrogate_flight_id": relational.SURROGATE_FLIGHT_ID_SQL,
     "relational_copy_prefix": relational.RELATIONAL_COPY_PREFIX_SQL,
+    "regression_dataset": regression.REGRESSION_DATASET_SQL,
+    "monthly_series": forecast.MONTHLY_SERIES_SQL,
+    "series_train_test_split": forecast.SERIES_TRAIN_TEST_SPLIT_SQL,
+    "csv_header_check": ingest.CSV_HEADER_CHECK_SQL,
+    "bronze_flights_quarantine": ingest.BRONZE_FLIGHTS_QUARANTINE_SQL,
+    "bronze_flights_chunked_load": ingest.BRONZE_FLIGHTS_CHUNKED_LOAD_SQL,
 }
 
 
