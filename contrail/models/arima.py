@@ -1,22 +1,22 @@
 """Automatic ARIMA after Hyndman and Khandakar (2008).
 
-The order of differencing comes from repeated KPSS tests.  AR and MA orders
-up to two are compared by AICc.  For fixed MA coefficients the conditional
-sum of squares is a linear least-squares problem in the AR coefficients and
-the constant, so MA coefficients are searched on a grid of invertible
-values (all at once in NumPy) and the rest is solved in closed form.
-Non-stationary AR solutions are rejected.  Forecast variance comes from the
-psi weights of the differenced model.
+The order of differencing comes from repeated KPSS tests.  AR and MA
+orders up to two are compared by AICc.  For fixed MA coefficients the
+conditional sum of squares is a linear least-squares problem in the AR
+coefficients and the constant, so MA coefficients are searched on a grid
+of invertible values and the rest is solved in closed form, for a whole
+batch of series at once.  Non-stationary AR solutions are rejected.
+Forecast variance comes from the psi weights of the differenced model.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 # 5% critical value of the KPSS level-stationarity test.
 KPSS_CRITICAL_5PCT = 0.463
+# Series fitted together; bounds the grid arrays' memory.
+SUB_BATCH = 256
 
 _T1 = np.linspace(-0.95, 0.95, 39)
 
@@ -28,96 +28,92 @@ def _ma_grid(q: int) -> np.ndarray:
         return _T1[:, None]
     pairs = np.array([(a, b) for a in _T1[::2] for b in _T1[::2]])
     # Invertibility region of 1 + t1 B + t2 B^2.
-    ok = (pairs[:, 1] > -1) & (pairs[:, 1] < 1) & (pairs[:, 0] + pairs[:, 1] > -1) & (pairs[:, 1] - pairs[:, 0] > -1)
+    ok = (np.abs(pairs[:, 1]) < 1) & (pairs[:, 0] + pairs[:, 1] > -1) & (pairs[:, 1] - pairs[:, 0] > -1)
     return pairs[ok]
 
 
-def kpss_statistic(x: np.ndarray) -> float:
-    n = len(x)
-    e = x - x.mean()
-    s = np.cumsum(e)
-    eta = float(np.sum(s * s)) / (n * n)
+def kpss_statistic(X: np.ndarray) -> np.ndarray:
+    """KPSS level-stationarity statistic of every row."""
+    X = np.atleast_2d(X)
+    n = X.shape[1]
+    e = X - X.mean(axis=1, keepdims=True)
+    eta = np.sum(np.cumsum(e, axis=1) ** 2, axis=1) / (n * n)
     lags = int(4 * (n / 100.0) ** 0.25)
-    s2 = float(np.sum(e * e)) / n
+    s2 = np.sum(e * e, axis=1) / n
     for lag in range(1, min(lags, n - 1) + 1):
-        s2 += 2 * (1 - lag / (lags + 1.0)) * float(np.sum(e[lag:] * e[:-lag])) / n
-    return eta / s2 if s2 > 0 else 0.0
-
-
-def differencing_order(y: np.ndarray, max_d: int = 2) -> int:
-    d, x = 0, y.copy()
-    while d < max_d and len(x) > 3 and np.ptp(x) > 0 and kpss_statistic(x) > KPSS_CRITICAL_5PCT:
-        x = np.diff(x)
-        d += 1
+        s2 = s2 + 2 * (1 - lag / (lags + 1.0)) * np.sum(e[:, lag:] * e[:, :-lag], axis=1) / n
+    return np.where(s2 > 0, eta / np.where(s2 > 0, s2, 1.0), 0.0)
+
+
+def differencing_orders(Y: np.ndarray, max_d: int = 2) -> np.ndarray:
+    """Differences needed per row: difference while KPSS rejects stationarity."""
+    d = np.zeros(len(Y), dtype=int)
+    active = np.ones(len(Y), dtype=bool)
+    X = Y
+    for _ in range(max_d):
+        if X.shape[1] <= 3:
+            break
+        active = active & (np.ptp(X, axis=1) > 0) & (kpss_statistic(X) > KPSS_CRITICAL_5PCT)
+        d += active
+        X = np.diff(X, axis=1)
     return d
 
 
-def _stationary(phi: np.ndarray) -> bool:
-    if len(phi) == 0:
-        return True
-    if len(phi) == 1:
-        return abs(phi[0]) < 1
-    return phi[0] + phi[1] < 1 and phi[1] - phi[0] < 1 and abs(phi[1]) < 1
-
+def differencing_order(y: np.ndarray, max_d: int = 2) -> int:
+    return int(differencing_orders(np.asarray(y, dtype=float)[None, :], max_d)[0])
 
-def _inverse_ma_filter(x: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Apply 1/theta(B) to the columns of ``x`` for every grid row of ``theta``.
 
-    x has shape (n, c); the result has shape (G, n, c).
-    """
-    G, q = theta.shape
-    n = x.shape[0]
-    out = np.zeros((G, n, x.shape[1]))
-    for t in range(n):
-        acc = np.broadcast_to(x[t], (G, x.shape[1])).copy()
-        for j in range(1, q + 1):
-            if t - j >= 0:
-                acc -= theta[:, j - 1:j] * out[:, t - j, :]
-        out[:, t, :] = acc
-    return out
+def _stationary(phi: np.ndarray) -> np.ndarray:
+    """Stationarity of AR(p <= 2) coefficients, elementwise over leading axes."""
+    if phi.shape[-1] == 0:
+        return np.ones(phi.shape[:-1], dtype=bool)
+    if phi.shape[-1] == 1:
+        return np.abs(phi[..., 0]) < 1
+    p1, p2 = phi[..., 0], phi[..., 1]
+    return (p1 + p2 < 1) & (p2 - p1 < 1) & (np.abs(p2) < 1)
 
 
-def _fit(w: np.ndarray, p: int, q: int, with_constant: bool):
-    n = len(w)
+def _fit(W: np.ndarray, p: int, q: int, with_constant: bool) -> dict | None:
+    S, n = W.shape
     n_eff = n - p
     k = p + q + int(with_constant) + 1
     if n_eff - k - 1 <= 0:
         return None
-    cols = [w] + [np.r_[np.zeros(i), w[:-i]] for i in range(1, p + 1)]
+    cols = [W] + [np.concatenate([np.zeros((S, i)), W[:, :-i]], axis=1) for i in range(1, p + 1)]
     if with_constant:
-        cols.append(np.ones(n))
-    x = np.column_stack(cols)
+        cols.append(np.ones((S, n)))
+    X = np.stack(cols, axis=2)
     theta = _ma_grid(q)
-    f = _inverse_ma_filter(x, theta)[:, p:, :]
-    target, design = f[:, :, 0], f[:, :, 1:]
-    if design.shape[2] == 0:
-        coefs = np.zeros((len(theta), 0))
+    G, c = len(theta), X.shape[2]
+    f = np.zeros((S, G, n, c))
+    for t in range(n):
+        acc = np.broadcast_to(X[:, None, t, :], (S, G, c)).copy()
+        for j in range(1, q + 1):
+            if t - j >= 0:
+                acc -= theta[None, :, j - 1, None] * f[:, :, t - j, :]
+        f[:, :, t, :] = acc
+    target, design = f[:, :, p:, 0], f[:, :, p:, 1:]
+    if c == 1:
+        coefs = np.zeros((S, G, 0))
         resid = target
     else:
-        ata = np.einsum("gti,gtj->gij", design, design) + 1e-10 * np.eye(design.shape[2])
-        atb = np.einsum("gti,gt->gi", design, target)
+        ata = np.einsum("sgti,sgtj->sgij", design, design) + 1e-10 * np.eye(c - 1)
+        atb = np.einsum("sgti,sgt->sgi", design, target)
         coefs = np.linalg.solve(ata, atb[..., None])[..., 0]
-        resid = target - np.einsum("gti,gi->gt", design, coefs)
-    css = np.einsum("gt,gt->g", resid, resid)
-    for gi in np.argsort(css):
-        phi = coefs[gi, :p]
-        if _stationary(phi):
-            sigma2 = max(css[gi] / n_eff, 1e-300)
-            aicc = n_eff * (math.log(2 * math.pi * sigma2) + 1) + 2 * k + 2.0 * k * (k + 1) / (n_eff - k - 1)
-            const = coefs[gi, p] if with_constant else 0.0
-            mean = const / (1 - phi.sum()) if with_constant else 0.0
-            return aicc, phi, theta[gi], mean, css[gi] / max(n_eff - (k - 1), 1)
-    return None
-
-
-def _residuals(w, phi, theta, mean):
-    p, q = len(phi), len(theta)
-    z = w - mean
-    e = np.zeros(len(w))
-    for t in range(p, len(w)):
-        e[t] = z[t] - sum(phi[i] * z[t - 1 - i] for i in range(p)) - sum(
-            theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-    return e
+        resid = target - np.einsum("sgti,sgi->sgt", design, coefs)
+    css = np.einsum("sgt,sgt->sg", resid, resid)
+    css = np.where(_stationary(coefs[..., :p]), css, np.inf)
+    best = np.argmin(css, axis=1)
+    rows = np.arange(S)
+    css_best = css[rows, best]
+    sigma2 = np.maximum(css_best / n_eff, 1e-300)
+    aicc = n_eff * (np.log(2 * np.pi * sigma2) + 1) + 2 * k + 2.0 * k * (k + 1) / (n_eff - k - 1)
+    aicc = np.where(np.isfinite(css_best), aicc, np.inf)
+    phi = coefs[rows, best, :p]
+    const = coefs[rows, best, p] if with_constant else np.zeros(S)
+    mean = const / (1 - phi.sum(axis=1)) if with_constant else np.zeros(S)
+    return {"aicc": aicc, "phi": phi, "theta": theta[best], "mean": mean,
+            "sigma2": np.where(np.isfinite(css_best), css_best, 0.0) / max(n_eff - (k - 1), 1)}
 
 
 def _constant_choices(d: int) -> tuple[bool, ...]:
@@ -128,40 +124,80 @@ def _constant_choices(d: int) -> tuple[bool, ...]:
     return {0: (True,), 1: (True, False)}.get(d, (False,))
 
 
-def auto_arima(y: np.ndarray, h: int, z: float, season_length: int = 12, max_p: int = 2, max_q: int = 2):
-    """Choose differencing by KPSS and (p, q) by AICc; forecast ``h`` steps."""
-    y = np.asarray(y, dtype=float)
-    d = differencing_order(y)
-    w = np.diff(y, n=d) if d else y
-    best = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            for with_constant in _constant_choices(d):
-                fit = _fit(w, p, q, with_constant)
-                if fit is not None and (best is None or fit[0] < best[0]):
-                    best = (*fit, p, q, with_constant)
-    if best is None:
-        raise ValueError("no ARIMA order could be fitted")
-    _, phi, theta, mean, sigma2, p, q, with_constant = best
-    e = list(_residuals(w, phi, theta, mean))
-    zc = list(w - mean)
-    for _ in range(h):
-        zc.append(sum(phi[i] * zc[-1 - i] for i in range(p)) + sum(theta[j] * e[-1 - j] for j in range(q)))
-        e.append(0.0)
-    pred = np.array(zc[len(w):]) + mean
+def _forecast(Y, W, d, p, q, fit, h, z):
+    S, n = W.shape
+    phi, theta, mean, sigma2 = fit["phi"], fit["theta"], fit["mean"], fit["sigma2"]
+    z_c = np.concatenate([W - mean[:, None], np.zeros((S, h))], axis=1)
+    e = np.zeros((S, n + h))
+    for t in range(p, n):
+        ar = sum(phi[:, i] * z_c[:, t - 1 - i] for i in range(p)) if p else 0.0
+        ma = sum(theta[:, j] * e[:, t - 1 - j] for j in range(q) if t - 1 - j >= 0) if q else 0.0
+        e[:, t] = z_c[:, t] - ar - ma
+    for t in range(n, n + h):
+        ar = sum(phi[:, i] * z_c[:, t - 1 - i] for i in range(p)) if p else 0.0
+        ma = sum(theta[:, j] * e[:, t - 1 - j] for j in range(q)) if q else 0.0
+        z_c[:, t] = ar + ma
+    pred = z_c[:, n:] + mean[:, None]
     for order in range(d, 0, -1):
-        pred = np.diff(y, n=order - 1)[-1] + np.cumsum(pred)
-    ar_full = np.r_[1.0, -phi]
+        pred = np.diff(Y, n=order - 1, axis=1)[:, -1:] + np.cumsum(pred, axis=1)
+    ar_full = np.concatenate([np.ones((S, 1)), -phi], axis=1)
     for _ in range(d):
-        ar_full = np.convolve(ar_full, [1.0, -1.0])
-    phi_star = -ar_full[1:]
-    psi = np.zeros(h)
-    psi[0] = 1.0
+        ar_full = np.concatenate([ar_full, np.zeros((S, 1))], axis=1) - np.concatenate(
+            [np.zeros((S, 1)), ar_full], axis=1)
+    phi_star = -ar_full[:, 1:]
+    psi = np.zeros((S, h))
+    psi[:, 0] = 1.0
     for j in range(1, h):
-        acc = theta[j - 1] if j <= q else 0.0
-        for i in range(1, min(j, len(phi_star)) + 1):
-            acc += phi_star[i - 1] * psi[j - i]
-        psi[j] = acc
-    half = z * np.sqrt(sigma2 * np.cumsum(psi * psi))
-    label = f"ARIMA({p},{d},{q}){' with constant' if with_constant else ''}"
-    return pred, pred - half, pred + half, label
+        acc = theta[:, j - 1].copy() if j <= q else np.zeros(S)
+        for i in range(1, min(j, phi_star.shape[1]) + 1):
+            acc += phi_star[:, i - 1] * psi[:, j - i]
+        psi[:, j] = acc
+    half = z * np.sqrt(sigma2[:, None] * np.cumsum(psi * psi, axis=1))
+    return pred, pred - half, pred + half
+
+
+def _auto_arima_block(Y, h, z, max_p, max_q):
+    S = len(Y)
+    mean, lo, hi = np.full((S, h), np.nan), np.full((S, h), np.nan), np.full((S, h), np.nan)
+    labels = np.empty(S, dtype=object)
+    d_all = differencing_orders(Y)
+    for d in np.unique(d_all):
+        rows = np.where(d_all == d)[0]
+        Yd = Y[rows]
+        W = np.diff(Yd, n=d, axis=1) if d else Yd
+        specs, fits = [], []
+        for p in range(max_p + 1):
+            for q in range(max_q + 1):
+                for const in _constant_choices(d):
+                    fit = _fit(W, p, q, const)
+                    if fit is not None:
+                        specs.append((p, q, const))
+                        fits.append(fit)
+        if not fits:
+            continue
+        aicc = np.stack([f["aicc"] for f in fits])
+        choice = np.argmin(aicc, axis=0)
+        ok = np.isfinite(aicc[choice, np.arange(len(rows))])
+        for i, (p, q, const) in enumerate(specs):
+            sel = np.where((choice == i) & ok)[0]
+            if len(sel) == 0:
+                continue
+            part = {k: v[sel] for k, v in fits[i].items()}
+            m_, l_, h_ = _forecast(Yd[sel], W[sel], d, p, q, part, h, z)
+            mean[rows[sel]], lo[rows[sel]], hi[rows[sel]] = m_, l_, h_
+            labels[rows[sel]] = f"ARIMA({p},{d},{q}){' with constant' if const else ''}"
+    return mean, lo, hi, labels
+
+
+def auto_arima_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12, max_p: int = 2, max_q: int = 2):
+    """Choose differencing by KPSS and (p, q) by AICc for each row of ``Y`` and
+    forecast ``h`` steps.  Rows no order fits get NaN (the caller falls back)."""
+    parts = [_auto_arima_block(Y[i:i + SUB_BATCH], h, z, max_p, max_q) for i in range(0, len(Y), SUB_BATCH)]
+    return tuple(np.concatenate([p[j] for p in parts]) for j in range(4))
+
+
+def auto_arima(y: np.ndarray, h: int, z: float, season_length: int = 12):
+    mean, lo, hi, labels = auto_arima_batch(np.asarray(y, dtype=float)[None, :], h, z, season_length)
+    if labels[0] is None:
+        raise ValueError("no ARIMA order could be fitted")
+    return mean[0], lo[0], hi[0], labels[0]

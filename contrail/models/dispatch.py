@@ -1,4 +1,4 @@
-"""Fit one model to one series, falling back instead of failing.
+"""Fit one model to many series, falling back instead of failing.
 
 Constant (including all-zero) series get a flat forecast with zero-width
 bounds; series too short for a model, or on which a fit fails, get a naive
@@ -11,38 +11,56 @@ from __future__ import annotations
 import numpy as np
 
 from contrail.functions.stats import normal_ppf
-from contrail.models.arima import auto_arima
-from contrail.models.ets import auto_ets
-from contrail.models.theta import auto_theta
+from contrail.models.arima import auto_arima_batch
+from contrail.models.ets import auto_ets_batch
+from contrail.models.theta import auto_theta_batch
 
-MODELS = {"AutoETS": auto_ets, "AutoARIMA": auto_arima, "AutoTheta": auto_theta}
+MODELS = {"AutoETS": auto_ets_batch, "AutoARIMA": auto_arima_batch, "AutoTheta": auto_theta_batch}
 MIN_POINTS = 4
 
 
-def naive(y: np.ndarray, h: int, z: float):
-    last = float(y[-1]) if len(y) else 0.0
-    spread = float(np.std(np.diff(y), ddof=1)) if len(y) > 2 else 0.0
-    half = z * spread * np.sqrt(np.arange(1, h + 1))
-    mean = np.full(h, last)
-    return mean, mean - half, mean + half, "naive"
+def _naive(Y: np.ndarray, h: int, z: float):
+    last = Y[:, -1]
+    spread = np.std(np.diff(Y, axis=1), axis=1, ddof=1) if Y.shape[1] > 2 else np.zeros(len(Y))
+    half = z * spread[:, None] * np.sqrt(np.arange(1, h + 1))[None, :]
+    mean = np.repeat(last[:, None], h, axis=1)
+    return mean, mean - half, mean + half
 
 
-def forecast_one(y: np.ndarray, model: str, h: int, level: int = 90, season_length: int = 12):
-    """Point forecast, lower and upper bound and the chosen form for ``h`` steps."""
-    y = np.asarray(y, dtype=float)
+def forecast_batch(Y: np.ndarray, model: str, h: int, level: int = 90, season_length: int = 12):
+    """Forecasts for every row of ``Y`` (series x time, equal lengths).
+
+    Returns mean, lower and upper bounds (series x h) and the form chosen
+    per series ('constant' and 'naive' for the fallbacks).
+    """
+    Y = np.asarray(Y, dtype=float)
+    S, n = Y.shape
     z = normal_ppf(0.5 + level / 200.0)
-    if len(y) == 0:
-        zeros = np.zeros(h)
-        return zeros, zeros, zeros, "empty"
-    if np.ptp(y) == 0:
-        flat = np.full(h, float(y[0]))
-        return flat, flat, flat, "constant"
-    if len(y) < MIN_POINTS:
-        return naive(y, h, z)
-    try:
-        mean, lo, hi, label = MODELS[model](y, h, z, season_length)
-        if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(lo)) and np.all(np.isfinite(hi))):
-            raise ValueError("non-finite forecast")
-        return mean, lo, hi, label
-    except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError, ZeroDivisionError):
-        return naive(y, h, z)
+    mean, lo, hi = np.zeros((S, h)), np.zeros((S, h)), np.zeros((S, h))
+    labels = np.full(S, "empty", dtype=object)
+    if n == 0:
+        return mean, lo, hi, labels
+    flat = np.ptp(Y, axis=1) == 0
+    mean[flat] = lo[flat] = hi[flat] = Y[flat, :1]
+    labels[flat] = "constant"
+    rest = np.where(~flat)[0]
+    fitted = np.zeros(len(rest), dtype=bool)
+    if len(rest) and n >= MIN_POINTS:
+        try:
+            m_, l_, h_, lab = MODELS[model](Y[rest], h, z, season_length)
+            fitted = np.isfinite(m_).all(1) & np.isfinite(l_).all(1) & np.isfinite(h_).all(1)
+            ok = rest[fitted]
+            mean[ok], lo[ok], hi[ok], labels[ok] = m_[fitted], l_[fitted], h_[fitted], lab[fitted]
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError, ZeroDivisionError):
+            fitted[:] = False
+    fallback = rest[~fitted]
+    if len(fallback):
+        mean[fallback], lo[fallback], hi[fallback] = _naive(Y[fallback], h, z)
+        labels[fallback] = "naive"
+    return mean, lo, hi, labels
+
+
+def forecast_one(y: np.ndarray, model: str, h: int, level: int = 90, season_length: int = 12):
+    """Point forecast, bounds and chosen form for one series."""
+    mean, lo, hi, labels = forecast_batch(np.asarray(y, dtype=float)[None, :], model, h, level, season_length)
+    return mean[0], lo[0], hi[0], labels[0]

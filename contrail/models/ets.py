@@ -7,15 +7,16 @@ least two full seasons are present.  Every form is the linear model
     y_t = w'x_{t-1} + e_t,    x_t = F x_{t-1} + g e_t,
 
 so for fixed smoothing parameters the one-step errors are linear in the
-initial state, which therefore has a closed-form least-squares value.  The
-smoothing parameters are searched on a grid, all grid points at once in
-NumPy, and the form with the lowest AICc wins.
+initial state, which has a closed-form least-squares value.  The smoothing
+parameters are searched on a grid.  The sensitivity of the errors to the
+initial state does not depend on the series, so a whole batch of series of
+equal length is fitted with one set of solves; the form with the lowest
+AICc wins per series.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 
 import numpy as np
 
@@ -25,8 +26,20 @@ PHIS = np.array([0.8, 0.9, 0.98])
 GAMMAS = np.array([0.02, 0.1, 0.3])
 
 
-def _form_matrices(trend: str, season: bool, m: int, alpha, beta, phi, gamma):
-    """w, F, g of one form (arrays over the grid where the parameters vary)."""
+def _grid(trend: str, season: bool):
+    rows = []
+    for a in ALPHAS:
+        betas = [0.0] if trend == "N" else list(a * BETA_SHARES)
+        phis = [1.0] if trend != "Ad" else list(PHIS)
+        gammas = [0.0] if not season else [x for x in GAMMAS if x < 1 - a]
+        rows += list(itertools.product([a], betas, phis, gammas))
+    arr = np.array(rows)
+    return arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3]
+
+
+def _form_matrices(trend: str, season: bool, m: int):
+    """w, F, g of one form for every grid point."""
+    alpha, beta, phi, gamma = _grid(trend, season)
     has_trend = trend != "N"
     size = 1 + has_trend + (m if season else 0)
     grid = len(alpha)
@@ -51,74 +64,79 @@ def _form_matrices(trend: str, season: bool, m: int, alpha, beta, phi, gamma):
     return w, F, g
 
 
-def _grid(trend: str, season: bool):
-    rows = []
-    for a in ALPHAS:
-        betas = [0.0] if trend == "N" else list(a * BETA_SHARES)
-        phis = [1.0] if trend != "Ad" else list(PHIS)
-        gammas = [0.0] if not season else [x for x in GAMMAS if x < 1 - a]
-        rows += list(itertools.product([a], betas, phis, gammas))
-    arr = np.array(rows)
-    return arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3]
-
-
-def _fit_form(y: np.ndarray, trend: str, season: bool, m: int):
-    n = len(y)
-    alpha, beta, phi, gamma = _grid(trend, season)
-    w, F, g = _form_matrices(trend, season, m, alpha, beta, phi, gamma)
+def _fit_form(Y: np.ndarray, trend: str, season: bool, m: int) -> dict | None:
+    """Best grid point of one form for every row of ``Y`` (series x time)."""
+    S, n = Y.shape
+    w, F, g = _form_matrices(trend, season, m)
     G, size = w.shape
+    k = 1 + (trend != "N") + (trend == "Ad") + season + size + 1
+    if n - k - 1 <= 0:
+        return None
     D = F - g[:, :, None] * w[:, None, :]
-    x = np.zeros((G, size))
+    x = np.zeros((S, G, size))
     M = np.broadcast_to(np.eye(size), (G, size, size)).copy()
-    r = np.empty((G, n))
+    r = np.empty((S, G, n))
     A = np.empty((G, n, size))
     for t in range(n):
-        r[:, t] = y[t] - np.einsum("gs,gs->g", w, x)
+        r[:, :, t] = Y[:, t, None] - np.einsum("gs,ngs->ng", w, x)
         A[:, t, :] = np.einsum("gs,gst->gt", w, M)
-        x = np.einsum("gst,gt->gs", D, x) + g * y[t]
+        x = np.einsum("gst,ngt->ngs", D, x) + g[None, :, :] * Y[:, t, None, None]
         M = np.einsum("gst,gtu->gsu", D, M)
-    AtA = np.einsum("gti,gtj->gij", A, A) + 1e-9 * np.eye(size)
-    Atr = np.einsum("gti,gt->gi", A, r)
-    x0 = np.linalg.solve(AtA, Atr[..., None])[..., 0]
-    e = r - np.einsum("gts,gs->gt", A, x0)
-    sse = np.maximum(np.einsum("gt,gt->g", e, e), 1e-300)
-    best = int(np.argmin(sse))
-    k = 1 + (trend != "N") + (trend == "Ad") + season + size + 1
-    if n - k - 1 <= 0:
-        return None
-    lik = n * math.log(sse[best])
-    aicc = lik + 2 * k + 2.0 * k * (k + 1) / (n - k - 1)
-    state = x0[best]
-    for t in range(n):
-        state = D[best] @ state + g[best] * y[t]
-    sigma2 = sse[best] / max(n - (k - 1), 1)
-    label = f"ETS(A,{trend},{'A' if season else 'N'})"
-    return aicc, label, w[best], F[best], g[best], state, sigma2
+    inv = np.linalg.inv(np.einsum("gti,gtj->gij", A, A) + 1e-9 * np.eye(size))
+    x0 = np.einsum("gij,ngj->ngi", inv, np.einsum("gti,ngt->ngi", A, r))
+    e = r - np.einsum("gts,ngs->ngt", A, x0)
+    sse = np.maximum(np.einsum("ngt,ngt->ng", e, e), 1e-300)
+    best = np.argmin(sse, axis=1)
+    rows = np.arange(S)
+    sse_best = sse[rows, best]
+    aicc = n * np.log(sse_best) + 2 * k + 2.0 * k * (k + 1) / (n - k - 1)
+    state = x[rows, best] + np.einsum("nij,nj->ni", M[best], x0[rows, best])
+    return {"aicc": aicc, "w": w[best], "F": F[best], "g": g[best], "state": state,
+            "sigma2": sse_best / max(n - (k - 1), 1),
+            "label": f"ETS(A,{trend},{'A' if season else 'N'})"}
 
 
-def auto_ets(y: np.ndarray, h: int, z: float, season_length: int = 12):
-    """Fit every admissible form, keep the lowest AICc, forecast ``h`` steps."""
-    y = np.asarray(y, dtype=float)
-    seasonal_ok = season_length > 1 and len(y) >= 2 * season_length
-    best = None
-    for trend in ("N", "A", "Ad"):
-        for season in ((False, True) if seasonal_ok else (False,)):
-            fit = _fit_form(y, trend, season, season_length)
-            if fit is not None and (best is None or fit[0] < best[0]):
-                best = fit
-    if best is None:
-        raise ValueError("no exponential smoothing form could be fitted")
-    _, label, w, F, g, state, sigma2 = best
-    mean = np.empty(h)
-    var = np.empty(h)
-    power = np.eye(len(state))
-    c_sq = 0.0
+def _forecast(fit: dict, h: int, z: float):
+    w, F, g, v = fit["w"], fit["F"], fit["g"], fit["state"].copy()
+    S = len(v)
+    mean, var = np.empty((S, h)), np.empty((S, h))
+    u = g.copy()
+    c_sq = np.zeros(S)
     for j in range(h):
-        mean[j] = w @ power @ state
+        mean[:, j] = np.einsum("ns,ns->n", w, v)
         if j > 0:
-            c = w @ np.linalg.matrix_power(F, j - 1) @ g
+            c = np.einsum("ns,ns->n", w, u)
             c_sq += c * c
-        var[j] = sigma2 * (1 + c_sq)
-        power = F @ power
-    half = z * np.sqrt(var)
-    return mean, mean - half, mean + half, label
+            u = np.einsum("nij,nj->ni", F, u)
+        var[:, j] = fit["sigma2"] * (1 + c_sq)
+        v = np.einsum("nij,nj->ni", F, v)
+    half = z * np.sqrt(np.maximum(var, 0.0))
+    return mean, mean - half, mean + half
+
+
+def auto_ets_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
+    """Fit every admissible form to each row of ``Y``, keep the lowest AICc per
+    series and forecast ``h`` steps.  Returns mean, lower, upper (S x h) and
+    the chosen form per series."""
+    S, n = Y.shape
+    seasonal_ok = season_length > 1 and n >= 2 * season_length
+    fits = [f for trend in ("N", "A", "Ad") for season in ((False, True) if seasonal_ok else (False,))
+            if (f := _fit_form(Y, trend, season, season_length)) is not None]
+    if not fits:
+        raise ValueError("series too short for any exponential smoothing form")
+    choice = np.argmin(np.stack([f["aicc"] for f in fits]), axis=0)
+    mean, lo, hi = np.empty((S, h)), np.empty((S, h)), np.empty((S, h))
+    labels = np.empty(S, dtype=object)
+    for i, fit in enumerate(fits):
+        rows = np.where(choice == i)[0]
+        if len(rows) == 0:
+            continue
+        part = {k: (v[rows] if isinstance(v, np.ndarray) else v) for k, v in fit.items()}
+        mean[rows], lo[rows], hi[rows] = _forecast(part, h, z)
+        labels[rows] = fit["label"]
+    return mean, lo, hi, labels
+
+
+def auto_ets(y: np.ndarray, h: int, z: float, season_length: int = 12):
+    mean, lo, hi, labels = auto_ets_batch(np.asarray(y, dtype=float)[None, :], h, z, season_length)
+    return mean[0], lo[0], hi[0], labels[0]

@@ -3,8 +3,11 @@ Fiorucci et al. (2016).
 
 Four variants are fitted: the standard method (theta = 2) and the
 optimised one (theta fitted), each with static or dynamically updated
-trend coefficients.  The one with the smallest in-sample one-step mean
-squared error is kept.  A series with significant seasonality at lag
+trend coefficients.  For fixed alpha and theta the one-step forecasts are
+linear in the initial level, so alpha and theta are searched on a grid and
+the level solved in closed form, for a whole batch of equal-length series
+at once.  The variant with the smallest in-sample one-step mean squared
+error is kept per series.  A series with significant seasonality at lag
 ``season_length`` (at least two seasons needed) is first divided by
 classical multiplicative seasonal indices.
 """
@@ -15,51 +18,71 @@ import math
 
 import numpy as np
 
+ALPHAS = np.linspace(0.02, 0.98, 49)
+# theta is optimised within [1, 5]; w = 1 - 1/theta then lies in [0, 0.8].
+W_BOUNDS = (0.0, 0.8)
+VARIANTS = (("STM", False, False), ("OTM", True, False), ("DSTM", False, True), ("DOTM", True, True))
 
 
-def _trend_coefs(y: np.ndarray) -> tuple[float, float]:
-    n = len(y)
+def _trend_coefs(Y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and slope of the least-squares line through each row (t = 1..n)."""
+    n = Y.shape[1]
     if n < 2:
-        return float(y.mean()), 0.0
+        return Y[:, 0].copy(), np.zeros(Y.shape[0])
     t = np.arange(1, n + 1)
-    b = 6.0 / (n * n - 1) * (2.0 / n * float(np.dot(t, y)) - (1 + n) * float(y.mean()))
-    a = float(y.mean()) - (n + 1) / 2.0 * b
-    return a, b
+    b = 6.0 / (n * n - 1) * (2.0 / n * (Y @ t) - (1 + n) * Y.mean(axis=1))
+    return Y.mean(axis=1) - (n + 1) / 2.0 * b, b
 
 
-ALPHAS = np.linspace(0.02, 0.98, 49)
-THETAS = np.linspace(1.0, 5.0, 41)
-
+def _fit(Y: np.ndarray, optimise_theta: bool, dynamic: bool):
+    """Best (mse, alpha, theta, final level) per row, alpha on a grid.
 
-def _fit(y: np.ndarray, thetas: np.ndarray, dynamic: bool):
-    """Best (mse, alpha, theta, final level) over the grid of alpha and theta.
-
-    For fixed alpha and theta the one-step forecasts are linear in the
-    initial level, which has a closed-form least-squares value.
+    With w = 1 - 1/theta the one-step forecast is
+    level_{t-1} + w * ((1-alpha)^(t-1) A + (1 - (1-alpha)^t) / alpha * B),
+    linear in the initial level and in w, so both have a closed form for
+    every alpha (w clipped to its bounds when theta is optimised).
     """
-    n = len(y)
-    alpha = np.repeat(ALPHAS, len(thetas))
-    theta = np.tile(thetas, len(ALPHAS))
-    weight = 1 - 1 / theta
-    a_n, b_n = _trend_coefs(y)
-    level = np.zeros(len(alpha))
-    sens = np.empty((len(alpha), n))
-    base = np.empty((len(alpha), n))
+    S, n = Y.shape
+    alpha = ALPHAS
+    G = len(alpha)
+    a_n, b_n = _trend_coefs(Y)
+    level = np.zeros((S, G))
+    sens = np.empty((G, n))
+    base = np.empty((S, G, n))
+    trend = np.empty((S, G, n))
     for t in range(1, n + 1):
-        if dynamic:
-            a, b = _trend_coefs(y[: t - 1]) if t > 1 else (float(y[0]), 0.0)
-        else:
+        if not dynamic:
             a, b = a_n, b_n
-        base[:, t - 1] = level + weight * ((1 - alpha) ** (t - 1) * a + (1 - (1 - alpha) ** t) / alpha * b)
-        sens[:, t - 1] = (1 - alpha) ** (t - 1)
-        level = alpha * y[t - 1] + (1 - alpha) * level
-    resid = y[None, :] - base
-    l0 = np.einsum("gt,gt->g", sens, resid) / np.einsum("gt,gt->g", sens, sens)
-    err = resid - sens * l0[:, None]
-    mse = np.mean(err * err, axis=1)
-    i = int(np.argmin(mse))
-    final_level = level[i] + (1 - alpha[i]) ** n * l0[i]
-    return float(mse[i]), float(alpha[i]), float(theta[i]), float(final_level)
+        elif t > 1:
+            a, b = _trend_coefs(Y[:, : t - 1])
+        else:
+            a, b = Y[:, 0], np.zeros(S)
+        decay = (1 - alpha) ** (t - 1)
+        base[:, :, t - 1] = level
+        trend[:, :, t - 1] = decay * a[:, None] + ((1 - (1 - alpha) ** t) / alpha) * b[:, None]
+        sens[:, t - 1] = decay
+        level = alpha * Y[:, t - 1, None] + (1 - alpha) * level
+    r = Y[:, None, :] - base
+    ss = np.einsum("gt,gt->g", sens, sens)[None, :]
+    sr = np.einsum("gt,sgt->sg", sens, r)
+    if optimise_theta:
+        sc = np.einsum("gt,sgt->sg", sens, trend)
+        cc = np.einsum("sgt,sgt->sg", trend, trend)
+        cr = np.einsum("sgt,sgt->sg", trend, r)
+        det = ss * cc - sc * sc
+        safe = np.abs(det) > 1e-12 * np.maximum(ss * cc, 1e-300)
+        w = np.where(safe, (ss * cr - sc * sr) / np.where(safe, det, 1.0), 0.5)
+        w = np.clip(w, *W_BOUNDS)
+    else:
+        w = np.full((S, G), 0.5)
+    l0 = (sr - w * np.einsum("gt,sgt->sg", sens, trend)) / ss
+    err = r - sens[None, :, :] * l0[:, :, None] - w[:, :, None] * trend
+    mse = np.mean(err * err, axis=2)
+    best = np.argmin(mse, axis=1)
+    rows = np.arange(S)
+    final_level = level[rows, best] + (1 - alpha[best]) ** n * l0[rows, best]
+    theta = 1.0 / (1.0 - w[rows, best])
+    return mse[rows, best], alpha[best], theta, final_level
 
 
 def _seasonal_indices(y: np.ndarray, m: int) -> np.ndarray | None:
@@ -74,40 +97,41 @@ def _seasonal_indices(y: np.ndarray, m: int) -> np.ndarray | None:
     limit = 1.645 * math.sqrt((1 + 2 * float(np.sum(acf[:-1] ** 2))) / n)
     if abs(acf[-1]) <= limit:
         return None
-    if m % 2 == 0:
-        weights = np.r_[0.5, np.ones(m - 1), 0.5] / m
-    else:
-        weights = np.ones(m) / m
+    weights = np.r_[0.5, np.ones(m - 1), 0.5] / m if m % 2 == 0 else np.ones(m) / m
     trend = np.convolve(y, weights, mode="valid")
     offset = (len(weights) - 1) // 2
     ratios = [[] for _ in range(m)]
     for i, tr in enumerate(trend):
-        t = i + offset
-        ratios[t % m].append(y[t] / tr)
+        ratios[(i + offset) % m].append(y[i + offset] / tr)
     idx = np.array([np.mean(r) if r else 1.0 for r in ratios])
     return idx / idx.mean()
 
 
+def auto_theta_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
+    """Best Theta variant per row of ``Y``; returns mean, lower, upper and labels."""
+    S, n = Y.shape
+    factors = np.ones((S, n + h))
+    if n >= 2 * season_length:
+        for i in range(S):
+            seas = _seasonal_indices(Y[i], season_length)
+            if seas is not None:
+                factors[i] = seas[np.arange(n + h) % season_length]
+    X = Y / factors[:, :n]
+    results = [_fit(X, optimise, dynamic) for _, optimise, dynamic in VARIANTS]
+    choice = np.argmin(np.stack([r[0] for r in results]), axis=0)
+    rows = np.arange(S)
+    mse, alpha, theta, level = (np.stack([r[i] for r in results])[choice, rows] for i in range(4))
+    a, b = _trend_coefs(X)
+    steps = np.arange(1, h + 1)[None, :]
+    al = alpha[:, None]
+    mean = level[:, None] + (1 - 1 / theta[:, None]) * (
+        (1 - al) ** n * a[:, None] + ((steps - 1) + (1 - (1 - al) ** (n + 1)) / al) * b[:, None])
+    half = z * np.sqrt(mse[:, None] * (1 + (steps - 1) * al * al))
+    f = factors[:, n:]
+    labels = np.array([f"Theta-{VARIANTS[c][0]}" for c in choice], dtype=object)
+    return mean * f, (mean - half) * f, (mean + half) * f, labels
+
+
 def auto_theta(y: np.ndarray, h: int, z: float, season_length: int = 12):
-    """Fit the four Theta variants, keep the best in-sample, forecast ``h`` steps."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    seas = _seasonal_indices(y, season_length)
-    x = y / seas[np.arange(n) % season_length] if seas is not None else y
-    best = None
-    for name, thetas, dynamic in (("STM", np.array([2.0]), False), ("OTM", THETAS, False),
-                                  ("DSTM", np.array([2.0]), True), ("DOTM", THETAS, True)):
-        mse, alpha, theta, level = _fit(x, thetas, dynamic)
-        if best is None or mse < best[0]:
-            best = (mse, alpha, theta, level, name, dynamic)
-    mse, alpha, theta, level, name, _ = best
-    a, b = _trend_coefs(x)
-    steps = np.arange(1, h + 1)
-    mean = level + (1 - 1 / theta) * ((1 - alpha) ** n * a + ((steps - 1) + (1 - (1 - alpha) ** (n + 1)) / alpha) * b)
-    var = mse * (1 + (steps - 1) * alpha * alpha)
-    half = z * np.sqrt(var)
-    lo, hi = mean - half, mean + half
-    if seas is not None:
-        factor = seas[(n + steps - 1) % season_length]
-        mean, lo, hi = mean * factor, lo * factor, hi * factor
-    return mean, lo, hi, f"Theta-{name}"
+    mean, lo, hi, labels = auto_theta_batch(np.asarray(y, dtype=float)[None, :], h, z, season_length)
+    return mean[0], lo[0], hi[0], labels[0]

@@ -105,18 +105,26 @@ def forecast_schema(level: int) -> T.StructType:
 
 def _fit_batches(models, h, level, season_length):
     def fit(batches):
-        from contrail.models.dispatch import forecast_one
+        from contrail.models.dispatch import forecast_batch
         cols = forecast_schema(level).fieldNames()
         for pdf in batches:
-            out = []
-            for uid, ds, ys in zip(pdf["unique_id"], pdf["ds"], pdf["y"]):
-                y = np.asarray(ys, dtype=float)
-                last = ds[-1] if len(ds) else None
+            if pdf.empty:
+                continue
+            lengths = pdf["y"].map(len).to_numpy()
+            for n in np.unique(lengths):
+                part = pdf[lengths == n]
+                Y = np.stack([np.asarray(v, dtype=float) for v in part["y"]]) if n else np.zeros((len(part), 0))
+                last = [d[-1] if len(d) else None for d in part["ds"]]
                 for model in models:
-                    mean, lo, hi, form = forecast_one(y, model, h, level, season_length)
-                    for j in range(h):
-                        out.append((uid, model, j + 1, last, float(mean[j]), float(lo[j]), float(hi[j]), form))
-            yield pd.DataFrame(out, columns=cols)
+                    mean, lo, hi, form = forecast_batch(Y, model, h, level, season_length)
+                    yield pd.DataFrame({
+                        cols[0]: np.repeat(part["unique_id"].to_numpy(), h),
+                        cols[1]: model,
+                        cols[2]: np.tile(np.arange(1, h + 1, dtype=np.int32), len(part)),
+                        cols[3]: np.repeat(np.array(last, dtype=object), h),
+                        cols[4]: mean.ravel(), cols[5]: lo.ravel(), cols[6]: hi.ravel(),
+                        cols[7]: np.repeat(form, h),
+                    })
     return fit
 
 
