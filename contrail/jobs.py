@@ -95,7 +95,7 @@ def silver_flights_daily(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "silver")
     daily = layers.flights_daily(load_flights(spark, root))
     layers.ensure_namespace(spark, "silver")
-    table = layers.write_table(daily, "silver.flights_daily", f"{out}/flights_daily", partition_by="month")
+    table, _ = layers.write_table(daily, "silver.flights_daily", f"{out}/flights_daily", partition_by="month")
     return layers.stored(daily, table)
 
 
@@ -103,21 +103,23 @@ def silver_flights_monthly(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "silver")
     monthly = layers.flights_monthly(load_flights(spark, root))
     layers.ensure_namespace(spark, "silver")
-    return layers.stored(monthly, layers.write_table(monthly, "silver.flights_monthly", f"{out}/flights_monthly"))
+    table, _ = layers.write_table(monthly, "silver.flights_monthly", f"{out}/flights_monthly")
+    return layers.stored(monthly, table)
 
 
 def silver_flights_by_airport(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "silver")
     by_airport = layers.flights_by_airport(load_flights(spark, root))
     layers.ensure_namespace(spark, "silver")
-    return layers.stored(by_airport, layers.write_table(
-        by_airport, "silver.flights_by_airport", f"{out}/flights_by_airport"))
+    table, _ = layers.write_table(by_airport, "silver.flights_by_airport", f"{out}/flights_by_airport")
+    return layers.stored(by_airport, table)
 
 
 def gold_flights_table(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "gold")
-    return layers.build_gold(spark, load_raw_flights(spark, root), load_airlines(spark, root),
-                             load_airports(spark, root), out)
+    gold, _ = layers.build_gold(spark, load_raw_flights(spark, root), load_airlines(spark, root),
+                                load_airports(spark, root), out)
+    return gold
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +272,7 @@ def forecast_auto_theta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_multi_model(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.forecast(_train(spark, root)[1])
+    return forecasting.forecast_wide(_train(spark, root)[1])
 
 
 def forecast_horizon_split(spark: SparkSession, root: str) -> DataFrame:

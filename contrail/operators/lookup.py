@@ -21,6 +21,20 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return dim
 
 
+def small_result(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a small derived table once, then broadcast it if proven small.
+
+    An aggregate over the fact (one row per carrier, one per file) would be
+    recomputed by a size check and again by the join that uses it; a
+    checkpoint in the cluster's shared folder computes it once and cuts its
+    lineage, so the check reads only the stored rows.
+    """
+    from contrail.session import shared_root
+
+    shared_root(df.sparkSession)
+    return bounded_broadcast(df.checkpoint(eager=True), max_rows)
+
+
 def name_per_code(airports: DataFrame, code: str = "iata_code", name: str = "airport",
                   alias: str = "name") -> DataFrame:
     """One row per code with the smallest name in code-point order.

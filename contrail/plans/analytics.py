@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent, ratio_round, zero_if_missing
 from contrail.operators.change import with_previous
-from contrail.operators.lookup import bounded_broadcast, name_per_code
+from contrail.operators.lookup import bounded_broadcast, name_per_code, small_result
 from contrail.operators.topk import asc_keys, top_k, top_k_per_group
 from contrail.plans.sql_common import CLEAN_FLIGHTS_CTE, round2_ratio_sql
 from contrail.schema import DELAY_CAUSES
@@ -130,7 +130,7 @@ def worst_arrival_per_airline(flights: DataFrame) -> DataFrame:
     worst = (flights.groupBy("airline")
              .agg(F.max("arrival_delay").alias("_worst"))
              .withColumnRenamed("airline", "_airline"))
-    worst = bounded_broadcast(worst)
+    worst = small_result(worst)
     kept = (flights.join(worst, flights["airline"].eqNullSafe(worst["_airline"]))
             .where(F.col("_worst").isNull() | (F.col("arrival_delay") == F.col("_worst")))
             .select("airline", "flight_number", "origin_airport",

@@ -137,6 +137,44 @@ def forecast(series: DataFrame, models: tuple[str, ...] = MODEL_NAMES, h: int =
     form the automatic search chose.
     """
     ship_package(series.sparkSession)
+    fitted = _packed(series).mapInPandas(_fit_batches(tuple(models), h, level, season_length), forecast_schema(level))
+    return fitted.select("unique_id", "model", "step", F.add_months("last_ds", F.col("step")).alias("ds"),
+                         "forecast", f"lo_{level}", f"hi_{level}", "form")
+
+
+def wide_schema(models: tuple[str, ...], level: int) -> T.StructType:
+    fields = [T.StructField("unique_id", T.StringType()), T.StructField("step", T.IntegerType()),
+              T.StructField("last_ds", T.DateType())]
+    for model in models:
+        fields += [T.StructField(model, T.DoubleType()), T.StructField(f"{model}_lo_{level}", T.DoubleType()),
+                   T.StructField(f"{model}_hi_{level}", T.DoubleType()), T.StructField(f"{model}_form", T.StringType())]
+    return T.StructType(fields)
+
+
+def _fit_batches_wide(models, h, level, season_length):
+    def fit(batches):
+        from contrail.models.dispatch import forecast_batch
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lengths = pdf["y"].map(len).to_numpy()
+            for n in np.unique(lengths):
+                part = pdf[lengths == n]
+                Y = np.stack([np.asarray(v, dtype=float) for v in part["y"]]) if n else np.zeros((len(part), 0))
+                out = {"unique_id": np.repeat(part["unique_id"].to_numpy(), h),
+                       "step": np.tile(np.arange(1, h + 1, dtype=np.int32), len(part)),
+                       "last_ds": np.repeat(np.array([d[-1] if len(d) else None for d in part["ds"]],
+                                                     dtype=object), h)}
+                for model in models:
+                    mean, lo, hi, form = forecast_batch(Y, model, h, level, season_length)
+                    out[model], out[f"{model}_lo_{level}"], out[f"{model}_hi_{level}"] = (
+                        mean.ravel(), lo.ravel(), hi.ravel())
+                    out[f"{model}_form"] = np.repeat(form, h)
+                yield pd.DataFrame(out)
+    return fit
+
+
+def _packed(series: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("ds", "y")))
     packed = (series.groupBy("unique_id").agg(ordered.alias("_p"))
               .select("unique_id", F.col("_p.ds").alias("ds"), F.col("_p.y").alias("y")))
@@ -144,10 +182,19 @@ def forecast(series: DataFrame, models: tuple[str, ...] = MODEL_NAMES, h: int =
     # size-based coalescing would put every series in one task; spread them
     # over a fixed multiple of the cluster's cores instead.
     parallelism = series.sparkSession.sparkContext.defaultParallelism
-    packed = packed.repartition(max(1, parallelism * FIT_TASKS_PER_CORE), "unique_id")
-    fitted = packed.mapInPandas(_fit_batches(tuple(models), h, level, season_length), forecast_schema(level))
-    return fitted.select("unique_id", "model", "step", F.add_months("last_ds", F.col("step")).alias("ds"),
-                         "forecast", f"lo_{level}", f"hi_{level}", "form")
+    return packed.repartition(max(1, parallelism * FIT_TASKS_PER_CORE), "unique_id")
+
+
+def forecast_wide(series: DataFrame, models: tuple[str, ...] = MODEL_NAMES, h: int = 9, level: int = 90,
+                  season_length: int = 12) -> DataFrame:
+    """All models side by side: one row per (series, step) with each model's
+    forecast, bounds and chosen form as columns, built inside the fitting
+    task (no pivot shuffle)."""
+    ship_package(series.sparkSession)
+    fitted = _packed(series).mapInPandas(_fit_batches_wide(tuple(models), h, level, season_length),
+                                         wide_schema(tuple(models), level))
+    rest = [c for c in wide_schema(tuple(models), level).fieldNames() if c not in ("unique_id", "step", "last_ds")]
+    return fitted.select("unique_id", "step", F.add_months("last_ds", F.col("step")).alias("ds"), *rest)
 
 
 def horizon_split(forecasts: DataFrame, test_steps: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from contrail.operators.lookup import bounded_broadcast
+from contrail.operators.lookup import small_result
 from contrail.operators.ordinal import load_order_buckets, with_start
 from contrail.plans.checks import ValidationError, failing
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, REQUIRED_COLUMNS, TABLE_SCHEMAS
@@ -112,9 +112,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     Empty lines and header lines produce no row.
     """
     positions = F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") for c in FLIGHT_COLUMNS])
-    headers = file_headers(lines).select(F.col("file_name").alias("_file"), "names", positions.alias("_pos"))
+    headers = small_result(
+        file_headers(lines).select(F.col("file_name").alias("_file"), "names", positions.alias("_pos")))
     widest = headers.agg(F.max(F.size("names")).alias("w")).first()["w"] or 1
-    headers = bounded_broadcast(headers)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(headers, data["file_name"] == headers["_file"], "left")
     staged = joined.select("file_name", "line_no", "line", "names", "_pos",
@@ -239,9 +239,8 @@ def refresh_bronze(spark: SparkSession, inputs: dict[str, str], root: str,
     ensure_namespace(spark, namespace)
     written = {}
     for table in ("airlines", "airports", "flights"):
-        stored = write_table(conform(frames[table], table), f"{namespace}.{table}", f"{root}/{namespace}/{table}")
-        written[table] = stored.count()
-        log.info("bronze %s: %d rows written to %s", table, written[table], f"{root}/{namespace}/{table}")
+        _, written[table] = write_table(conform(frames[table], table), f"{namespace}.{table}",
+                                        f"{root}/{namespace}/{table}")
     return report, written
 
 # ---------------------------------------------------------------- quarantine

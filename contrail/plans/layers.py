@@ -8,13 +8,17 @@ they are broadcast, so the fact is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent, zero_if_missing
 from contrail.operators.lookup import bounded_broadcast
 from contrail.plans.sql_common import CLEAN_FLIGHTS_CTE
 
+log = logging.getLogger(__name__)
+
 
 def _operated():
     return F.col("cancelled") == 0
@@ -168,22 +172,27 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
 
 
-def write_table(df: DataFrame, table: str, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, table: str, path: str,
+                partition_by: str | None = None) -> tuple[DataFrame, int]:
     """Replace a Parquet table at ``path`` and register it as ``table``.
 
     Overwriting through the catalog makes a rerun replace the previous
     version cleanly.  A partitioned table is shuffled once on its partition
-    column so each partition folder is written by few tasks.  Returns the
-    stored table.
+    column so each partition folder is written by few tasks.  The rows
+    written are counted while writing (an observation, not a second pass)
+    and logged.  Returns the stored table and that count.
     """
-    writer = df
+    observation = Observation(f"rows written to {table}")
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        writer = df.repartition(partition_by)
+        writer = writer.repartition(partition_by)
     w = writer.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.saveAsTable(table)
-    return df.sparkSession.table(table)
+    rows = int(observation.get["rows"])
+    log.info("%s: %d rows written to %s", table, rows, path)
+    return df.sparkSession.table(table), rows
 
 
 def stored(df: DataFrame, table: DataFrame) -> DataFrame:
@@ -192,28 +201,26 @@ def stored(df: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, flights: DataFrame, root: str,
-                 namespace: str = "silver") -> dict[str, DataFrame]:
-    """Write the three Silver tables under ``root`` and return them as stored."""
+                 namespace: str = "silver") -> dict[str, tuple[DataFrame, int]]:
+    """Write the three Silver tables under ``root``; each stored table with its row count."""
     ensure_namespace(spark, namespace)
     out = {}
-    daily = flights_daily(flights)
-    out["flights_daily"] = stored(daily, write_table(
-        daily, f"{namespace}.flights_daily", f"{root}/{namespace}/flights_daily", partition_by="month"))
-    monthly = flights_monthly(flights)
-    out["flights_monthly"] = stored(monthly, write_table(
-        monthly, f"{namespace}.flights_monthly", f"{root}/{namespace}/flights_monthly"))
-    by_airport = flights_by_airport(flights)
-    out["flights_by_airport"] = stored(by_airport, write_table(
-        by_airport, f"{namespace}.flights_by_airport", f"{root}/{namespace}/flights_by_airport"))
+    for name, build, partition in (("flights_daily", flights_daily, "month"),
+                                   ("flights_monthly", flights_monthly, None),
+                                   ("flights_by_airport", flights_by_airport, None)):
+        df = build(flights)
+        table, rows = write_table(df, f"{namespace}.{name}", f"{root}/{namespace}/{name}", partition)
+        out[name] = (stored(df, table), rows)
     return out
 
 
 def build_gold(spark: SparkSession, flights: DataFrame, airlines: DataFrame, airports: DataFrame,
-               root: str, namespace: str = "gold", table: str = "flights_analytics") -> DataFrame:
-    """Write the Gold table under ``root`` and return it as stored."""
+               root: str, namespace: str = "gold", table: str = "flights_analytics") -> tuple[DataFrame, int]:
+    """Write the Gold table under ``root``; the stored table with its row count."""
     ensure_namespace(spark, namespace)
     gold = gold_flights(flights, airlines, airports)
-    return stored(gold, write_table(gold, f"{namespace}.{table}", f"{root}/{namespace}/{table}"))
+    stored_table, rows = write_table(gold, f"{namespace}.{table}", f"{root}/{namespace}/{table}")
+    return stored(gold, stored_table), rows
 
 
 def reconcile_layers(bronze_flights: DataFrame, daily: DataFrame, monthly: DataFrame,

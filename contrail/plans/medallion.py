@@ -30,11 +30,11 @@ def refresh_all(spark: SparkSession, inputs: dict[str, str], root: str) -> DataF
     flights_raw = spark.table("bronze.flights")
     flights = nan_to_null(flights_raw)
     silver = layers.build_silver(spark, flights, root)
-    gold = layers.build_gold(spark, flights_raw, spark.table("bronze.airlines"), spark.table("bronze.airports"),
-                             root, table="flights_analytics")
+    _, gold_rows = layers.build_gold(spark, flights_raw, spark.table("bronze.airlines"),
+                                     spark.table("bronze.airports"), root, table="flights_analytics")
     rows = [("bronze", t, n) for t, n in written.items()]
-    rows += [("silver", t, df.count()) for t, df in silver.items()]
-    rows += [("gold", "flights_analytics", gold.count())]
+    rows += [("silver", t, n) for t, (_, n) in silver.items()]
+    rows += [("gold", "flights_analytics", gold_rows)]
     for layer, table, n in rows:
         log.info("%s.%s: %d rows", layer, table, n)
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint").select(

@@ -111,3 +111,16 @@ def test_monthly_series_zero_fills_and_skips_null_codes(spark):
     jan = series[(series.unique_id == "route=LAX>JFK") & (series.ds == dt.date(2015, 1, 1))]
     assert jan["y"].tolist() == [2.0]
     assert "airline=XX" not in set(series.unique_id)
+
+
+def test_wide_forecasts_agree_with_long_ones(spark):
+    series = _series_frame(spark)
+    train = fc.train_test_split(series).where(F.col("split") == "train").select("unique_id", "ds", "y")
+    wide = fc.forecast_wide(train).toPandas().set_index(["unique_id", "ds"])
+    long = fc.forecast(train).toPandas()
+    assert len(wide) == 3 * H
+    for _, r in long.iterrows():
+        row = wide.loc[(r["unique_id"], r["ds"])]
+        assert row[r["model"]] == pytest.approx(r["forecast"])
+        assert row[f"{r['model']}_lo_90"] == pytest.approx(r["lo_90"])
+        assert row[f"{r['model']}_form"] == r["form"]
