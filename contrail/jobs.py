@@ -311,3 +311,11 @@ def bronze_flights_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def bronze_flights_chunked_load(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "chunked-load")
     return ingest.load_in_chunks(load_raw_flights(spark, root), f"{work}/bronze_flights", work)
+
+
+def airport_hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.airport_hourly_departure_profile(load_flights(spark, root))
+
+
+def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.carrier_route_share(load_flights(spark, root))

@@ -448,3 +448,59 @@ WITH d AS (SELECT origin_airport, year, month, day, CAST(count(*) AS BIGINT) AS
 l AS (SELECT *, lag(departures) OVER (PARTITION BY origin_airport ORDER BY year, month, day) AS prev_departures FROM d)
 SELECT origin_airport, year, month, day, departures, prev_departures, departures - prev_departures AS change FROM l
 """
+
+# ------------------------------------------------ hourly departure profile
+
+
+def airport_hourly_departure_profile(flights: DataFrame) -> DataFrame:
+    """Departures, cancellations and delays per origin and scheduled hour.
+
+    The hour is the hhmm scheduled departure divided by 100, so congested
+    departure banks of each airport stand out.  Rows without an origin or a
+    scheduled time are left out.
+    """
+    hour = F.floor(F.col("scheduled_departure") / 100).cast("int")
+    operated = F.col("cancelled") == 0
+    return (flights.where(F.col("origin_airport").isNotNull() & F.col("scheduled_departure").isNotNull())
+            .groupBy("origin_airport", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("departures"),
+                 F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+                 F.count_if(operated & (F.col("departure_delay") > 15)).alias("late_departures"),
+                 F.avg(F.when(operated, F.col("departure_delay"))).alias("avg_departure_delay")))
+
+
+AIRPORT_HOURLY_DEPARTURE_PROFILE_SQL = f"""
+WITH {CLEAN_FLIGHTS_CTE}
+SELECT origin_airport, CAST(floor(scheduled_departure / 100) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE cancelled = 0 AND departure_delay > 15) AS BIGINT) AS late_departures,
+       avg(CASE WHEN cancelled = 0 THEN departure_delay END) AS avg_departure_delay
+FROM cf WHERE origin_airport IS NOT NULL AND scheduled_departure IS NOT NULL
+GROUP BY origin_airport, floor(scheduled_departure / 100)
+"""
+
+# ------------------------------------------------------ carrier route share
+
+
+def carrier_route_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's flights on a directed route and its share of the route.
+
+    Counts are aggregated first; the route total is a window over the
+    carriers of one route (a handful of rows), never over raw flights.
+    """
+    per = (flights.groupBy("origin_airport", "destination_airport", "airline")
+           .agg(F.count(F.lit(1)).alias("flights")))
+    route = Window.partitionBy("origin_airport", "destination_airport")
+    return (per.withColumn("route_flights", F.sum("flights").over(route))
+            .withColumn("share_pct", percent("flights", "route_flights")))
+
+
+CARRIER_ROUTE_SHARE_SQL = """
+WITH c AS (SELECT origin_airport, destination_airport, airline, CAST(count(*) AS BIGINT) AS flights
+           FROM flights GROUP BY ALL)
+SELECT origin_airport, destination_airport, airline, flights,
+       CAST(sum(flights) OVER (PARTITION BY origin_airport, destination_airport) AS BIGINT) AS route_flights,
+       100.0::DOUBLE * flights / sum(flights) OVER (PARTITION BY origin_airport, destination_airport) AS share_pct
+FROM c
+"""

@@ -76,11 +76,16 @@ def ship_package(spark: SparkSession) -> None:
     # would oversubscribe the cores Spark already uses one task per.
     for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
         sc.environment.setdefault(var, "1")
+    if "contrail" in (spark.conf.get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(app)
+        return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="contrail-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "contrail"), "zip",
+    root = shared_root(spark)
+    local_root = root.removeprefix("file:") if root.startswith(("/", "file:")) else None
+    staging = fresh_dir(spark, "package") if local_root else tempfile.mkdtemp(prefix="contrail-pkg-")
+    archive = shutil.make_archive(os.path.join(staging.removeprefix("file:"), "contrail"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="contrail")
     sc.addPyFile(archive)
     _SHIPPED.add(app)

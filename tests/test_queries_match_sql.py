@@ -45,6 +45,8 @@ CASES = {
     "csv_header_check": ingest.CSV_HEADER_CHECK_SQL,
     "bronze_flights_quarantine": ingest.BRONZE_FLIGHTS_QUARANTINE_SQL,
     "bronze_flights_chunked_load": ingest.BRONZE_FLIGHTS_CHUNKED_LOAD_SQL,
+    "airport_hourly_departure_profile": analytics.AIRPORT_HOURLY_DEPARTURE_PROFILE_SQL,
+    "carrier_route_share": analytics.CARRIER_ROUTE_SHARE_SQL,
 }
 
 
