@@ -19,6 +19,15 @@ KPSS_CRITICAL_5PCT = 0.463
 SUB_BATCH = 256
 
 _T1 = np.linspace(-0.95, 0.95, 39)
+# MA(2) pairs: a coarse grid, then a local grid around each series' best pair.
+_T2_COARSE = np.linspace(-1.8, 1.8, 19)
+_T2_LOCAL = np.array([-0.1, -0.05, 0.0, 0.05, 0.1])
+
+
+def _invertible2(pairs: np.ndarray) -> np.ndarray:
+    """Invertibility of 1 + t1 B + t2 B^2, elementwise over leading axes."""
+    t1, t2 = pairs[..., 0], pairs[..., 1]
+    return (np.abs(t2) < 1) & (t1 + t2 > -1) & (t2 - t1 > -1)
 
 
 def _ma_grid(q: int) -> np.ndarray:
@@ -26,10 +35,8 @@ def _ma_grid(q: int) -> np.ndarray:
         return np.zeros((1, 0))
     if q == 1:
         return _T1[:, None]
-    pairs = np.array([(a, b) for a in _T1[::2] for b in _T1[::2]])
-    # Invertibility region of 1 + t1 B + t2 B^2.
-    ok = (np.abs(pairs[:, 1]) < 1) & (pairs[:, 0] + pairs[:, 1] > -1) & (pairs[:, 1] - pairs[:, 0] > -1)
-    return pairs[ok]
+    pairs = np.array([(a, b) for a in _T2_COARSE for b in _T2_COARSE[4:-4]])
+    return pairs[_invertible2(pairs)]
 
 
 def kpss_statistic(X: np.ndarray) -> np.ndarray:
@@ -73,24 +80,39 @@ def _stationary(phi: np.ndarray) -> np.ndarray:
     return (p1 + p2 < 1) & (p2 - p1 < 1) & (np.abs(p2) < 1)
 
 
-def _fit(W: np.ndarray, p: int, q: int, with_constant: bool) -> dict | None:
+def _fit(W: np.ndarray, p: int, q: int, with_constant: bool, theta: np.ndarray | None = None) -> dict | None:
+    """CSS fit of ARMA(p, q) to every row of ``W`` over a grid of MA values.
+
+    ``theta`` is a shared grid (G x q) or one grid per series (S x G x q);
+    invalid points may be NaN.  MA(2) searches refine around the coarse best.
+    """
     S, n = W.shape
     n_eff = n - p
     k = p + q + int(with_constant) + 1
     if n_eff - k - 1 <= 0:
         return None
+    if theta is None:
+        coarse = _fit(W, p, q, with_constant, _ma_grid(q))
+        if q < 2 or coarse is None:
+            return coarse
+        local = coarse["theta"][:, None, :] + np.stack(np.meshgrid(_T2_LOCAL, _T2_LOCAL), -1).reshape(-1, 2)[None]
+        local[~_invertible2(local)] = np.nan
+        return _fit(W, p, q, with_constant, local)
     cols = [W] + [np.concatenate([np.zeros((S, i)), W[:, :-i]], axis=1) for i in range(1, p + 1)]
     if with_constant:
         cols.append(np.ones((S, n)))
     X = np.stack(cols, axis=2)
-    theta = _ma_grid(q)
-    G, c = len(theta), X.shape[2]
+    per_series = theta.ndim == 3
+    grid = theta if per_series else theta[None]
+    G, c = grid.shape[1], X.shape[2]
+    usable = ~np.isnan(grid).any(axis=2) if q else np.ones(grid.shape[:2], dtype=bool)
+    grid = np.nan_to_num(grid)
     f = np.zeros((S, G, n, c))
     for t in range(n):
         acc = np.broadcast_to(X[:, None, t, :], (S, G, c)).copy()
         for j in range(1, q + 1):
             if t - j >= 0:
-                acc -= theta[None, :, j - 1, None] * f[:, :, t - j, :]
+                acc -= grid[:, :, j - 1, None] * f[:, :, t - j, :]
         f[:, :, t, :] = acc
     target, design = f[:, :, p:, 0], f[:, :, p:, 1:]
     if c == 1:
@@ -102,7 +124,7 @@ def _fit(W: np.ndarray, p: int, q: int, with_constant: bool) -> dict | None:
         coefs = np.linalg.solve(ata, atb[..., None])[..., 0]
         resid = target - np.einsum("sgti,sgi->sgt", design, coefs)
     css = np.einsum("sgt,sgt->sg", resid, resid)
-    css = np.where(_stationary(coefs[..., :p]), css, np.inf)
+    css = np.where(_stationary(coefs[..., :p]) & usable, css, np.inf)
     best = np.argmin(css, axis=1)
     rows = np.arange(S)
     css_best = css[rows, best]
@@ -112,7 +134,8 @@ def _fit(W: np.ndarray, p: int, q: int, with_constant: bool) -> dict | None:
     phi = coefs[rows, best, :p]
     const = coefs[rows, best, p] if with_constant else np.zeros(S)
     mean = const / (1 - phi.sum(axis=1)) if with_constant else np.zeros(S)
-    return {"aicc": aicc, "phi": phi, "theta": theta[best], "mean": mean,
+    chosen = grid[rows, best] if per_series else grid[0, best]
+    return {"aicc": aicc, "phi": phi, "theta": chosen, "mean": mean,
             "sigma2": np.where(np.isfinite(css_best), css_best, 0.0) / max(n_eff - (k - 1), 1)}
 
 
