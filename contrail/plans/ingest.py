@@ -40,11 +40,13 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, QUOTED_VALUE, ""), ","))
 
 
-def csv_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array (quotes removed)."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def csv_record(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line as a struct c0, c1, ... (quotes removed)."""
+    return F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+
+
+def record_fields(record: Column, width: int) -> Column:
+    return F.array(*[record[f"c{i}"] for i in range(width)])
 
 
 def normalise_name(name: Column) -> Column:
@@ -117,9 +119,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     widest = headers.agg(F.max(F.size("names")).alias("w")).first()["w"] or 1
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(headers, data["file_name"] == headers["_file"], "left")
-    staged = joined.select("file_name", "line_no", "line", "names", "_pos",
-                           csv_fields(F.col("line"), int(widest)).alias("_fields"),
-                           field_count(F.col("line")).alias("_width"))
+    # The record is parsed in its own projection, so each line is parsed once
+    # however many fields are taken from it.
+    records = joined.select("file_name", "line_no", "line", "names", "_pos",
+                            csv_record(F.col("line"), int(widest)).alias("_record"),
+                            field_count(F.col("line")).alias("_width"))
+    staged = records.select("file_name", "line_no", "line", "names", "_pos", "_width",
+                            record_fields(F.col("_record"), int(widest)).alias("_fields"))
     # Raw text per declared column first, then types: two projections keep
     # each generated method small and every raw value computed once.
     raws = []
