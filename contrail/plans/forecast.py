@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import ship_package
+from contrail.session import shared_root, ship_package
 
 MODEL_NAMES = ("AutoETS", "AutoARIMA", "AutoTheta")
 
@@ -230,7 +230,10 @@ def monthly_history(flights: DataFrame, min_share: float = 0.1) -> tuple[DataFra
     """
     period = (F.col("year") * 12 + F.col("month") - 1).cast("long")
     rows = flights.select(F.explode(_series_keys()).alias("unique_id"), period.alias("period"))
+    # Computed once: the span is read from it and the series are built from it.
     counts = rows.groupBy("unique_id", "period").agg(F.count(F.lit(1)).alias("n"))
+    shared_root(flights.sparkSession)
+    counts = counts.checkpoint(eager=True)
     totals = counts.where(F.col("unique_id") == "all").select("period", "n").collect()
     if not totals:
         return counts.select("unique_id", "period", F.col("n").cast("double").alias("y")), 0, -1

@@ -266,21 +266,22 @@ def omnibus_statistic(skew: float, kurt: float, n: int) -> float:
 def durbin_watson_numerator(pred: DataFrame, block: int = 1 << 18) -> float:
     """Σ(e_t − e_{t−1})² in (file, line) order.
 
-    Copies share a residual, so only distinct keys matter.  Differences
-    inside each range bucket come from a per-bucket window; the differences
-    across bucket edges come from the small table of bucket ends.
+    Copies share a residual, so only distinct keys matter.  One pass gives,
+    per range bucket, the squared differences inside it and its first and
+    last residual; the differences across bucket edges then come from that
+    small table.
     """
     keys = (pred.groupBy("source_file", "source_line").agg(F.first("residual").alias("e"))
             .withColumn("_block", F.floor(F.col("source_line") / block)))
     w = Window.partitionBy("source_file", "_block").orderBy("source_line")
-    inside = (keys.withColumn("_d", F.col("e") - F.lag("e").over(w))
-              .agg(F.coalesce(F.sum(F.col("_d") * F.col("_d")), F.lit(0.0)).alias("s")).first()["s"])
-    ends = keys.groupBy("source_file", "_block").agg(
-        F.min_by("e", "source_line").alias("first_e"), F.max_by("e", "source_line").alias("last_e"))
-    edge_w = Window.orderBy("source_file", "_block")
-    across = (ends.withColumn("_d", F.col("first_e") - F.lag("last_e").over(edge_w))
-              .agg(F.coalesce(F.sum(F.col("_d") * F.col("_d")), F.lit(0.0)).alias("s")).first()["s"])
-    return float(inside) + float(across)
+    buckets = (keys.withColumn("_d", F.col("e") - F.lag("e").over(w))
+               .groupBy("source_file", "_block")
+               .agg(F.coalesce(F.sum(F.col("_d") * F.col("_d")), F.lit(0.0)).alias("inside"),
+                    F.min_by("e", "source_line").alias("first_e"), F.max_by("e", "source_line").alias("last_e")))
+    edge = F.col("first_e") - F.lag("last_e").over(Window.orderBy("source_file", "_block"))
+    total = (buckets.withColumn("_edge", F.coalesce(edge * edge, F.lit(0.0)))
+             .agg(F.sum(F.col("inside") + F.col("_edge")).alias("s")).first()["s"])
+    return float(total or 0.0)
 
 
 def residual_diagnostics(fit: OlsFit) -> DataFrame:

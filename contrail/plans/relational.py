@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.columns import nan_to_null
-from contrail.operators.lookup import bounded_broadcast
-from contrail.operators.ordinal import load_order_buckets, positions
+from contrail.operators.expand import expand_counts
+from contrail.operators.lookup import bounded_broadcast, small_result
+from contrail.operators.ordinal import load_order_buckets, positions, with_start
 from contrail.plans.checks import _union
 from contrail.schema import (
     FLIGHT_COLUMNS, FLIGHT_TYPES, LENGTH_LIMITS, RELATIONAL_FLIGHT_COLUMNS, REQUIRED_COLUMNS,
@@ -44,16 +45,24 @@ FROM flights
 def relational_copy_prefix(raw_flights: DataFrame, n: int = 500_000) -> DataFrame:
     """The first ``n`` rows in load order, numbered 1..n as ``flight_id``.
 
-    Rows are counted per distinct value (copies collapse), ordered by file
-    and line with a row hash settling any remaining tie, and only the keys
-    that start before ``n`` are expanded back into rows.
+    Only the narrow (file, line) keys are counted and ordered; the keys that
+    start before ``n`` (at most ``n`` of them) select their rows back from
+    the table, one row per key since copies are identical, and each key is
+    expanded to the copies that fall inside the prefix.  The wide rows are
+    never shuffled beyond the prefix.
     """
-    clean = nan_to_null(raw_flights.select(*FLIGHT_COLUMNS, "source_file", "source_line"))
-    keys = (clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumn("_tie", F.xxhash64(*FLIGHT_COLUMNS)))
-    rows = positions(keys, [*_load_order(), F.asc("_tie")], "_copies", load_order_buckets(),
-                     position="flight_id", limit=n)
-    return rows.select("flight_id", *RELATIONAL_FLIGHT_COLUMNS)
+    keys = raw_flights.groupBy("source_file", "source_line").agg(F.count(F.lit(1)).alias("_copies"))
+    started = with_start(keys, _load_order(), "_copies", load_order_buckets(), "_start")
+    prefix_keys = small_result(
+        started.where(F.col("_start") < n)
+        .select("source_file", "source_line", F.least(F.col("_copies"), F.lit(n) - F.col("_start")).alias("_copies"),
+                "_start"))
+    rows = (nan_to_null(raw_flights.select(*FLIGHT_COLUMNS, "source_file", "source_line"))
+            .join(prefix_keys, ["source_file", "source_line"])
+            .dropDuplicates(["source_file", "source_line"]))
+    expanded = expand_counts(rows, "_copies", "_copy")
+    return expanded.select((F.col("_start") + F.col("_copy") + 1).cast("long").alias("flight_id"),
+                           *RELATIONAL_FLIGHT_COLUMNS)
 
 
 def _clean_sql(c: str) -> str:

@@ -48,3 +48,15 @@ def test_surrogate_ids_have_no_gaps_with_repeated_rows(spark):
     ids = surrogate_flight_id(doubled).orderBy("flight_id").collect()
     assert [r["flight_id"] for r in ids] == list(range(1, 10))
     assert [r["source_line"] for r in ids] == [2, 3, 3, 4, 5, 6, 7, 8, 9]
+
+
+def test_relational_prefix_cuts_inside_repeated_rows(spark):
+    from contrail.plans.relational import relational_copy_prefix
+    from tests.fixtures import EIGHT_ROWS, flights_from
+    flights = flights_from(spark, EIGHT_ROWS)
+    tripled = flights.unionByName(flights.where(F.col("source_line") == 3)).unionByName(
+        flights.where(F.col("source_line") == 3))
+    rows = relational_copy_prefix(tripled, n=3).orderBy("flight_id").collect()
+    assert [r["flight_id"] for r in rows] == [1, 2, 3]
+    assert [r["flight_number"] for r in rows] == [1, 2, 2]
+    assert len(relational_copy_prefix(tripled, n=100).collect()) == 10
