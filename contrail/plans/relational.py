@@ -132,3 +132,28 @@ def refresh_relational_copy(airlines: DataFrame, airports: DataFrame, flight_row
         overwrite_table(airports, url, "airports", properties)
         overwrite_table(flight_rows, url, "flights", properties, batch_size=batch_size)
     return report
+
+
+def _gate_sql() -> str:
+    prefix = ("(SELECT * FROM flights QUALIFY row_number() OVER (ORDER BY source_file, source_line) <= 500000)")
+    tables = {"airlines": "airlines", "airports": "airports", "flights": prefix}
+    parts = []
+    for name, source in tables.items():
+        for c in REQUIRED_COLUMNS[name]:
+            parts.append(f"SELECT '{name}' AS table_name, 'null' AS check_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM {source}")
+        for c, limit in LENGTH_LIMITS[name]:
+            parts.append(f"SELECT '{name}', 'length', '{c}', CAST(count(*) FILTER (WHERE length({c}) > {limit}) "
+                         f"AS BIGINT) FROM {source}")
+    for name in ("airlines", "airports"):
+        parts.append(f"SELECT '{name}', 'duplicate', 'iata_code', CAST(coalesce(sum(c), 0) AS BIGINT) FROM "
+                     f"(SELECT count(*) AS c FROM {name} GROUP BY iata_code HAVING count(*) > 1)")
+    for column, ref in (("airline", "airlines"), ("origin_airport", "airports"), ("destination_airport", "airports")):
+        parts.append(f"SELECT 'flights', 'orphan', '{column}', CAST(count(*) AS BIGINT) FROM {prefix} f "
+                     f"WHERE {column} IS NOT NULL AND {column} NOT IN "
+                     f"(SELECT iata_code FROM {ref} WHERE iata_code IS NOT NULL)")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Gate report of the relational load: nulls, over-long values, repeated codes, orphans.
+RELATIONAL_GATE_REPORT_SQL = _gate_sql()

@@ -39,6 +39,7 @@ CASES = {
     "repeated_flight_rows": checks.REPEATED_FLIGHT_ROWS_SQL,
     "surrogate_flight_id": relational.SURROGATE_FLIGHT_ID_SQL,
     "relational_copy_prefix": relational.RELATIONAL_COPY_PREFIX_SQL,
+    "relational_full_refresh": relational.RELATIONAL_GATE_REPORT_SQL,
     "regression_dataset": regression.REGRESSION_DATASET_SQL,
     "monthly_series": forecast.MONTHLY_SERIES_SQL,
     "series_train_test_split": forecast.SERIES_TRAIN_TEST_SPLIT_SQL,
