@@ -12,8 +12,6 @@ those spread over all tasks.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -256,7 +254,3 @@ def forecast_every_series(flights: DataFrame, h: int = 9, level: int = 90) -> Da
         F.make_date((F.col("period") / 12).cast("int"), (F.col("period") % 12 + 1).cast("int"), F.lit(1)).alias("ds"),
         "y")
     return forecast(series, MODEL_NAMES, h, level)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -6,7 +6,6 @@ import csv
 import io
 import os
 import re
-import tempfile
 
 import pandas as pd
 import pytest
