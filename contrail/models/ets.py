@@ -1,8 +1,13 @@
 """Automatic exponential smoothing in innovations state-space form.
 
-Forms follow Hyndman, Koehler, Snyder and Grose (2002) with additive
-errors: no, additive or damped trend, and additive seasonality when at
-least two full seasons are present.  Every form is the linear model
+Forms follow Hyndman, Koehler, Snyder and Grose (2002): additive or
+multiplicative errors, no, additive or damped trend, and additive
+seasonality when at least two full seasons are present.  With additive
+components a multiplicative-error form runs the same state recursion as
+its additive-error twin (the error enters scaled by the one-step forecast),
+so both are scored on the same grid; only the likelihood differs, by the
+relative errors and the log of the fitted values.  Every form is the
+linear model
 
     y_t = w'x_{t-1} + e_t,    x_t = F x_{t-1} + g e_t,
 
@@ -64,14 +69,15 @@ def _form_matrices(trend: str, season: bool, m: int):
     return w, F, g
 
 
-def _fit_form(Y: np.ndarray, trend: str, season: bool, m: int) -> dict | None:
-    """Best grid point of one form for every row of ``Y`` (series x time)."""
+def _fit_form(Y: np.ndarray, trend: str, season: bool, m: int) -> list[dict]:
+    """Best grid point of one form, with additive and with multiplicative
+    errors, for every row of ``Y`` (series x time)."""
     S, n = Y.shape
     w, F, g = _form_matrices(trend, season, m)
     G, size = w.shape
     k = 1 + (trend != "N") + (trend == "Ad") + season + size + 1
     if n - k - 1 <= 0:
-        return None
+        return []
     D = F - g[:, :, None] * w[:, None, :]
     x = np.zeros((S, G, size))
     M = np.broadcast_to(np.eye(size), (G, size, size)).copy()
@@ -86,14 +92,23 @@ def _fit_form(Y: np.ndarray, trend: str, season: bool, m: int) -> dict | None:
     x0 = np.einsum("gij,ngj->ngi", inv, np.einsum("gti,ngt->ngi", A, r))
     e = r - np.einsum("gts,ngs->ngt", A, x0)
     sse = np.maximum(np.einsum("ngt,ngt->ng", e, e), 1e-300)
-    best = np.argmin(sse, axis=1)
+    penalty = 2 * k + 2.0 * k * (k + 1) / (n - k - 1)
+    fitted = Y[:, None, :] - e
+    # Multiplicative errors need positive data and positive fitted values.
+    positive = np.all(fitted > 0, axis=2) & np.all(Y > 0, axis=1)[:, None]
+    rel = e / np.where(fitted > 0, fitted, 1.0)
+    rel_sse = np.maximum(np.einsum("ngt,ngt->ng", rel, rel), 1e-300)
+    m_crit = np.where(positive, n * np.log(rel_sse) + 2 * np.sum(np.log(np.where(fitted > 0, fitted, 1.0)), axis=2),
+                      np.inf)
     rows = np.arange(S)
-    sse_best = sse[rows, best]
-    aicc = n * np.log(sse_best) + 2 * k + 2.0 * k * (k + 1) / (n - k - 1)
-    state = x[rows, best] + np.einsum("nij,nj->ni", M[best], x0[rows, best])
-    return {"aicc": aicc, "w": w[best], "F": F[best], "g": g[best], "state": state,
-            "sigma2": sse_best / max(n - (k - 1), 1),
-            "label": f"ETS(A,{trend},{'A' if season else 'N'})"}
+    out = []
+    for error, crit, spread in (("A", n * np.log(sse), sse), ("M", m_crit, rel_sse)):
+        best = np.argmin(crit, axis=1)
+        state = x[rows, best] + np.einsum("nij,nj->ni", M[best], x0[rows, best])
+        out.append({"aicc": crit[rows, best] + penalty, "w": w[best], "F": F[best], "g": g[best], "state": state,
+                    "sigma2": spread[rows, best] / max(n - (k - 1), 1), "error": error,
+                    "label": f"ETS({error},{trend},{'A' if season else 'N'})"})
+    return out
 
 
 def _forecast(fit: dict, h: int, z: float):
@@ -110,6 +125,9 @@ def _forecast(fit: dict, h: int, z: float):
             u = np.einsum("nij,nj->ni", F, u)
         var[:, j] = fit["sigma2"] * (1 + c_sq)
         v = np.einsum("nij,nj->ni", F, v)
+    if fit["error"] == "M":
+        # Relative errors: the variance scales with the square of the forecast.
+        var = var * mean * mean
     half = z * np.sqrt(np.maximum(var, 0.0))
     return mean, mean - half, mean + half
 
@@ -121,7 +139,7 @@ def auto_ets_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
     S, n = Y.shape
     seasonal_ok = season_length > 1 and n >= 2 * season_length
     fits = [f for trend in ("N", "A", "Ad") for season in ((False, True) if seasonal_ok else (False,))
-            if (f := _fit_form(Y, trend, season, season_length)) is not None]
+            for f in _fit_form(Y, trend, season, season_length)]
     if not fits:
         raise ValueError("series too short for any exponential smoothing form")
     choice = np.argmin(np.stack([f["aicc"] for f in fits]), axis=0)
@@ -131,7 +149,7 @@ def auto_ets_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
         rows = np.where(choice == i)[0]
         if len(rows) == 0:
             continue
-        part = {k: (v[rows] if isinstance(v, np.ndarray) else v) for k, v in fit.items()}
+        part = {key: (v[rows] if isinstance(v, np.ndarray) else v) for key, v in fit.items()}
         mean[rows], lo[rows], hi[rows] = _forecast(part, h, z)
         labels[rows] = fit["label"]
     return mean, lo, hi, labels
