@@ -229,6 +229,9 @@ def refresh_bronze(spark: SparkSession, inputs: dict[str, str], root: str,
     """
     from contrail.plans.layers import ensure_namespace, write_table
 
+    unknown = sorted(set(inputs) - set(REQUIRED_COLUMNS))
+    if unknown:
+        raise ValidationError(f"no column contract for input table(s) {unknown}")
     for table in ("airlines", "airports", "flights"):
         if table not in inputs:
             raise ValidationError(f"no input given for {table}")

@@ -16,6 +16,14 @@ def overwrite_table(df: DataFrame, url: str, table: str, properties: dict | None
      .jdbc(url, table, properties=properties or {}))
 
 
+def read_query(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
+    """The result of one SQL query run by the database, as a DataFrame."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def read_by_key_ranges(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
                        properties: dict | None = None) -> DataFrame:
     """Read ``table`` in ``num_partitions`` parallel ranges of the numeric ``key``.

@@ -186,3 +186,9 @@ def test_bronze_refresh_needs_every_input(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.refresh_bronze(spark, {"airlines": str(tmp_path / "no.csv"), "airports": str(tmp_path / "no2.csv"),
                                       "flights": str(tmp_path / "no3.csv")}, str(tmp_path / "lake"))
+
+
+def test_bronze_refresh_rejects_an_unknown_table(spark, tmp_path):
+    with pytest.raises(ValidationError):
+        ingest.refresh_bronze(spark, {"carriers": "x.csv", "airlines": "a", "airports": "b", "flights": "c"},
+                              str(tmp_path / "lake"))

@@ -6,6 +6,7 @@ import math
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,35 @@ def test_normal_quantile_column_matches_stdlib(spark):
     got = [r[0] for r in df.select(normal_quantile(F.col("p"))).collect()]
     for p, q in zip(ps, got):
         assert q == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-12)
+
+
+def test_bins_match_a_brute_force_histogram(fitted):
+    fit, _, _ = fitted
+    pred = regression.predictions(fit).toPandas()
+    got = regression.fit_diagnostic_bins(fit, b=20).toPandas()
+
+    def bins(v, lo, hi, b=20):
+        if hi == lo:
+            return np.ones(len(v), dtype=int)
+        return np.minimum(b, 1 + np.floor(b * (v - lo) / (hi - lo))).astype(int)
+
+    lo = min(pred["fitted"].min(), pred["arrival_delay"].min())
+    hi = max(pred["fitted"].max(), pred["arrival_delay"].max())
+    cases = {
+        "fitted_vs_actual": (bins(pred["fitted"].to_numpy(), lo, hi), bins(pred["arrival_delay"].to_numpy(), lo, hi)),
+        "residual_vs_fitted": (bins(pred["fitted"].to_numpy(), pred["fitted"].min(), pred["fitted"].max()),
+                               bins(pred["residual"].to_numpy(), pred["residual"].min(), pred["residual"].max())),
+    }
+    for plot, (bx, by) in cases.items():
+        expected = pd.Series(list(zip(bx, by))).value_counts().to_dict()
+        part = got[got["plot"] == plot]
+        assert {(r.bin_x, r.bin_y): r.rows for r in part.itertuples()} == expected
+
+
+def test_unseeded_sample_fit_uses_about_five_percent(spark):
+    design, X, _ = synthetic_design(spark, n=6000)
+    out = regression.unseeded_sample_fit(design).toPandas()
+    n = out["n"].iloc[0]
+    assert abs(n - 300) <= 5 * math.sqrt(6000 * 0.05 * 0.95)
+    assert set(out["term"]) == {"const", *FEATURES}
+    assert out["r2"].iloc[0] > 0.5
