@@ -17,6 +17,8 @@ from contrail.models.theta import auto_theta_batch
 
 MODELS = {"AutoETS": auto_ets_batch, "AutoARIMA": auto_arima_batch, "AutoTheta": auto_theta_batch}
 MIN_POINTS = 4
+# Series fitted together; bounds the kernels' grid arrays whatever the Arrow batch size.
+SUB_BATCH = 512
 
 
 def _naive(Y: np.ndarray, h: int, z: float):
@@ -34,6 +36,14 @@ def forecast_batch(Y: np.ndarray, model: str, h: int, level: int = 90, season_le
     per series ('constant' and 'naive' for the fallbacks).
     """
     Y = np.asarray(Y, dtype=float)
+    if len(Y) > SUB_BATCH:
+        parts = [_forecast_block(Y[i:i + SUB_BATCH], model, h, level, season_length)
+                 for i in range(0, len(Y), SUB_BATCH)]
+        return tuple(np.concatenate([p[j] for p in parts]) for j in range(4))
+    return _forecast_block(Y, model, h, level, season_length)
+
+
+def _forecast_block(Y: np.ndarray, model: str, h: int, level: int, season_length: int):
     S, n = Y.shape
     z = normal_ppf(0.5 + level / 200.0)
     mean, lo, hi = np.zeros((S, h)), np.zeros((S, h)), np.zeros((S, h))
