@@ -18,7 +18,7 @@ from contrail.models.theta import auto_theta_batch
 MODELS = {"AutoETS": auto_ets_batch, "AutoARIMA": auto_arima_batch, "AutoTheta": auto_theta_batch}
 MIN_POINTS = 4
 # Series fitted together; bounds the kernels' grid arrays whatever the Arrow batch size.
-SUB_BATCH = 512
+SUB_BATCH = 256
 
 
 def _naive(Y: np.ndarray, h: int, z: float):
