@@ -163,7 +163,7 @@ def ingest_csv_lines(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFr
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
     parsed.write.mode("overwrite").partitionBy("status").parquet(out_path)
     spark = lines.sparkSession
-    stored = spark.read.parquet(out_path)
+    stored = spark.read.schema(parsed.schema).parquet(out_path)
     accepted = stored.where(F.col("status") == "accepted").select("file_name", "line_no", *FLIGHT_COLUMNS)
     rejected = stored.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
     return accepted, rejected

@@ -222,10 +222,11 @@ def model_summary(fit: OlsFit) -> DataFrame:
     r2 = fit.r2
     adj = 1 - (1 - r2) * (n - 1) / df_resid if df_resid > 0 else float("nan")
     f_stat = (r2 / df_model) / ((1 - r2) / df_resid) if df_resid > 0 and r2 < 1 else float("nan")
-    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(fit.sse / n) + 1) if fit.sse > 0 else float("nan")
+    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(fit.sse / n) + 1) if fit.sse > 0 and n > 0 else float("nan")
+    bic = -2 * llf + k * math.log(n) if n > 0 else float("nan")
     row = (n, df_model, df_resid, _nan_to_none(r2), _nan_to_none(adj), _nan_to_none(f_stat),
            _nan_to_none(f_sf(f_stat, df_model, df_resid)), _nan_to_none(llf),
-           _nan_to_none(-2 * llf + 2 * k), _nan_to_none(-2 * llf + k * math.log(n)))
+           _nan_to_none(-2 * llf + 2 * k), _nan_to_none(bic))
     return fit.spark.createDataFrame(
         [row], "n bigint, df_model bigint, df_resid bigint, r2 double, adj_r2 double, f_stat double, "
                "f_pvalue double, log_likelihood double, aic double, bic double")
@@ -289,11 +290,14 @@ def residual_diagnostics(fit: OlsFit) -> DataFrame:
     pred = predictions(fit)
     m = pred.agg(F.skewness("residual").alias("skew"), F.kurtosis("residual").alias("exkurt"),
                  F.sum(F.col("residual") * F.col("residual")).alias("ss"), F.count(F.lit(1)).alias("n")).first()
-    n, skew, kurt = int(m["n"]), float(m["skew"]), float(m["exkurt"]) + 3.0
+    n = int(m["n"])
+    skew = float(m["skew"]) if m["skew"] is not None else float("nan")
+    kurt = float(m["exkurt"]) + 3.0 if m["exkurt"] is not None else float("nan")
     jb = n / 6.0 * (skew * skew + (kurt - 3.0) ** 2 / 4.0)
-    omni = omnibus_statistic(skew, kurt, n) if n > 8 else float("nan")
+    omni = omnibus_statistic(skew, kurt, n) if n > 8 and math.isfinite(skew) and math.isfinite(kurt) else float("nan")
     dw = durbin_watson_numerator(pred) / float(m["ss"]) if m["ss"] else float("nan")
-    row = (skew, kurt, jb, chi2_2_sf(jb), _nan_to_none(omni), _nan_to_none(chi2_2_sf(omni)), _nan_to_none(dw))
+    row = (_nan_to_none(skew), _nan_to_none(kurt), _nan_to_none(jb), _nan_to_none(chi2_2_sf(jb)),
+           _nan_to_none(omni), _nan_to_none(chi2_2_sf(omni)), _nan_to_none(dw))
     return fit.spark.createDataFrame(
         [row], "skew double, kurtosis double, jarque_bera double, jb_pvalue double, omnibus double, "
                "omnibus_pvalue double, durbin_watson double")
@@ -346,6 +350,10 @@ def residual_qq_approx(fit: OlsFit, grid: int = 1000, accuracy: int = 20_000) ->
     return pairs.select(p.alias("p"), normal_quantile(p).alias("theoretical"), "sample")
 
 
+BIN_SCHEMA = ("plot string, bin_x int, bin_y int, rows bigint, x_lo double, x_hi double, "
+              "y_lo double, y_hi double")
+
+
 def _bin(v: Column, lo: Column, hi: Column, b: int) -> Column:
     raw = F.lit(1) + F.floor(F.lit(float(b)) * (v - lo) / (hi - lo))
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(b), raw)).cast("int")
@@ -357,6 +365,8 @@ def fit_diagnostic_bins(fit: OlsFit, b: int = 50) -> DataFrame:
     r = pred.agg(F.min("fitted").alias("f_lo"), F.max("fitted").alias("f_hi"),
                  F.min(fit.label).alias("y_lo"), F.max(fit.label).alias("y_hi"),
                  F.min("residual").alias("r_lo"), F.max("residual").alias("r_hi")).first()
+    if r["f_lo"] is None:
+        return fit.spark.createDataFrame([], BIN_SCHEMA)
     f_lo, f_hi, r_lo, r_hi = (F.lit(r[c]).cast("double") for c in ("f_lo", "f_hi", "r_lo", "r_hi"))
     joint_lo = F.lit(min(r["f_lo"], r["y_lo"])).cast("double")
     joint_hi = F.lit(max(r["f_hi"], r["y_hi"])).cast("double")
@@ -370,6 +380,7 @@ def fit_diagnostic_bins(fit: OlsFit, b: int = 50) -> DataFrame:
                  _bin(F.col("residual"), r_lo, r_hi, b).alias("bin_y"),
                  f_lo.alias("x_lo"), f_hi.alias("x_hi"), r_lo.alias("y_lo"), r_hi.alias("y_hi"))))
     return (pred.select(plots.alias("p")).select("p.*")
+            .select("plot", "bin_x", "bin_y", "x_lo", "x_hi", "y_lo", "y_hi")
             .groupBy("plot", "bin_x", "bin_y")
             .agg(F.count(F.lit(1)).alias("rows"), F.first("x_lo").alias("x_lo"), F.first("x_hi").alias("x_hi"),
                  F.first("y_lo").alias("y_lo"), F.first("y_hi").alias("y_hi")))

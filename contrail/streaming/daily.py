@@ -9,10 +9,12 @@ micro-batch rewrites the whole (complete-mode) table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.columns import nan_to_null
 from contrail.plans.layers import flights_daily
+from contrail.schema import FLIGHT_ROW_SCHEMA
 from contrail.streaming.ingest import read_drops
 
 
@@ -30,6 +32,15 @@ def start_daily_stats(spark: SparkSession, landing: str, table_path: str, checkp
             .trigger(availableNow=True).start())
 
 
+def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained daily table (empty before the first drop)."""
+    schema = flights_daily(spark.createDataFrame([], FLIGHT_ROW_SCHEMA)).schema
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def update_daily_stats(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> None:
     """Fold every drop not yet seen into the daily table, then stop."""
     query = start_daily_stats(spark, landing, table_path, checkpoint)

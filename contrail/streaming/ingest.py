@@ -37,6 +37,11 @@ def start_bronze_ingest(spark: SparkSession, landing: str, table_path: str, chec
             .outputMode("append").trigger(availableNow=True).start())
 
 
+def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
+    """The Bronze flights written by the stream (empty before the first drop)."""
+    return spark.read.schema(FLIGHT_ROW_SCHEMA).parquet(table_path)
+
+
 def ingest_available(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> None:
     """Process every drop not yet ingested, then stop."""
     query = start_bronze_ingest(spark, landing, table_path, checkpoint)
