@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.lookup import bounded_broadcast
 from contrail.schema import FLIGHT_DOUBLE_COLUMNS, LENGTH_LIMITS, REQUIRED_COLUMNS
@@ -147,13 +148,33 @@ NAN_VALUE_REPORT_SQL = " UNION ALL ".join(
 # ------------------------------------------------------------ repeated rows
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes of every column (96 bits together).
+
+    Floating zeros are made one value first, as grouping does; NaN hashes
+    alike however it is encoded.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c)
+    return [F.xxhash64(*cols).alias("_h64"), F.hash(*cols).alias("_h32")]
+
+
 def repeated_flight_rows(raw_flights: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows and exact repeats.
 
-    Grouping on every column treats null as equal to null and NaN as equal
-    to NaN; copies of one row collapse in each task before the shuffle.
+    Only rows that share a file and line can repeat each other, so distinct
+    rows are counted on (file, line, row fingerprint): three narrow columns
+    are shuffled instead of every wide row, and copies of one row collapse
+    in each task before the shuffle.  Two different rows of the same file
+    and line would have to agree on both hashes to be miscounted.
     """
-    distinct_rows = raw_flights.groupBy(*raw_flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = (raw_flights.select("source_file", "source_line", *row_fingerprint(raw_flights))
+                     .groupBy("source_file", "source_line", "_h64", "_h32")
+                     .agg(F.count(F.lit(1)).alias("_copies")))
     return (distinct_rows.groupBy("source_file")
             .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select("source_file", "rows", "distinct_rows",

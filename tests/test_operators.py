@@ -60,3 +60,15 @@ def test_relational_prefix_cuts_inside_repeated_rows(spark):
     assert [r["flight_id"] for r in rows] == [1, 2, 3]
     assert [r["flight_number"] for r in rows] == [1, 2, 2]
     assert len(relational_copy_prefix(tripled, n=100).collect()) == 10
+
+
+def test_repeated_rows_treat_nan_and_signed_zero_alike(spark):
+    from contrail.plans.checks import repeated_flight_rows
+    from tests.fixtures import EIGHT_ROWS, flights_from
+    base = flights_from(spark, EIGHT_ROWS[:2])
+    nan_row = base.where(F.col("source_line") == 2).withColumn("taxi_in", F.lit(float("nan")))
+    neg_zero = base.where(F.col("source_line") == 3).withColumn("departure_delay", F.lit(-0.0))
+    other = base.where(F.col("source_line") == 3).withColumn("arrival_delay", F.lit(99.0))
+    rows = base.unionByName(nan_row).unionByName(nan_row).unionByName(neg_zero).unionByName(other)
+    got = repeated_flight_rows(rows).first()
+    assert (got["rows"], got["distinct_rows"], got["repeated_rows"]) == (6, 4, 2)
