@@ -196,6 +196,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
+def with_declared_columns(df: DataFrame, table: str) -> DataFrame:
+    """Add every declared column the input lacks as a typed null.
+
+    Bronze stores what was delivered; the layers built from it rely on the
+    full declared schema.
+    """
+    missing = [f for f in TABLE_SCHEMAS[table].fields if f.name not in df.columns]
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
+
 def bronze_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Validation report: empty tables, absent and null required columns."""
     frames = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import nan_to_null
 from contrail.plans import layers
 from contrail.plans.checks import ValidationError, failing
-from contrail.plans.ingest import refresh_bronze
+from contrail.plans.ingest import refresh_bronze, with_declared_columns
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,12 @@ def refresh_all(spark: SparkSession, inputs: dict[str, str], root: str) -> DataF
     report, written = refresh_bronze(spark, inputs, root)
     if written is None:
         raise ValidationError(f"bronze validation failed: {failing(report)}")
-    flights_raw = spark.table("bronze.flights")
+    flights_raw = with_declared_columns(spark.table("bronze.flights"), "flights")
     flights = nan_to_null(flights_raw)
     silver = layers.build_silver(spark, flights, root)
-    _, gold_rows = layers.build_gold(spark, flights_raw, spark.table("bronze.airlines"),
-                                     spark.table("bronze.airports"), root, table="flights_analytics")
+    _, gold_rows = layers.build_gold(spark, flights_raw, with_declared_columns(spark.table("bronze.airlines"), "airlines"),
+                                     with_declared_columns(spark.table("bronze.airports"), "airports"), root,
+                                     table="flights_analytics")
     rows = [("bronze", t, n) for t, n in written.items()]
     rows += [("silver", t, n) for t, (_, n) in silver.items()]
     rows += [("gold", "flights_analytics", gold_rows)]

@@ -192,3 +192,18 @@ def test_bronze_refresh_rejects_an_unknown_table(spark, tmp_path):
     with pytest.raises(ValidationError):
         ingest.refresh_bronze(spark, {"carriers": "x.csv", "airlines": "a", "airports": "b", "flights": "c"},
                               str(tmp_path / "lake"))
+
+
+def test_command_line_exit_status(spark, tmp_path):
+    from contrail.cli import main
+    airlines = _write_csv(str(tmp_path / "in/airlines.csv"), ["IATA_CODE", "AIRLINE"], [["AA", "Alpha"]])
+    airports = _write_csv(str(tmp_path / "in/airports.csv"), ["IATA_CODE", "AIRPORT", "CITY", "STATE"],
+                          [["LAX", "Los Angeles", "LA", "CA"]])
+    good = _write_csv(str(tmp_path / "in/flights.csv"),
+                      ["YEAR", "MONTH", "DAY", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"],
+                      [[2015, 1, 1, "AA", "LAX", "LAX"]])
+    bad = _write_csv(str(tmp_path / "in/bad_flights.csv"), ["YEAR", "MONTH", "DAY", "AIRLINE"], [[2015, 1, 1, "AA"]])
+    args = ["--airlines", airlines, "--airports", airports, "--root", str(tmp_path / "lake")]
+    assert main(["bronze", *args, "--flights", bad]) == 1
+    assert main(["medallion", *args, "--flights", good]) == 0
+    assert main(["medallion", *args, "--flights", str(tmp_path / "missing.csv")]) == 1
