@@ -39,7 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     none (a local test), a fresh folder is made and set as the checkpoint
     directory, so every later checkpoint uses it too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
