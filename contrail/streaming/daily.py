@@ -24,12 +24,14 @@ def _replace_table(table_path: str):
     return write
 
 
-def start_daily_stats(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_daily_stats(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                      every: str | None = None) -> StreamingQuery:
+    """Start folding drops into the daily table (``every``: follow arrivals)."""
     daily = flights_daily(nan_to_null(read_drops(spark, landing)))
-    return (daily.writeStream.outputMode("complete")
-            .foreachBatch(_replace_table(table_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (daily.writeStream.outputMode("complete").foreachBatch(_replace_table(table_path))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:

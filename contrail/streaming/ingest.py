@@ -26,15 +26,18 @@ def read_drops(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
             .csv(landing))
 
 
-def start_bronze_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_bronze_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
     """Start appending every new drop under ``landing`` to ``table_path``.
 
-    Runs until the drops present at start are processed (``availableNow``);
-    schedule it, or use a processing-time trigger, to follow new arrivals.
+    Without ``every`` the query processes the drops present at start and
+    stops (``availableNow``, for scheduled runs); with ``every`` (such as
+    ``"1 minute"``) it keeps following new arrivals.
     """
-    return (read_drops(spark, landing).writeStream.format("parquet")
-            .option("path", table_path).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    writer = (read_drops(spark, landing).writeStream.format("parquet")
+              .option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
