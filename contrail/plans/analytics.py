@@ -138,7 +138,7 @@ def worst_arrival_per_airline(flights: DataFrame) -> DataFrame:
     delays = worst.where(F.col("_worst").isNotNull()).select(F.col("_worst").alias("arrival_delay")).distinct()
     ranks = delays.withColumn(
         "rank", F.dense_rank().over(Window.orderBy(F.desc("arrival_delay"))).cast("int"))
-    return (kept.join(F.broadcast(ranks), "arrival_delay", "left")
+    return (kept.join(bounded_broadcast(ranks), "arrival_delay", "left")
             .select("airline", "flight_number", "origin_airport", "destination_airport",
                     "arrival_delay", "rank"))
 
