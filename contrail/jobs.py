@@ -289,6 +289,11 @@ def best_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.best_model(forecasting.holdout_mae(forecasting.forecast(train), split))
 
 
+def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    split, train = _train(spark, root)
+    return forecasting.interval_coverage(forecasting.forecast(train), split)
+
+
 def forecast_route_series_at_scale(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.forecast_every_series(load_flights(spark, root))
 

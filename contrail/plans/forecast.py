@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.columns import percent
 from contrail.session import shared_root, ship_package
 
 MODEL_NAMES = ("AutoETS", "AutoARIMA", "AutoTheta")
@@ -210,6 +211,21 @@ def holdout_mae(forecasts: DataFrame, split: DataFrame) -> DataFrame:
             .orderBy("unique_id", "mae", "model"))
 
 
+def interval_coverage(forecasts: DataFrame, split: DataFrame, level: int = 90) -> DataFrame:
+    """Share of held-out months inside each model's bounds, per series kind.
+
+    The kind is the part of the series id before '=' ('all' for the overall
+    series).  A calibrated model covers about ``level`` percent.
+    """
+    test = split.where(F.col("split") == "test").select("unique_id", "ds", F.col("y").alias("actual"))
+    paired = forecasts.join(test, ["unique_id", "ds"])
+    inside = (F.col("actual") >= F.col(f"lo_{level}")) & (F.col("actual") <= F.col(f"hi_{level}"))
+    kind = F.split(F.col("unique_id"), "=").getItem(0)
+    return (paired.groupBy(kind.alias("series_kind"), "model")
+            .agg(F.countDistinct("unique_id").alias("series"), F.count(F.lit(1)).alias("points"),
+                 percent(F.count_if(inside), F.count(F.lit(1))).alias("coverage_pct")))
+
+
 def best_model(mae: DataFrame) -> DataFrame:
     """The model with the lowest holdout error per series (ties: model name)."""
     best = F.min(F.struct("mae", "model")).alias("best")

@@ -123,3 +123,19 @@ def test_wide_forecasts_agree_with_long_ones(spark):
         assert row[r["model"]] == pytest.approx(r["forecast"])
         assert row[f"{r['model']}_lo_90"] == pytest.approx(r["lo_90"])
         assert row[f"{r['model']}_form"] == r["form"]
+
+
+def test_interval_coverage_matches_a_brute_force_count(spark):
+    series = _series_frame(spark)
+    split = fc.train_test_split(series)
+    train = split.where(F.col("split") == "train").select("unique_id", "ds", "y")
+    forecasts = fc.forecast(train).cache()
+    got = fc.interval_coverage(forecasts, split).toPandas()
+    merged = forecasts.toPandas().merge(split.where(F.col("split") == "test").toPandas(), on=["unique_id", "ds"])
+    merged["inside"] = (merged["y"] >= merged["lo_90"]) & (merged["y"] <= merged["hi_90"])
+    for _, r in got.iterrows():
+        part = merged[merged["model"] == r["model"]]
+        assert r["series_kind"] in {"flat", "zero", "trend"}
+        part = part[part["unique_id"] == r["series_kind"]]
+        assert r["points"] == len(part) == 3
+        assert r["coverage_pct"] == pytest.approx(100.0 * part["inside"].mean())
