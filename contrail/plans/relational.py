@@ -128,12 +128,19 @@ def refresh_relational_copy(airlines: DataFrame, airports: DataFrame, flight_row
 
     report = relational_gate_report(airlines, airports, flight_rows).cache()
     if not failing(report):
-        overwrite_table(airlines.select("iata_code", "airline"), url, "airlines", properties)
-        overwrite_table(airports, url, "airports", properties)
-        overwrite_table(flight_rows, url, "flights", properties, batch_size=batch_size)
+        overwrite_table(airlines.select("iata_code", "airline"), url, "airlines", properties,
+                        column_types=varchar_types("airlines"))
+        overwrite_table(airports, url, "airports", properties, column_types=varchar_types("airports"))
+        overwrite_table(flight_rows, url, "flights", properties, batch_size=batch_size,
+                        column_types=varchar_types("flights"))
     return report
 
 
+def varchar_types(table: str) -> str:
+    """Declared string lengths of a relational table, for the JDBC writer."""
+    return ", ".join(f"{c} VARCHAR({n})" for c, n in LENGTH_LIMITS[table])
+
+
 def _gate_sql() -> str:
     prefix = ("(SELECT * FROM flights QUALIFY row_number() OVER (ORDER BY source_file, source_line) <= 500000)")
     tables = {"airlines": "airlines", "airports": "airports", "flights": prefix}

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                    batch_size: int = 10_000) -> None:
-    """Recreate ``table`` and insert ``df`` in batches of ``batch_size`` rows."""
-    (df.write.mode("overwrite").option("batchsize", batch_size)
-     .jdbc(url, table, properties=properties or {}))
+                    batch_size: int = 10_000, column_types: str | None = None) -> None:
+    """Recreate ``table`` and insert ``df`` in batches of ``batch_size`` rows.
+
+    ``column_types`` (such as ``"iata_code VARCHAR(10)"``) declares column
+    types for the recreated table instead of the writer's defaults.
+    """
+    writer = df.write.mode("overwrite").option("batchsize", batch_size)
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, properties=properties or {})
 
 
 def read_query(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
