@@ -94,7 +94,7 @@ def silver_flights_daily(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the daily table (partitioned by month); return it as stored."""
     out = fresh_dir(spark, "silver")
     daily = layers.flights_daily(load_flights(spark, root))
-    layers.ensure_namespace(spark, "silver")
+    layers.ensure_namespace(spark, "silver", out)
     table, _ = layers.write_table(daily, "silver.flights_daily", f"{out}/flights_daily", partition_by="month")
     return layers.stored(daily, table)
 
@@ -102,7 +102,7 @@ def silver_flights_daily(spark: SparkSession, root: str) -> DataFrame:
 def silver_flights_monthly(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "silver")
     monthly = layers.flights_monthly(load_flights(spark, root))
-    layers.ensure_namespace(spark, "silver")
+    layers.ensure_namespace(spark, "silver", out)
     table, _ = layers.write_table(monthly, "silver.flights_monthly", f"{out}/flights_monthly")
     return layers.stored(monthly, table)
 
@@ -110,7 +110,7 @@ def silver_flights_monthly(spark: SparkSession, root: str) -> DataFrame:
 def silver_flights_by_airport(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "silver")
     by_airport = layers.flights_by_airport(load_flights(spark, root))
-    layers.ensure_namespace(spark, "silver")
+    layers.ensure_namespace(spark, "silver", out)
     table, _ = layers.write_table(by_airport, "silver.flights_by_airport", f"{out}/flights_by_airport")
     return layers.stored(by_airport, table)
 

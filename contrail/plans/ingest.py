@@ -255,7 +255,7 @@ def refresh_bronze(spark: SparkSession, inputs: dict[str, str], root: str,
     if failing(report):
         log.error("bronze refresh rejected: %s", failing(report))
         return report, None
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, f"{root}/{namespace}")
     written = {}
     for table in ("airlines", "airports", "flights"):
         _, written[table] = write_table(conform(frames[table], table), f"{namespace}.{table}",

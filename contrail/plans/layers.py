@@ -203,7 +203,7 @@ def stored(df: DataFrame, table: DataFrame) -> DataFrame:
 def build_silver(spark: SparkSession, flights: DataFrame, root: str,
                  namespace: str = "silver") -> dict[str, tuple[DataFrame, int]]:
     """Write the three Silver tables under ``root``; each stored table with its row count."""
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, f"{root}/{namespace}")
     out = {}
     for name, build, partition in (("flights_daily", flights_daily, "month"),
                                    ("flights_monthly", flights_monthly, None),
@@ -217,7 +217,7 @@ def build_silver(spark: SparkSession, flights: DataFrame, root: str,
 def build_gold(spark: SparkSession, flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                root: str, namespace: str = "gold", table: str = "flights_analytics") -> tuple[DataFrame, int]:
     """Write the Gold table under ``root``; the stored table with its row count."""
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, f"{root}/{namespace}")
     gold = gold_flights(flights, airlines, airports)
     stored_table, rows = write_table(gold, f"{namespace}.{table}", f"{root}/{namespace}/{table}")
     return stored(gold, stored_table), rows

@@ -23,7 +23,7 @@ def refresh_all(spark: SparkSession, inputs: dict[str, str], root: str) -> DataF
     (layer, table_name, rows) for each written table.
     """
     for ns in ("bronze", "silver", "gold"):
-        layers.ensure_namespace(spark, ns)
+        layers.ensure_namespace(spark, ns, f"{root}/{ns}")
     report, written = refresh_bronze(spark, inputs, root)
     if written is None:
         raise ValidationError(f"bronze validation failed: {failing(report)}")
