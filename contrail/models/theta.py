@@ -121,12 +121,16 @@ def auto_theta_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
     choice = np.argmin(np.stack([r[0] for r in results]), axis=0)
     rows = np.arange(S)
     mse, alpha, theta, level = (np.stack([r[i] for r in results])[choice, rows] for i in range(4))
+    # Residual variance with the fitted parameters' degrees of freedom
+    # (alpha and the initial level, plus theta when it is optimised).
+    fitted_params = np.array([3 if optimise else 2 for _, optimise, _ in VARIANTS])[choice]
+    sigma2 = mse * n / np.maximum(n - fitted_params, 1)
     a, b = _trend_coefs(X)
     steps = np.arange(1, h + 1)[None, :]
     al = alpha[:, None]
     mean = level[:, None] + (1 - 1 / theta[:, None]) * (
         (1 - al) ** n * a[:, None] + ((steps - 1) + (1 - (1 - al) ** (n + 1)) / al) * b[:, None])
-    half = z * np.sqrt(mse[:, None] * (1 + (steps - 1) * al * al))
+    half = z * np.sqrt(sigma2[:, None] * (1 + (steps - 1) * al * al))
     f = factors[:, n:]
     labels = np.array([f"Theta-{VARIANTS[c][0]}" for c in choice], dtype=object)
     return mean * f, (mean - half) * f, (mean + half) * f, labels
