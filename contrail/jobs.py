@@ -324,3 +324,7 @@ def airport_hourly_departure_profile(spark: SparkSession, root: str) -> DataFram
 
 def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.carrier_route_share(load_flights(spark, root))
+
+
+def carrier_route_share_change(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.carrier_route_share_change(load_flights(spark, root))

@@ -504,3 +504,40 @@ SELECT origin_airport, destination_airport, airline, flights,
        100.0::DOUBLE * flights / sum(flights) OVER (PARTITION BY origin_airport, destination_airport) AS share_pct
 FROM c
 """
+
+# ----------------------------------------------- carrier route share change
+
+
+def carrier_route_share_change(flights: DataFrame) -> DataFrame:
+    """Each carrier's monthly share of a route and its change from the
+    carrier's previous month present on that route (percentage points).
+
+    Rows without a carrier or a route code are left out.  Both windows run
+    over aggregated (route, carrier, month) rows: the carriers of one route
+    in one month, and the months of one carrier on one route.
+    """
+    keys = ["origin_airport", "destination_airport"]
+    known = F.col("airline").isNotNull() & F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull()
+    per = (flights.where(known).groupBy(*keys, "airline", "year", "month")
+           .agg(F.count(F.lit(1)).alias("flights")))
+    route_month = Window.partitionBy(*keys, "year", "month")
+    shares = (per.withColumn("route_flights", F.sum("flights").over(route_month))
+              .withColumn("share_pct", percent("flights", "route_flights")))
+    history = Window.partitionBy(*keys, "airline").orderBy("year", "month")
+    return (shares.withColumn("prev_share_pct", F.lag("share_pct").over(history))
+            .withColumn("share_change", F.col("share_pct") - F.col("prev_share_pct")))
+
+
+CARRIER_ROUTE_SHARE_CHANGE_SQL = """
+WITH c AS (SELECT origin_airport, destination_airport, airline, year, month, CAST(count(*) AS BIGINT) AS flights
+           FROM flights WHERE airline IS NOT NULL AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+           GROUP BY ALL),
+s AS (SELECT *, CAST(sum(flights) OVER (PARTITION BY origin_airport, destination_airport, year, month) AS BIGINT)
+                AS route_flights FROM c),
+p AS (SELECT *, 100.0::DOUBLE * flights / route_flights AS share_pct FROM s)
+SELECT *, lag(share_pct) OVER (PARTITION BY origin_airport, destination_airport, airline ORDER BY year, month)
+          AS prev_share_pct,
+       share_pct - lag(share_pct) OVER (PARTITION BY origin_airport, destination_airport, airline ORDER BY year, month)
+          AS share_change
+FROM p
+"""

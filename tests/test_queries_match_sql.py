@@ -48,6 +48,7 @@ CASES = {
     "bronze_flights_chunked_load": ingest.BRONZE_FLIGHTS_CHUNKED_LOAD_SQL,
     "airport_hourly_departure_profile": analytics.AIRPORT_HOURLY_DEPARTURE_PROFILE_SQL,
     "carrier_route_share": analytics.CARRIER_ROUTE_SHARE_SQL,
+    "carrier_route_share_change": analytics.CARRIER_ROUTE_SHARE_CHANGE_SQL,
 }
 
 
