@@ -22,7 +22,7 @@ DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 
 
 def brute_force_parse(lines: pd.DataFrame) -> pd.DataFrame:
-    """Line-by-line reference parse with Python's csv module."""
+    """Expected rows: a line-by-line parse with Python's csv module."""
     out = []
     for name, group in lines.groupby("file_name"):
         group = group.sort_values("line_no")
