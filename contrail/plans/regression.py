@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from contrail.functions.columns import zero_if_missing
 from contrail.functions.stats import chi2_2_sf, f_sf, normal_quantile, t_quantile, t_two_sided_p
 from contrail.operators.expand import expand_counts
+from contrail.operators.lookup import small_result
 from contrail.operators.ordinal import positions
 from contrail.session import ship_package
 from contrail.schema import DELAY_CAUSES, REGRESSION_FEATURES, REGRESSION_LABEL
@@ -394,8 +395,8 @@ def ols_by_group(design: DataFrame, group: str = "airline", label: str = REGRESS
 
     The cross products are one grouped aggregation (a hot carrier is summed
     map-side); each group's small system is solved in a grouped pandas map;
-    a second pass with the coefficients broadcast gives exact residual sums
-    for R².
+    a second pass with the coefficients broadcast (size-checked) gives exact
+    residual sums for R².
     """
     data = design.where(F.col(group).isNotNull())
     k = len(features) + 1
@@ -415,7 +416,9 @@ def ols_by_group(design: DataFrame, group: str = "airline", label: str = REGRESS
         return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     ship_package(design.sparkSession)
-    coefs = moments.groupBy(group).applyInPandas(solve, out_schema)
+    # One row per group: materialise and broadcast it, so the design rows are
+    # never shuffled by group (a hot carrier would land in one task).
+    coefs = small_result(moments.groupBy(group).applyInPandas(solve, out_schema))
     fitted = F.col("b_0")
     for i, f in enumerate(features, start=1):
         fitted = fitted + F.col(f"b_{i}") * F.col(f).cast("double")
