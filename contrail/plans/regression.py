@@ -464,3 +464,36 @@ def unseeded_sample_fit(design: DataFrame, fraction: float = 0.05) -> DataFrame:
                        F.lit(_nan_to_none(fit.rmse)).cast("double").alias("rmse"),
                        F.lit(fit.n).cast("long").alias("n"))
 
+
+
+def _fit_metrics_sql() -> str:
+    """Normal equations by Gauss–Jordan elimination, unrolled into CTEs."""
+    xs = ["1.0", *REGRESSION_FEATURES]
+    k = len(xs)
+    sums = ["count(*) AS n", "avg(arrival_delay) AS mean_y"]
+    for i in range(k):
+        for j in range(i, k):
+            sums.append(f"sum(({xs[i]}) * ({xs[j]})) AS a_{i}_{j}")
+        sums.append(f"sum(({xs[i]}) * arrival_delay) AS a_{i}_{k}")
+    ctes = [f"d AS ({REGRESSION_DATASET_SQL})", f"s AS (SELECT {', '.join(sums)} FROM d)"]
+    cell = {(i, j): f"a_{min(i, j)}_{max(i, j)}" if j < k else f"a_{i}_{k}" for i in range(k) for j in range(k + 1)}
+    ctes.append("e0 AS (SELECT n, mean_y, " + ", ".join(f"{cell[i, j]} AS m_{i}_{j}" for i in range(k)
+                                                       for j in range(k + 1)) + " FROM s)")
+    for p in range(k):
+        cols = []
+        for i in range(k):
+            for j in range(k + 1):
+                if i == p:
+                    cols.append(f"m_{p}_{j} / m_{p}_{p} AS m_{i}_{j}")
+                else:
+                    cols.append(f"m_{i}_{j} - m_{i}_{p} * (m_{p}_{j} / m_{p}_{p}) AS m_{i}_{j}")
+        ctes.append(f"e{p + 1} AS (SELECT n, mean_y, {', '.join(cols)} FROM e{p})")
+    fitted = " + ".join(f"c.m_{i}_{k} * ({xs[i]})" for i in range(k))
+    ctes.append(f"r AS (SELECT arrival_delay - ({fitted}) AS e, arrival_delay - c.mean_y AS dev, c.n AS n "
+                f"FROM d, e{k} c)")
+    return ("WITH " + ",\n".join(ctes) + "\nSELECT CAST(any_value(n) AS BIGINT) AS n, "
+            "1 - sum(e * e) / sum(dev * dev) AS r2, sqrt(sum(e * e) / any_value(n)) AS rmse FROM r")
+
+
+# In-sample R² and RMSE of the arrival-delay fit, the normal equations solved in SQL.
+OLS_FIT_METRICS_SQL = _fit_metrics_sql()

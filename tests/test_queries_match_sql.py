@@ -41,6 +41,7 @@ CASES = {
     "relational_copy_prefix": relational.RELATIONAL_COPY_PREFIX_SQL,
     "relational_full_refresh": relational.RELATIONAL_GATE_REPORT_SQL,
     "regression_dataset": regression.REGRESSION_DATASET_SQL,
+    "ols_fit_metrics": regression.OLS_FIT_METRICS_SQL,
     "monthly_series": forecast.MONTHLY_SERIES_SQL,
     "series_train_test_split": forecast.SERIES_TRAIN_TEST_SPLIT_SQL,
     "csv_header_check": ingest.CSV_HEADER_CHECK_SQL,
