@@ -466,8 +466,9 @@ def unseeded_sample_fit(design: DataFrame, fraction: float = 0.05) -> DataFrame:
 
 
 
-def _fit_metrics_sql() -> str:
-    """Normal equations by Gauss–Jordan elimination, unrolled into CTEs."""
+def _normal_equation_ctes() -> tuple[str, str]:
+    """CTEs solving the normal equations by Gauss–Jordan elimination, unrolled;
+    returns them and the SQL expression of the fitted value."""
     xs = ["1.0", *REGRESSION_FEATURES]
     k = len(xs)
     sums = ["count(*) AS n", "avg(arrival_delay) AS mean_y"]
@@ -488,12 +489,25 @@ def _fit_metrics_sql() -> str:
                 else:
                     cols.append(f"m_{i}_{j} - m_{i}_{p} * (m_{p}_{j} / m_{p}_{p}) AS m_{i}_{j}")
         ctes.append(f"e{p + 1} AS (SELECT n, mean_y, {', '.join(cols)} FROM e{p})")
+    ctes.append(f"c AS (SELECT * FROM e{k})")
     fitted = " + ".join(f"c.m_{i}_{k} * ({xs[i]})" for i in range(k))
-    ctes.append(f"r AS (SELECT arrival_delay - ({fitted}) AS e, arrival_delay - c.mean_y AS dev, c.n AS n "
-                f"FROM d, e{k} c)")
-    return ("WITH " + ",\n".join(ctes) + "\nSELECT CAST(any_value(n) AS BIGINT) AS n, "
+    return "WITH " + ",\n".join(ctes), fitted
+
+
+def _fit_metrics_sql() -> str:
+    ctes, fitted = _normal_equation_ctes()
+    return (ctes + f",\nr AS (SELECT arrival_delay - ({fitted}) AS e, arrival_delay - c.mean_y AS dev, c.n AS n "
+            "FROM d, c)\nSELECT CAST(any_value(n) AS BIGINT) AS n, "
             "1 - sum(e * e) / sum(dev * dev) AS r2, sqrt(sum(e * e) / any_value(n)) AS rmse FROM r")
 
 
+def _predictions_sql() -> str:
+    ctes, fitted = _normal_equation_ctes()
+    return (ctes + f"\nSELECT source_file, source_line, arrival_delay, {fitted} AS fitted, "
+            f"arrival_delay - ({fitted}) AS residual FROM d, c")
+
+
 # In-sample R² and RMSE of the arrival-delay fit, the normal equations solved in SQL.
 OLS_FIT_METRICS_SQL = _fit_metrics_sql()
+# Fitted value and residual of every design row under the same SQL solution.
+OLS_PREDICTIONS_SQL = _predictions_sql()

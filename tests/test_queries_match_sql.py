@@ -42,6 +42,7 @@ CASES = {
     "relational_full_refresh": relational.RELATIONAL_GATE_REPORT_SQL,
     "regression_dataset": regression.REGRESSION_DATASET_SQL,
     "ols_fit_metrics": regression.OLS_FIT_METRICS_SQL,
+    "ols_predictions": regression.OLS_PREDICTIONS_SQL,
     "monthly_series": forecast.MONTHLY_SERIES_SQL,
     "series_train_test_split": forecast.SERIES_TRAIN_TEST_SPLIT_SQL,
     "csv_header_check": ingest.CSV_HEADER_CHECK_SQL,
