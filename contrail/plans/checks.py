@@ -17,7 +17,7 @@ from contrail.operators.lookup import bounded_broadcast
 from contrail.schema import FLIGHT_DOUBLE_COLUMNS, LENGTH_LIMITS, REQUIRED_COLUMNS
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -33,7 +33,7 @@ def null_required_report(tables: dict[str, DataFrame]) -> DataFrame:
                         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         frames.append(counts.unpivot(["total_rows"], cols, "column_name", "null_rows")
                       .select(F.lit(name).alias("table_name"), "column_name", "null_rows", "total_rows"))
-    return _union(frames)
+    return union_all(frames)
 
 
 NULL_REQUIRED_REPORT_SQL = " UNION ALL ".join(
@@ -54,7 +54,7 @@ def primary_key_duplicates(airlines: DataFrame, airports: DataFrame) -> DataFram
         .select(F.lit(name).alias("table_name"), "iata_code", "occurrences")
         for name, df in (("airlines", airlines), ("airports", airports))
     ]
-    return _union(frames)
+    return union_all(frames)
 
 
 PRIMARY_KEY_DUPLICATES_SQL = """
@@ -81,7 +81,7 @@ def foreign_key_orphans(flights: DataFrame, airlines: DataFrame, airports: DataF
             .where(F.col("code").isNotNull())
             .groupBy("role", "code").agg(F.count(F.lit(1)).alias("flights")))
     refs = {"airlines": airlines, "airports": airports}
-    known = _union([
+    known = union_all([
         refs[table].select(F.lit(role).alias("role"), F.col("iata_code").alias("code"))
         for role, table in CODE_ROLES]).distinct()
     return used.join(bounded_broadcast(known), ["role", "code"], "left_anti")
@@ -114,7 +114,7 @@ def conform_schema_report(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(stats.select(rows.alias("r")).select(
             F.lit(name).alias("table_name"), "r.column_name", F.col("r.max_length").cast("int").alias("max_length"),
             "r.too_long", F.col("r.longest").cast("int").alias("longest")))
-    return _union(frames)
+    return union_all(frames)
 
 
 CONFORM_SCHEMA_REPORT_SQL = " UNION ALL ".join(

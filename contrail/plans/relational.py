@@ -15,7 +15,7 @@ from contrail.functions.columns import nan_to_null
 from contrail.operators.expand import expand_counts
 from contrail.operators.lookup import bounded_broadcast, small_result
 from contrail.operators.ordinal import load_order_buckets, positions, with_start
-from contrail.plans.checks import _union
+from contrail.plans.checks import union_all
 from contrail.schema import (
     FLIGHT_COLUMNS, FLIGHT_TYPES, LENGTH_LIMITS, RELATIONAL_FLIGHT_COLUMNS, REQUIRED_COLUMNS,
 )
@@ -112,7 +112,7 @@ def relational_gate_report(airlines: DataFrame, airports: DataFrame, flight_rows
                   .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations")))
         frames.append(orphan.select(F.lit("flights").alias("table_name"), F.lit("orphan").alias("check_name"),
                                     F.lit(column).alias("column_name"), "violations"))
-    return _union(frames)
+    return union_all(frames)
 
 
 def refresh_relational_copy(airlines: DataFrame, airports: DataFrame, flight_rows: DataFrame,
