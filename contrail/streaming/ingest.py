@@ -13,7 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.schema import FLIGHT_ROW_SCHEMA
 
 
-def read_drops(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# Drops folded into one micro-batch; the results do not depend on how drops
+# are grouped, and fewer, larger batches keep the per-batch overhead low.
+FILES_PER_BATCH = 16
+
+
+def read_drops(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of headed flight CSV drops, typed by the declared schema.
 
     The header of every file is checked against the declared column names
