@@ -139,3 +139,13 @@ def test_interval_coverage_matches_a_brute_force_count(spark):
         part = part[part["unique_id"] == r["series_kind"]]
         assert r["points"] == len(part) == 3
         assert r["coverage_pct"] == pytest.approx(100.0 * part["inside"].mean())
+
+
+def test_arima_differences_and_integrates_a_drifting_walk():
+    rng = np.random.default_rng(5)
+    y = np.cumsum(3.0 + rng.normal(0, 0.3, 30)) + 100
+    mean, lo, hi, form = forecast_one(y, "AutoARIMA", 6)
+    assert ",1," in form or ",2," in form
+    truth = y[-1] + 3.0 * np.arange(1, 7)
+    assert np.max(np.abs(mean - truth)) < 3
+    assert np.all(np.diff(hi - lo) > 0)
