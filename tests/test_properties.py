@@ -42,3 +42,15 @@ def test_positions_equal_a_sorted_enumeration(spark, keys, hot):
     expected = [(f, line) for f, line, w in sorted(keys) for _ in range(w)]
     assert [r["pos"] for r in got] == list(range(1, len(expected) + 1))
     assert [(r["source_file"], r["source_line"]) for r in got] == expected
+
+
+@SETTINGS
+@given(st.lists(st.integers(1, 300), min_size=1, max_size=12))
+def test_expand_counts_gives_each_index_once(spark, counts):
+    from contrail.operators.expand import expand_counts
+    df = spark.createDataFrame([(f"k{i}", c) for i, c in enumerate(counts)], "k string, n long")
+    got = expand_counts(df, "n", "i", chunk=32).groupBy("k").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("i").alias("distinct"), F.min("i").alias("lo"),
+        F.max("i").alias("hi")).collect()
+    by_key = {r["k"]: (r["rows"], r["distinct"], r["lo"], r["hi"]) for r in got}
+    assert by_key == {f"k{i}": (c, c, 0, c - 1) for i, c in enumerate(counts)}
