@@ -207,3 +207,15 @@ def test_command_line_exit_status(spark, tmp_path):
     assert main(["bronze", *args, "--flights", bad]) == 1
     assert main(["medallion", *args, "--flights", good]) == 0
     assert main(["medallion", *args, "--flights", str(tmp_path / "missing.csv")]) == 1
+
+
+def test_header_check_flags_collisions_and_missing_columns(spark):
+    # Made-up headers for the test: a name repeated after normalising, and one without a required column.
+    rows = [("c.csv", 1, " Year ,YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT"),
+            ("d.csv", 1, "YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,REMARKS"),
+            ("d.csv", 2, "2015,1,1,AA,LAX,ok")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r["file_name"]: r for r in ingest.csv_header_check(lines).collect()}
+    assert (got["c.csv"]["fields"], got["c.csv"]["collisions"], got["c.csv"]["ok"]) == (7, 1, False)
+    assert got["c.csv"]["missing"] == "" and got["c.csv"]["extra"] == ""
+    assert (got["d.csv"]["missing"], got["d.csv"]["extra"], got["d.csv"]["ok"]) == ("destination_airport", "remarks", False)
