@@ -54,3 +54,19 @@ def test_expand_counts_gives_each_index_once(spark, counts):
         F.max("i").alias("hi")).collect()
     by_key = {r["k"]: (r["rows"], r["distinct"], r["lo"], r["hi"]) for r in got}
     assert by_key == {f"k{i}": (c, c, 0, c - 1) for i, c in enumerate(counts)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5), st.sampled_from(["x", "y", None])),
+                min_size=1, max_size=80), st.integers(1, 4))
+def test_top_k_per_group_matches_a_sort(spark, rows, k):
+    from contrail.operators.topk import asc_keys, top_k_per_group
+    df = spark.createDataFrame(rows, "g string, v long, t string")
+    got = (top_k_per_group(df, ["g"], [F.desc("v"), *asc_keys("t")], k)
+           .select("g", "position", "v", "t").collect())
+    got = sorted((r["g"] or "", r["position"], r["v"], r["t"] or "~") for r in got)
+    expected = []
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2] is None, r[2] or ""))
+        expected += [(g or "", pos, r[1], r[2] or "~") for pos, r in enumerate(members[:k], start=1)]
+    assert got == sorted(expected)
