@@ -149,3 +149,19 @@ def test_arima_differences_and_integrates_a_drifting_walk():
     truth = y[-1] + 3.0 * np.arange(1, 7)
     assert np.max(np.abs(mean - truth)) < 3
     assert np.all(np.diff(hi - lo) > 0)
+
+
+def test_every_series_survives_constant_sparse_and_single_flight_series(spark):
+    from tests.fixtures import flights_from
+    rows = []
+    for m in range(1, 13):
+        rows += [(2015, m, 1, "AA", 1, "LAX", "JFK", 10, 0.0, 0.0, 0, None, None)] * 5
+        rows += [(2015, m, 2, "BB", 2, "SFO", "LAX", 10, 0.0, 0.0, 0, None, None)] * m
+    rows.append((2015, 6, 3, "CC", 3, "ORD", "DEN", 10, 0.0, 0.0, 0, None, None))
+    out = fc.forecast_every_series(flights_from(spark, rows), h=3).toPandas()
+    ids = set(out["unique_id"])
+    assert {"all", "airline=AA", "airline=BB", "airline=CC", "route=ORD>DEN", "route=LAX>JFK"} <= ids
+    assert np.isfinite(out[["forecast", "lo_90", "hi_90"]].to_numpy()).all()
+    flat = out[(out.unique_id == "airline=AA")]
+    assert (flat["form"] == "constant").all() and (flat["forecast"] == 5.0).all()
+    assert len(out) == len(ids) * 3 * 3
