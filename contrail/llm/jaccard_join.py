@@ -28,7 +28,7 @@ from contrail.session import shared_root
 
 WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.96
+RECALL = 0.99
 BRANCHES, DEPTH = 4.0, 2
 BLOCK = 512  # sets compared at once
 EDGES = ".,;:!?\"'()[]{}|*#&%$-_"

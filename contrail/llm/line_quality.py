@@ -16,7 +16,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.labelled import SAMPLE_PER_LABEL, fit_logistic, predict, sample, sigmoid
@@ -148,19 +148,17 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, i
     return model
 
 
-def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``score`` (0 to 1, higher: more likely of good quality) for every row.
+def score(text: Column | str, model: Model) -> Column:
+    """A score of 0 to 1 for each text; higher: more likely of good quality.
 
     A null or empty text is one empty line.
     """
-    source = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    kind = source.schema[0].dataType.simpleString()
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for at in range(0, batch.num_rows, 500):  # a few million bytes at a time
-                part = batch.slice(at, 500)
-                scores = predict(model.features(part.column(1).to_pylist()), model.document)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], names=[id_column, "score"])
+    @F.arrow_udf("double")
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            parts = [batch.slice(at, 500).to_pylist() for at in range(0, len(batch), 500)]  # bounds the memory
+            yield pa.array(np.concatenate([np.zeros(0), *[
+                predict(model.features([t or "" for t in part]), model.document) for part in parts]]))
 
-    return source.mapInArrow(batches, f"`{id_column}` {kind}, score double")
+    return scores(text)

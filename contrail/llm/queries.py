@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, jaccard_join, line_quality, packing, secret_scan, toxicity, url_filter
+from contrail.llm import bpe, jaccard_join, line_quality, packing, secret_scan, surrogates, toxicity, url_filter
 from contrail.llm.chunks import tokenizer_path
 from contrail.session import ship_package
 from contrail.sources.tables import read_table
 
+SURE = 0.7  # the score from which a document counts as toxic, or as good
+
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -65,28 +67,48 @@ def held_out(folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
 
 
-def _judged(scores: DataFrame, folds: int, fold: int) -> DataFrame:
-    return scores.select("doc_id", held_out(folds, fold).alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Learned from two thirds of the labels."""
+    return toxicity.fit(docs, labels.where(~held_out(3, 1)))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> line_quality.Model:
+    """Learned from three quarters of the labels."""
+    return line_quality.fit(docs, labels.where(~held_out(4, 2)))
+
+
+def _judged(scored: DataFrame, tested: Column) -> DataFrame:
+    return scored.select("doc_id", tested.alias("held_out"), "score",
+                         (F.col("score") >= SURE).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """How likely each document is toxic, learned from two thirds of the labels."""
+    """How likely each document is toxic."""
     ship_package(spark)
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    model = toxicity.fit(docs, labels.where(~held_out(3, 1)))
-    return _judged(toxicity.score(docs, model), 3, 1)
+    scores = toxicity.score("text", toxicity_model(docs, labels))
+    return _judged(docs.select("doc_id", scores.alias("score")), held_out(3, 1))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """How likely each document is of good quality, learned from three quarters of the labels."""
+    """How likely each document is of good quality."""
     ship_package(spark)
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    model = line_quality.fit(docs, labels.where(~held_out(4, 2)))
-    return _judged(line_quality.score(docs, model), 4, 2)
+    scores = line_quality.score("text", quality_model(docs, labels))
+    return _judged(docs.select("doc_id", scores.alias("score")), held_out(4, 2))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links to others."""
     ship_package(spark)
     return jaccard_join.join(read_table(spark, root, "documents"))
+
+
+def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced; the key comes from ``spark.contrail.surrogateKey``."""
+    return surrogates.replace_personal_data(read_table(spark, root, "documents"), surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for replacements; without one, replacements can be guessed."""
+    return spark.conf.get("spark.contrail.surrogateKey", "no key set")

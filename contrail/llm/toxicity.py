@@ -19,7 +19,7 @@ from math import log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.labelled import SAMPLE_PER_LABEL, fit_logistic, predict, sample
@@ -178,19 +178,17 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> Model:
     return Model(insults, hints, tuple(fit_logistic(x, toxic)))
 
 
-def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``score`` (0 to 1, higher: more likely toxic) for every row.
+def score(text: Column | str, model: Model) -> Column:
+    """A score of 0 to 1 for each text; higher: more likely toxic.
 
     A null or empty text scores as a text without any match.
     """
-    source = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    kind = source.schema[0].dataType.simpleString()
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         symbols, weights = WordSymbols(model.insults, model.hints), np.array(model.weights)
-        for batch in rows:
-            x = np.array([symbols.features(t) for t in batch.column(1).to_pylist()]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(predict(x, weights))],
-                                             names=[id_column, "score"])
+        for batch in texts:
+            x = np.array([symbols.features(t or "") for t in batch.to_pylist()]).reshape(-1, 3)
+            yield pa.array(predict(x, weights))
 
-    return source.mapInArrow(batches, f"`{id_column}` {kind}, score double")
+    return scores(text)
