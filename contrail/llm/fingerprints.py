@@ -34,6 +34,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda v: body(v))[0]
 
 
+def _constants(values: list[int]) -> Column:
+    """An array of constants, parsed at once: one column for each value would take seconds."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def _run_hashes(words: Column) -> Column:
     """The hashes of all runs of five words; fewer words are one run."""
     hashed = F.transform(words, lambda w: F.xxhash64(w))
@@ -55,8 +60,8 @@ def _least_per_bin(hashes: Column) -> Column:
 def _bins(least: Column) -> Column:
     """The low bits of every bin, in the order of the bins."""
     low, full = (1 << BITS) - 1, 1 << BITS
-    factors, summands = (F.array(*map(F.lit, x)) for x in (_FACTORS, _SUMMANDS))
-    tried = [F.array(*map(F.lit, x)) for x in _TRIED]
+    factors, summands = map(_constants, (_FACTORS, _SUMMANDS))
+    tried = list(map(_constants, _TRIED))
 
     # Sorted by bin, entries stand at their bins' places; those that are not ``full`` are empty.
     own = F.transform(least, lambda x: (2 * full * _bin(x) + full).bitwiseOR(x.bitwiseAND(F.lit(low))))
