@@ -123,11 +123,12 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
         for batch in rows:
-            ids = [own.encode(text) for text in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
-            values = np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=[id_column, "token_ids"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                ids = [own.encode(text) for text in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], names=[id_column, "token_ids"])
 
     return source.mapInArrow(batches, f"`{id_column}` {kind}, token_ids {IDS_SCHEMA}")
 
@@ -138,6 +139,6 @@ def decode(token_ids: Column | str, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
         own = codec(ranks_path)
-        return pa.array([None if x is None else own.decode(x) for x in ids.to_pylist()], pa.binary())
+        return pa.array((own.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids), pa.binary())
 
     return decoded(token_ids)

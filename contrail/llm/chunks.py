@@ -16,7 +16,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # Longer words are encoded each time, and a full table is emptied: both bound a worker's memory.
 LONGEST_KEPT = 48
-MOST_KEPT = 400_000
+MOST_KEPT = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,7 +39,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace():
             return None  # part of a run of white space, which must be matched as a whole
-        ids = self._encode(" " + word)
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self._encode(word[-1])  # punctuation is a match of its own
+        else:
+            ids = self._encode(" " + word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()
