@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, jaccard_join, line_quality, packing, secret_scan, surrogates, toxicity, url_filter
+from contrail.llm import bpe, jaccard_join, line_quality, packing, secret_scan, surrogates, toxicity, url_filter, vector_search
 from contrail.llm.chunks import tokenizer_path
 from contrail.session import ship_package
 from contrail.sources.tables import read_table
@@ -112,3 +112,9 @@ def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for replacements; without one, replacements can be guessed."""
     return spark.conf.get("spark.contrail.surrogateKey", "no key set")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    ship_package(spark)
+    return vector_search.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
