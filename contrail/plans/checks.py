@@ -152,7 +152,8 @@ def row_fingerprint(df: DataFrame) -> list:
     """Two independent hashes of every column (96 bits together).
 
     Floating zeros are made one value first, as grouping does; NaN hashes
-    alike however it is encoded.
+    alike however it is encoded.  Hashes pass over nulls, so which columns are
+    null is hashed too.
     """
     cols = []
     for f in df.schema.fields:
@@ -160,6 +161,7 @@ def row_fingerprint(df: DataFrame) -> list:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
         cols.append(c)
+    cols.append(F.concat(*[F.col(f.name).isNull().cast("int").cast("string") for f in df.schema.fields]))
     return [F.xxhash64(*cols).alias("_h64"), F.hash(*cols).alias("_h32")]
 
 

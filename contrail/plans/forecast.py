@@ -254,7 +254,11 @@ def monthly_history(flights: DataFrame, min_share: float = 0.1) -> tuple[DataFra
     peak = max(r["n"] for r in totals)
     regular = sorted(r["period"] for r in totals if r["n"] >= min_share * peak)
     first, last = regular[0], regular[-1]
-    counts = counts.where(F.col("period").between(first, last))
+    # A series seen only outside the span stays, without flights in it.
+    inside = F.col("period").between(first, last)
+    counts = counts.select("unique_id", F.when(inside, F.col("period")).otherwise(first).alias("period"),
+                           F.when(inside, F.col("n")).otherwise(0).alias("n")).groupBy("unique_id", "period").agg(
+        F.sum("n").alias("n"))
     return _zero_filled(counts, "period", first, last), first, last
 
 

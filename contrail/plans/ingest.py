@@ -24,10 +24,12 @@ from contrail.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, REQUIRED_COLUMNS, TABL
 
 log = logging.getLogger(__name__)
 
-# A double-quoted CSV value, doubled quotes inside it included.
-QUOTED_VALUE = '"([^"]|"")*"'
+# A quoted CSV value, doubled quotes inside it included.  A quote opens a value only where a field
+# begins.  Possessive repeats keep the matcher from going back, so long values are no trouble.
+QUOTED_VALUE = '(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+OPEN_QUOTE = '(?<![^,])"'
 # Whole numbers, optionally zero-padded or with a zero fraction (0005, 1.0).
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 # Plain decimal numbers (12, 12.0, -.5).
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # CSV dialect of the extracts: double quotes, doubled to escape, blanks kept.
@@ -40,6 +42,11 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, QUOTED_VALUE, ""), ","))
 
 
+def unclosed(line: Column) -> Column:
+    """Whether a quoted value lacks its closing quote."""
+    return F.regexp_replace(line, QUOTED_VALUE, "").rlike(OPEN_QUOTE)
+
+
 def csv_record(line: Column, width: int) -> Column:
     """The first ``width`` fields of a CSV line as a struct c0, c1, ... (quotes removed)."""
     return F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
@@ -98,8 +105,8 @@ FROM c
 def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, is_bad) for one raw text value of a declared type."""
     if isinstance(dtype, T.LongType):
-        ok = raw.rlike(INTEGER_TEXT)
-        return F.when(ok, raw.cast("decimal(38,6)").cast("long")), raw.isNotNull() & ~ok
+        value = F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("decimal(38,6)").try_cast("long"))
+        return value, raw.isNotNull() & value.isNull()  # null too if it does not fit the type
     if isinstance(dtype, T.DoubleType):
         ok = raw.rlike(DECIMAL_TEXT)
         return F.when(ok, raw.cast("double")), raw.isNotNull() & ~ok
@@ -123,7 +130,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     # however many fields are taken from it.
     records = joined.select("file_name", "line_no", "line", "names", "_pos",
                             csv_record(F.col("line"), int(widest)).alias("_record"),
-                            field_count(F.col("line")).alias("_width"))
+                            F.when(~unclosed(F.col("line")), field_count(F.col("line"))).alias("_width"))
     staged = records.select("file_name", "line_no", "line", "names", "_pos", "_width",
                             record_fields(F.col("_record"), int(widest)).alias("_fields"))
     # Raw text per declared column first, then types: two projections keep
@@ -136,6 +143,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
                     .otherwise(raw).alias(f"_raw_{name}"))
     width_ok = F.col("names").isNotNull() & (F.col("_width") == F.size("names"))
     header_reason = (F.when(F.col("names").isNull(), F.lit("no header"))
+                     .when(F.col("_width").isNull(), F.lit("unclosed quote"))
                      .when(~width_ok, F.concat(F.lit("field count "), F.col("_width").cast("string"),
                                                F.lit(" != header "), F.size("names").cast("string"))))
     texts = staged.select("file_name", "line_no", "line", header_reason.alias("_shape"), *raws)
@@ -174,26 +182,32 @@ def ingest_csv_lines(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFr
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with every value as text and header names trimmed and lower-cased."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", False).csv(path)
     names = [c.strip().lower() for c in df.columns]
     if len(set(names)) != len(names):
         raise ValidationError(f"{path}: header names collide after normalising: {df.columns}")
     return df.toDF(*names)
 
 
+def delivered(name: str, dtype: T.DataType | None) -> tuple[Column, Column]:
+    """(typed value, is_bad) for a column of delivered text; NA is a missing number."""
+    raw = F.col(name)
+    if dtype is None or isinstance(dtype, T.StringType):
+        return raw, F.lit(False)
+    raw = F.when((raw != "") & (raw != "NA"), raw)
+    if isinstance(dtype, T.LongType):
+        return _typed(raw, dtype)
+    value = raw.try_cast(dtype)
+    return value, raw.isNotNull() & value.isNull()
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Apply the declared types by column name; unknown columns pass through."""
+    """Apply the declared types by column name; unknown columns pass through.
+
+    Text that does not fit its type becomes null; ``bronze_report`` counts it.
+    """
     declared = {f.name: f.dataType for f in TABLE_SCHEMAS[table].fields}
-    out = []
-    for c in df.columns:
-        dtype = declared.get(c)
-        if isinstance(dtype, T.LongType):
-            out.append(F.col(c).cast("decimal(38,6)").cast("long").alias(c))
-        elif dtype is not None and not isinstance(dtype, T.StringType):
-            out.append(F.col(c).cast(dtype).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    return df.select(*[delivered(c, declared.get(c))[0].alias(c) for c in df.columns])
 
 
 def with_declared_columns(df: DataFrame, table: str) -> DataFrame:
@@ -207,13 +221,21 @@ def with_declared_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 def bronze_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Validation report: empty tables, absent and null required columns."""
+    """Validation report: empty tables, absent and null required columns, text that fails its type.
+
+    The type check has a row only for columns with violations.
+    """
     frames = []
     for name, df in tables.items():
         present = [c for c in REQUIRED_COLUMNS[name] if c in df.columns]
+        declared = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
+        typed = [c for c in df.columns if df.schema[c].dataType == T.StringType()
+                 and not isinstance(declared.get(c, T.StringType()), T.StringType)]
         aggs = [F.count(F.lit(1)).alias("_rows")]
-        aggs += [F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")).alias(f"_null_{c}")
+        aggs += [F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")
+                            | (F.col(c).cast("string") == "NA" if c in typed else F.lit(False))).alias(f"_null_{c}")
                  for c in present]
+        aggs += [F.count_if(delivered(c, declared[c])[1]).alias(f"_type_{c}") for c in typed]
         stats = df.agg(*aggs)
         entries = [F.struct(F.lit("rows").alias("check_name"), F.lit("*").alias("column_name"),
                             F.when(F.col("_rows") == 0, 1).otherwise(0).cast("long").alias("violations"))]
@@ -223,7 +245,10 @@ def bronze_report(tables: dict[str, DataFrame]) -> DataFrame:
             nulls = F.col(f"_null_{c}") if c in present else F.lit(0)
             entries.append(F.struct(F.lit("null").alias("check_name"), F.lit(c).alias("column_name"),
                                     nulls.cast("long").alias("violations")))
+        entries += [F.struct(F.lit("type").alias("check_name"), F.lit(c).alias("column_name"),
+                             F.col(f"_type_{c}").cast("long").alias("violations")) for c in typed]
         frames.append(stats.select(F.explode(F.array(*entries)).alias("r"))
+                      .where((F.col("r.check_name") != "type") | (F.col("r.violations") > 0))
                       .select(F.lit(name).alias("table_name"), "r.check_name", "r.column_name", "r.violations"))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -237,7 +262,7 @@ def refresh_bronze(spark: SparkSession, inputs: dict[str, str], root: str,
     report is all zero.  Returns the report and the rows written per table
     (None when the gate failed).
     """
-    from contrail.plans.layers import ensure_namespace, write_table
+    from contrail.plans.layers import ensure_namespace, publish, write_version
 
     unknown = sorted(set(inputs) - set(REQUIRED_COLUMNS))
     if unknown:
@@ -256,11 +281,12 @@ def refresh_bronze(spark: SparkSession, inputs: dict[str, str], root: str,
         log.error("bronze refresh rejected: %s", failing(report))
         return report, None
     ensure_namespace(spark, namespace, f"{root}/{namespace}")
-    written = {}
-    for table in ("airlines", "airports", "flights"):
-        _, written[table] = write_table(conform(frames[table], table), f"{namespace}.{table}",
-                                        f"{root}/{namespace}/{table}")
-    return report, written
+    # All new versions are complete before the first table changes.
+    versions = {table: write_version(conform(frames[table], table), f"{root}/{namespace}/{table}")
+                for table in ("airlines", "airports", "flights")}
+    for table, (version, _) in versions.items():
+        publish(spark, f"{namespace}.{table}", version)
+    return report, {table: rows for table, (_, rows) in versions.items()}
 
 # ---------------------------------------------------------------- quarantine
 

@@ -9,8 +9,9 @@ they are broadcast, so the fact is never shuffled.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent, zero_if_missing
@@ -172,26 +173,39 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
 
 
+def write_version(df: DataFrame, path: str, partition_by: str | None = None) -> tuple[str, int]:
+    """Store a new version of a table in a folder of its own beneath ``path``.
+
+    A partitioned table is shuffled once on its partition column so each
+    partition folder is written by few tasks.  Returns the folder and the
+    number of rows in it, which Parquet keeps in its files' footers.
+    """
+    version = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        df.repartition(partition_by).write.partitionBy(partition_by).parquet(version)
+    else:
+        df.write.parquet(version)
+    rows = df.sparkSession.read.schema(df.schema).parquet(version).count()
+    log.info("%d rows written to %s", rows, version)
+    return version, rows
+
+
+def publish(spark: SparkSession, table: str, version: str, partitioned: bool = False) -> None:
+    """Let ``table`` name a stored version.  Files of earlier versions stay for those who still read them."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=version, source="parquet")
+    if partitioned and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        spark.catalog.recoverPartitions(table)
+
+
 def write_table(df: DataFrame, table: str, path: str,
                 partition_by: str | None = None) -> tuple[DataFrame, int]:
-    """Replace a Parquet table at ``path`` and register it as ``table``.
+    """Replace ``table`` by a new version beneath ``path``; the stored table and its row count.
 
-    Overwriting through the catalog makes a rerun replace the previous
-    version cleanly.  A partitioned table is shuffled once on its partition
-    column so each partition folder is written by few tasks.  The rows
-    written are counted while writing (an observation, not a second pass)
-    and logged.  Returns the stored table and that count.
+    The earlier version stays in place until the new one is complete.
     """
-    observation = Observation(f"rows written to {table}")
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        writer = writer.repartition(partition_by)
-    w = writer.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.saveAsTable(table)
-    rows = int(observation.get["rows"])
-    log.info("%s: %d rows written to %s", table, rows, path)
+    version, rows = write_version(df, path, partition_by)
+    publish(df.sparkSession, table, version, partition_by is not None)
     return df.sparkSession.table(table), rows
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
+from contrail.plans.ingest import CSV_OPTIONS, delivered
 from contrail.schema import FLIGHT_ROW_SCHEMA
 
 
@@ -19,16 +21,18 @@ FILES_PER_BATCH = 16
 
 
 def read_drops(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of headed flight CSV drops, typed by the declared schema.
+    """A stream of headed flight CSV drops, typed as the batch load types them.
 
     The header of every file is checked against the declared column names
     (``enforceSchema`` off), so a file with columns in another order fails
     instead of binding values to the wrong columns.
     """
-    return (spark.readStream.schema(FLIGHT_ROW_SCHEMA)
-            .option("header", True).option("enforceSchema", False)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .csv(landing))
+    text = StructType([StructField(f.name, StringType()) for f in FLIGHT_ROW_SCHEMA.fields])
+    drops = (spark.readStream.schema(text).options(**CSV_OPTIONS)
+             .option("header", True).option("enforceSchema", False)
+             .option("maxFilesPerTrigger", files_per_batch)
+             .csv(landing))
+    return drops.select(*[delivered(f.name, f.dataType)[0].alias(f.name) for f in FLIGHT_ROW_SCHEMA.fields])
 
 
 def start_bronze_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
