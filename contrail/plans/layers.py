@@ -194,7 +194,7 @@ def publish(spark: SparkSession, table: str, version: str, partitioned: bool = F
     """Let ``table`` name a stored version.  Files of earlier versions stay for those who still read them."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=version, source="parquet")
-    if partitioned and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+    if partitioned:
         spark.catalog.recoverPartitions(table)
 
 
