@@ -163,7 +163,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "
     stored = points.select(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), "key", "vector", "ids")
     passing = asked.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
                            F.lit(1).alias("kind"), "key", "vector", F.array().cast("array<bigint>").alias("ids"))
-    streams = stored.unionByName(passing).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    streams = stored.unionByName(passing).repartitionById(
+        shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "kind")
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's vectors come first, then the queries."""
