@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import analytics, checks, ingest, layers, regression, relational
+from contrail.plans import analytics, checks, ingest, late_arrival, layers, operations, regression, relational
 from contrail.plans import forecast as forecasting
 from contrail.session import fresh_dir
 from contrail.sources.tables import (
-    load_airlines, load_airports, load_csv_lines, load_flights, load_raw_flights,
+    load_airlines, load_airports, load_csv_lines, load_flights, load_raw_flights, read_table,
 )
 
 # ------------------------------------------------------------------ analytics
@@ -328,3 +328,31 @@ def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
 
 def carrier_route_share_change(spark: SparkSession, root: str) -> DataFrame:
     return analytics.carrier_route_share_change(load_flights(spark, root))
+
+# ----------------------------------------------------------------- operations
+
+
+def tail_delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    return operations.tail_delay_propagation(read_table(spark, root, "aircraft_legs"))
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    return operations.missed_connections(load_raw_flights(spark, root))
+
+
+def airport_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Report what each unknown code stands for, and store all flights with the resolved codes."""
+    folder, flights = fresh_dir(spark, "repaired-codes"), load_raw_flights(spark, root)
+    operations.airport_code_repair(flights, load_airports(spark, root)).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    operations.with_repaired_codes(flights, report).write.parquet(f"{folder}/flights")
+    return report
+
+
+def late_arrival_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Score all flights after 2015, and log how good the scores are."""
+    path = fresh_dir(spark, "late-arrivals") + "/scored"
+    late_arrival.late_arrival_prediction(load_raw_flights(spark, root)).write.parquet(path)
+    scored = spark.read.parquet(path)
+    late_arrival.log_loss(scored)
+    return scored

@@ -52,7 +52,7 @@ def odd() -> str:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ("flights", "airlines", "airports", "flight_csv_lines"):
+    for t in ("flights", "airlines", "airports", "flight_csv_lines", "aircraft_legs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return con
 
