@@ -297,6 +297,15 @@ def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
 def forecast_route_series_at_scale(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.forecast_every_series(load_flights(spark, root))
 
+
+def seasonal_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Store the forecasts and, beside them, each model's error per series."""
+    folder = fresh_dir(spark, "traffic-forecast")
+    forecasting.seasonal_traffic_forecast(read_table(spark, root, "traffic_reports")).write.parquet(f"{folder}/forecasts")
+    forecasts = spark.read.parquet(f"{folder}/forecasts")
+    forecasting.mean_absolute_error(forecasts).write.parquet(f"{folder}/errors")
+    return forecasts
+
 # --------------------------------------------------------------------- ingest
 
 

@@ -7,6 +7,10 @@ coefficients and the constant, so MA coefficients are searched on a grid
 of invertible values and the rest is solved in closed form, for a whole
 batch of series at once.  Non-stationary AR solutions are rejected.
 Forecast variance comes from the psi weights of the differenced model.
+
+A series with a strong season is first differenced over the season.  A
+seasonal MA term is a filter that commutes with the rest of the model, so
+each value on a grid is filtered out before the orders are searched.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ import numpy as np
 
 # 5% critical value of the KPSS level-stationarity test.
 KPSS_CRITICAL_5PCT = 0.463
+# Share of the changes' variance that calendar months explain, from which a season counts as strong.
+STRONG_SEASON = 0.64
+_SEASONAL_MA = (0.0, -0.3, -0.6)
 # Series fitted together; bounds the grid arrays' memory.
 SUB_BATCH = 256
 
@@ -179,11 +186,11 @@ def _forecast(Y, W, d, p, q, fit, h, z):
     return pred, pred - half, pred + half
 
 
-def _auto_arima_block(Y, h, z, max_p, max_q):
+def _auto_arima_block(Y, h, z, max_p, max_q, d_all):
     S = len(Y)
+    score = np.full(S, np.inf)
     mean, lo, hi = np.full((S, h), np.nan), np.full((S, h), np.nan), np.full((S, h), np.nan)
     labels = np.empty(S, dtype=object)
-    d_all = differencing_orders(Y)
     for d in np.unique(d_all):
         rows = np.where(d_all == d)[0]
         Yd = Y[rows]
@@ -200,7 +207,8 @@ def _auto_arima_block(Y, h, z, max_p, max_q):
             continue
         aicc = np.stack([f["aicc"] for f in fits])
         choice = np.argmin(aicc, axis=0)
-        ok = np.isfinite(aicc[choice, np.arange(len(rows))])
+        score[rows] = aicc[choice, np.arange(len(rows))]
+        ok = np.isfinite(score[rows])
         for i, (p, q, const) in enumerate(specs):
             sel = np.where((choice == i) & ok)[0]
             if len(sel) == 0:
@@ -209,14 +217,63 @@ def _auto_arima_block(Y, h, z, max_p, max_q):
             m_, l_, h_ = _forecast(Yd[sel], W[sel], d, p, q, part, h, z)
             mean[rows[sel]], lo[rows[sel]], hi[rows[sel]] = m_, l_, h_
             labels[rows[sel]] = f"ARIMA({p},{d},{q}){' with constant' if const else ''}"
-    return mean, lo, hi, labels
+    return mean, lo, hi, labels, score
+
+
+def seasonal_strength(Y: np.ndarray, m: int) -> np.ndarray:
+    """Share of the variance of each row's changes that the position in the season explains."""
+    X = np.diff(Y, axis=1)
+    n = X.shape[1]
+    rest = X.copy()
+    for i in range(m):
+        rest[:, i::m] -= X[:, i::m].mean(axis=1, keepdims=True)
+    total = X.var(axis=1)
+    return 1 - rest.var(axis=1) * n / (n - m) / np.where(total > 0, total, np.inf) - (total == 0)
+
+
+def _seasonal_block(Y, h, z, m, max_p, max_q):
+    """Forecast the change over one season, then add it to the season before."""
+    change = Y[:, m:] - Y[:, :-m]
+    centre = change.mean(axis=1, keepdims=True)
+    change = change - centre
+    d_all, n = differencing_orders(change, 1), change.shape[1]
+    tried = []
+    for weight in _SEASONAL_MA if n > 2 * m else (0.0,):
+        inner = change.copy()
+        for t in range(m, n):
+            inner[:, t] -= weight * inner[:, t - m]
+        mean, lo, _, labels, score = _auto_arima_block(inner, h, z, max_p, max_q, d_all)
+        var = (mean - lo) ** 2
+        whole, level = np.concatenate([inner, mean], axis=1), np.concatenate([Y, np.zeros((len(Y), h))], axis=1)
+        for k in range(h):
+            level[:, m + n + k] = level[:, n + k] + centre[:, 0] + whole[:, n + k] + weight * whole[:, n + k - m]
+            if k >= m:  # errors of the season before, taken as independent
+                var[:, k] += (1 + weight) ** 2 * var[:, k - m]
+        name = f"(0,1,{int(weight != 0)})[{m}]"
+        labels = np.array([None if x is None else x + name for x in labels], dtype=object)
+        tried.append((level[:, m + n:], np.sqrt(var), labels, score + 2 * (weight != 0)))
+    best, rows = np.argmin([t[3] for t in tried], axis=0), np.arange(len(Y))
+    mean, half, labels = (np.stack([t[i] for t in tried])[best, rows] for i in range(3))
+    return mean, mean - half, mean + half, labels
 
 
 def auto_arima_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12, max_p: int = 2, max_q: int = 2):
     """Choose differencing by KPSS and (p, q) by AICc for each row of ``Y`` and
-    forecast ``h`` steps.  Rows no order fits get NaN (the caller falls back)."""
-    parts = [_auto_arima_block(Y[i:i + SUB_BATCH], h, z, max_p, max_q) for i in range(0, len(Y), SUB_BATCH)]
-    return tuple(np.concatenate([p[j] for p in parts]) for j in range(4))
+    forecast ``h`` steps.  Seasonal orders need two seasons and some points more.
+    Rows no order fits get NaN (the caller falls back)."""
+    S, m = len(Y), season_length
+    out = [np.full((S, h), np.nan) for _ in range(3)] + [np.empty(S, dtype=object)]
+    long_enough = m > 1 and Y.shape[1] >= 2 * m + 6
+    seasonal = seasonal_strength(Y, m) > STRONG_SEASON if long_enough else np.zeros(S, dtype=bool)
+    for chosen in (True, False):
+        rows = np.where(seasonal == chosen)[0]
+        for at in range(0, len(rows), SUB_BATCH):
+            part = rows[at:at + SUB_BATCH]
+            fitted = (_seasonal_block(Y[part], h, z, m, max_p, max_q) if chosen else
+                      _auto_arima_block(Y[part], h, z, max_p, max_q, differencing_orders(Y[part]))[:4])
+            for whole, values in zip(out, fitted):
+                whole[part] = values
+    return tuple(out)
 
 
 def auto_arima(y: np.ndarray, h: int, z: float, season_length: int = 12):

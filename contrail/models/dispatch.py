@@ -19,6 +19,7 @@ MODELS = {"AutoETS": auto_ets_batch, "AutoARIMA": auto_arima_batch, "AutoTheta":
 MIN_POINTS = 4
 # Series fitted together; bounds the kernels' grid arrays whatever the Arrow batch size.
 SUB_BATCH = 256
+FULL_BATCH_POINTS = 24  # longer series are fitted in smaller batches
 
 
 def _naive(Y: np.ndarray, h: int, z: float):
@@ -29,6 +30,18 @@ def _naive(Y: np.ndarray, h: int, z: float):
     return mean, mean - half, mean + half
 
 
+def _fit(model: str, Y: np.ndarray, h: int, z: float, season_length: int):
+    """Fit all rows together or, should that fail, each by itself; rows that fail alone get NaN."""
+    try:
+        return MODELS[model](Y, h, z, season_length)
+    except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError, ZeroDivisionError):
+        if len(Y) == 1:
+            nothing = np.full((1, h), np.nan)
+            return nothing, nothing, nothing, np.array([None], dtype=object)
+        parts = [_fit(model, row[None, :], h, z, season_length) for row in Y]
+        return tuple(np.concatenate([p[j] for p in parts]) for j in range(4))
+
+
 def forecast_batch(Y: np.ndarray, model: str, h: int, level: int = 90, season_length: int = 12):
     """Forecasts for every row of ``Y`` (series x time, equal lengths).
 
@@ -36,9 +49,9 @@ def forecast_batch(Y: np.ndarray, model: str, h: int, level: int = 90, season_le
     per series ('constant' and 'naive' for the fallbacks).
     """
     Y = np.asarray(Y, dtype=float)
-    if len(Y) > SUB_BATCH:
-        parts = [_forecast_block(Y[i:i + SUB_BATCH], model, h, level, season_length)
-                 for i in range(0, len(Y), SUB_BATCH)]
+    size = SUB_BATCH * FULL_BATCH_POINTS // max(FULL_BATCH_POINTS, Y.shape[1]) or 1
+    if len(Y) > size:
+        parts = [_forecast_block(Y[i:i + size], model, h, level, season_length) for i in range(0, len(Y), size)]
         return tuple(np.concatenate([p[j] for p in parts]) for j in range(4))
     return _forecast_block(Y, model, h, level, season_length)
 
@@ -56,13 +69,10 @@ def _forecast_block(Y: np.ndarray, model: str, h: int, level: int, season_length
     rest = np.where(~flat)[0]
     fitted = np.zeros(len(rest), dtype=bool)
     if len(rest) and n >= MIN_POINTS:
-        try:
-            m_, l_, h_, lab = MODELS[model](Y[rest], h, z, season_length)
-            fitted = np.isfinite(m_).all(1) & np.isfinite(l_).all(1) & np.isfinite(h_).all(1)
-            ok = rest[fitted]
-            mean[ok], lo[ok], hi[ok], labels[ok] = m_[fitted], l_[fitted], h_[fitted], lab[fitted]
-        except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError, ZeroDivisionError):
-            fitted[:] = False
+        m_, l_, h_, lab = _fit(model, Y[rest], h, z, season_length)
+        fitted = np.isfinite(m_).all(1) & np.isfinite(l_).all(1) & np.isfinite(h_).all(1)
+        ok = rest[fitted]
+        mean[ok], lo[ok], hi[ok], labels[ok] = m_[fitted], l_[fitted], h_[fitted], lab[fitted]
     fallback = rest[~fitted]
     if len(fallback):
         mean[fallback], lo[fallback], hi[fallback] = _naive(Y[fallback], h, z)

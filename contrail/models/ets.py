@@ -17,6 +17,10 @@ parameters are searched on a grid.  The sensitivity of the errors to the
 initial state does not depend on the series, so a whole batch of series of
 equal length is fitted with one set of solves; the form with the lowest
 AICc wins per series.
+
+Multiplicative trend and season are additive ones of the logarithms.  They
+are tried for positive series of two seasons or more, and chosen where AICc
+clearly favours them: on a steady level both kinds describe the same season.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ ALPHAS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9
 BETA_SHARES = np.array([0.02, 0.1, 0.3, 0.6])
 PHIS = np.array([0.8, 0.9, 0.98])
 GAMMAS = np.array([0.02, 0.1, 0.3])
+EQUALLY_GOOD = 2.0  # forms whose AICc differs by less are equally well supported
 
 
 def _grid(trend: str, season: bool):
@@ -140,6 +145,14 @@ def auto_ets_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
     seasonal_ok = season_length > 1 and n >= 2 * season_length
     fits = [f for trend in ("N", "A", "Ad") for season in ((False, True) if seasonal_ok else (False,))
             for f in _fit_form(Y, trend, season, season_length)]
+    if seasonal_ok and (Y > 0).any():
+        positive = (Y > 0).all(axis=1)
+        logs = np.log(np.where(positive[:, None], Y, 1.0))
+        for trend in ("N", "A", "Ad"):
+            for fit in _fit_form(logs, trend, True, season_length)[:1]:  # additive errors of the logarithms
+                # The likelihood of the values themselves, so that all forms compare.
+                fit["aicc"] = np.where(positive, fit["aicc"] + 2 * logs.sum(axis=1) + EQUALLY_GOOD, np.inf)
+                fits.append(fit | {"label": f"ETS(M,{trend.replace('A', 'M')},M)", "logs": True})
     if not fits:
         raise ValueError("series too short for any exponential smoothing form")
     choice = np.argmin(np.stack([f["aicc"] for f in fits]), axis=0)
@@ -150,7 +163,8 @@ def auto_ets_batch(Y: np.ndarray, h: int, z: float, season_length: int = 12):
         if len(rows) == 0:
             continue
         part = {key: (v[rows] if isinstance(v, np.ndarray) else v) for key, v in fit.items()}
-        mean[rows], lo[rows], hi[rows] = _forecast(part, h, z)
+        bounds = _forecast(part, h, z)
+        mean[rows], lo[rows], hi[rows] = map(np.exp, bounds) if fit.get("logs") else bounds
         labels[rows] = fit["label"]
     return mean, lo, hi, labels
 

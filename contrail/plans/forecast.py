@@ -274,3 +274,32 @@ def forecast_every_series(flights: DataFrame, h: int = 9, level: int = 90) -> Da
         F.make_date((F.col("period") / 12).cast("int"), (F.col("period") % 12 + 1).cast("int"), F.lit(1)).alias("ds"),
         "y")
     return forecast(series, MODEL_NAMES, h, level)
+
+# ------------------------------------------------------------- monthly reports
+
+
+def seasonal_traffic_forecast(reports: DataFrame, h: int = 9, held_out: int = 3, level: int = 90) -> DataFrame:
+    """Forecast the monthly departures of every series of ``reports`` with models that follow the year.
+
+    The last ``held_out`` months are not learned from and come back as
+    ``actual``.  Months without a report count as 0.
+    """
+    period = (F.col("year") * 12 + F.col("month") - 1).cast("long")
+    first, last = reports.agg(F.min(period), F.max(period)).first()
+    first, last = (0, held_out) if last is None else (min(first, last - held_out), last)
+    sums = reports.select(F.explode(_series_keys()).alias("unique_id"), period.alias("period"), "departures").groupBy(
+        "unique_id", "period").agg(F.coalesce(F.sum("departures"), F.lit(0)).alias("n"))
+    series = _zero_filled(sums, "period", first, last).select(
+        "unique_id", "y", "period",
+        F.make_date((F.col("period") / 12).cast("int"), (F.col("period") % 12 + 1).cast("int"), F.lit(1)).alias("ds"))
+    fitted = forecast(series.where(F.col("period") <= last - held_out), MODEL_NAMES, h, level)
+    actual = series.where(F.col("period") > last - held_out).select("unique_id", "ds", F.col("y").alias("actual"))
+    return fitted.join(actual, ["unique_id", "ds"], "left").select(
+        "unique_id", F.lower(F.substring("model", 5, 10)).alias("model"), "ds", "actual", "forecast",
+        f"lo_{level}", f"hi_{level}")
+
+
+def mean_absolute_error(forecasts: DataFrame) -> DataFrame:
+    """Each model's mean absolute error per series, over the months with an ``actual`` value."""
+    return forecasts.where("actual IS NOT NULL").groupBy("unique_id", "model").agg(
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"))

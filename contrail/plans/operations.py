@@ -121,7 +121,7 @@ timed AS (
     SELECT *, (date - DATE '1970-01-01') * 1440 + scheduled_departure // 100 * 60 + scheduled_departure % 100 AS leaves,
            (date - DATE '1970-01-01') * 1440 + scheduled_arrival // 100 * 60 + scheduled_arrival % 100
            + CASE WHEN scheduled_arrival < scheduled_departure THEN 1440 ELSE 0 END AS lands
-    FROM once WHERE date IS NOT NULL)
+    FROM once WHERE date IS NOT NULL AND scheduled_departure IS NOT NULL AND scheduled_arrival IS NOT NULL)
 SELECT a.airline, a.destination_airport AS airport, count(*) AS connections,
        count(*) FILTER (WHERE a.cancelled = 1 OR b.cancelled = 1) AS cancelled,
        count(*) FILTER (WHERE a.cancelled = 0 AND b.cancelled = 0
