@@ -1,8 +1,8 @@
 """How delays travel through the network, and flights with unknown airport codes.
 
 Delays pass from one leg of an aircraft to its next, and from an arriving
-flight to the passengers who change there.  Airport codes that the reference
-does not know are told by the company they keep: the airports they are linked
+flight to the passengers who change there.  Airport codes missing from the
+airports table are told by the company they keep: the airports they are linked
 to, and how far away those are.
 """
 
