@@ -1,11 +1,13 @@
 """Replace personal data in texts by made-up data of the same kind.
 
 E-mail addresses, phone numbers, card numbers, IP addresses and persons with a title are found by
-pattern.  Every distinct value gets one replacement, derived from a key and the value, so that the
-same person stays the same person everywhere and nobody without the key can tell who it was.  A
-replacement has its original's form: digits for digits, separators in place, the same check sum, the
-same title, gender and script.  Should two values get one replacement, or a replacement be somebody's
-real value, all but one of them try again until all are distinct.
+pattern.  What a mention stands for decides its replacement, not how it is written: a phone or card
+number is its digits, and a person is a family name and given names, whatever the title.  Each of
+these gets one replacement, derived from a key, so that the same person stays the same person
+everywhere and nobody without the key can tell who it was.  A replacement takes its mention's form:
+digits for digits, separators in place, the same check sum, the same title, gender and script.  Should
+two get one replacement, or a replacement be somebody's real value, all but one of them try again until
+all are distinct.
 
 All of this is DataFrame operations.  Only texts that hold personal data are shuffled.
 """
@@ -19,10 +21,16 @@ from contrail.session import shared_root
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# What comes before a subscriber's own number: the country's prefix, or the digit for calls within it.
+PREFIX = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})0?"
+          r"|0|1(?=[0-9]{10}$))")
 CARD = r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
+
 MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|Господин|Κύριος", r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|Κυρία"
-PERSON = rf"(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+LETTER, GAP = r"\p{L}", " "
+TITLES = rf"(?:{MEN}|{WOMEN})\.? "
+PERSON = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 PATTERN = "|".join((EMAIL, PHONE, ADDRESS, CARD, PERSON))
 
 # Given names by script and gender, and syllables of family names by script.
@@ -41,6 +49,9 @@ SYLLABLES = {
 }
 
 
+ATTEMPTS = 40  # short numbers can all be taken; those left over then share one
+
+
 def _numbers(value: Column, key: str, attempt: Column) -> Column:
     """Digest from which a replacement is drawn: 128 hexadecimal digits."""
     return F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value, F.lit(key)), 512)
@@ -78,14 +89,16 @@ def _email(value: Column, digest: Column, attempt: Column) -> Column:
 
 
 def _phone(value: Column, digest: Column) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
-    return F.concat(country, _same_form(F.substring(value, F.length(country) + 1, F.length(value)), digest))
+    """A number that starts with none of the digits that prefixes start with."""
+    first = (_number(digest, 30, 8) + 2).cast("string")
+    return F.concat(F.lit("phone:"), first, _same_form(F.substring(value, F.lit(8), F.length(value)), digest))
 
 
 def _card(value: Column, digest: Column) -> Column:
-    drawn = F.concat(_same_form(F.substring(value, F.lit(1), F.length(value) - 1), digest), F.lit("0"))
-    return F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1),
-                    F.pmod(_check_sum(value) - _check_sum(drawn), F.lit(10)).cast("string"))
+    digits = F.substring_index(value, ":", -1)
+    drawn = _same_form(F.substring(digits, F.lit(1), F.length(digits) - 1), digest)
+    return F.concat(F.lit("card:"), drawn, F.pmod(
+        _check_sum(digits) - _check_sum(F.concat(drawn, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _address(digest: Column) -> Column:
@@ -94,35 +107,95 @@ def _address(digest: Column) -> Column:
                        *[_number(digest, i, 256).cast("string") for i in (1, 2, 3)])
 
 
-def _person(value: Column, digest: Column, attempt: Column) -> Column:
-    title, names = F.substring_index(value, " ", 1), F.size(F.split(value, " ")) - 1
-    woman = title.rlike(f"^(?:{WOMEN})")
+def _by_script(value: Column, of: dict[str, Column]) -> Column:
+    return F.when(value.rlike(r"\p{IsCyrillic}"), of["cyrillic"]).when(
+        value.rlike(r"\p{IsGreek}"), of["greek"]).otherwise(of["latin"])
+
 
-    def named(script: str) -> Column:
-        men, women = GIVEN[script]
-        parts = [_pick(SYLLABLES[script], _number(digest, i, len(SYLLABLES[script]))) for i in range(1, 6)]
-        family = F.initcap(F.concat(*parts[:3], F.when(attempt > 0, F.concat(*parts[3:])).otherwise("")))
-        given = F.when(woman, _pick(women, _number(digest, 0, len(women)))).otherwise(
-            _pick(men, _number(digest, 0, len(men))))
-        return F.when(names > 1, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+def _name(value: Column, digest: Column, attempt: Column) -> Column:
+    """A family name, or a man's given name; a woman's stands at the same place of its list.
 
-    own = F.substring_index(value, " ", -1)
-    return F.when(own.rlike(r"\p{IsCyrillic}"), named("cyrillic")).when(
-        own.rlike(r"\p{IsGreek}"), named("greek")).otherwise(named("latin"))
+    Names get longer with each attempt, so that they never run out.
+    """
+    def syllables(script: str, n: Column) -> Column:
+        drawn = F.array(*[_pick(SYLLABLES[script], _number(digest, i, len(SYLLABLES[script]))) for i in range(1, 12)])
+        return F.array_join(F.slice(drawn, F.lit(1), F.least(n, F.lit(11))), "")
+
+    family = _by_script(value, {s: syllables(s, 3 + 2 * attempt) for s in SYLLABLES})
+    given = _by_script(value, {s: F.concat(
+        F.lower(_pick(GIVEN[s][0], _number(digest, 0, 12))),
+        F.when(attempt > 0, F.concat(F.lit("-"), syllables(s, 1 + attempt))).otherwise("")) for s in SYLLABLES})
+    return F.when(value.startswith("family:"), F.concat(F.lit("family:"), family)).otherwise(
+        F.concat_ws(":", F.lit("given"), given, F.substring_index(value, ":", -1)))
 
 
 def replacement(value: Column, key: str, attempt: Column) -> Column:
-    """A made-up value of the same kind and form as ``value``."""
+    """A made-up value of the same kind as ``value``, which is written as ``_parts`` writes it."""
     digest = _numbers(value, key, attempt)
     return F.when(value.contains("@"), _email(value, digest, attempt)).when(
-        value.startswith("+"), _phone(value, digest)).when(
-        value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), _address(digest)).when(
-        value.rlike("^[0-9]"), _card(value, digest)).otherwise(_person(value, digest, attempt))
-
-
-def _identity(value: Column) -> Column:
-    """E-mail addresses are the same in any case."""
-    return F.when(value.contains("@"), F.lower(value)).otherwise(value)
+        value.startswith("phone:"), _phone(value, digest)).when(
+        value.startswith("card:"), _card(value, digest)).when(
+        value.rlike("^[0-9]"), _address(digest)).otherwise(_name(value, digest, attempt))
+
+
+def _part(value: Column, form: Column, lead: Column | None = None, woman: Column | None = None) -> Column:
+    """What is replaced, how it is written here, what stays before it, and the gender if the title tells it."""
+    return F.struct(value.alias("value"), form.alias("form"), (F.lit("") if lead is None else lead).alias("lead"),
+                    (F.lit(None).cast("boolean") if woman is None else woman).alias("woman"))
+
+
+def _subscriber(phone: Column) -> Column:
+    """The digits of a phone number without any prefix."""
+    return F.regexp_replace(F.regexp_replace(phone, "[^0-9+]", ""), PREFIX, "")
+
+
+def _person(mention: Column) -> Column:
+    """A part for each given name and one for the family name, the last."""
+    titles = F.regexp_extract(mention, f"^{TITLES}", 0)
+    woman = F.when(titles.rlike(rf"(?<!{LETTER})(?:{WOMEN})[.\s]"), True).when(
+        titles.rlike(rf"(?<!{LETTER})(?:{MEN})[.\s]"), False)
+    names = F.regexp_extract_all(F.substring(mention, F.length(titles) + 1, F.length(mention)),
+                                 F.lit(rf"{GAP}?[^ ]+"), F.lit(0))
+
+    def plain(name: Column) -> Column:
+        return F.lower(F.regexp_replace(name, f"^{GAP}", ""))
+
+    family = plain(F.element_at(names, -1))
+    return F.transform(names, lambda name, i: _part(
+        F.when(i == F.size(names) - 1, F.concat(F.lit("family:"), family)).otherwise(
+            F.concat_ws(":", F.lit("given"), plain(name), family)),
+        F.regexp_replace(name, f"^{GAP}", ""),
+        F.concat(F.when(i == 0, titles).otherwise(""), F.regexp_extract(name, f"^{GAP}?", 0)), woman))
+
+
+def _parts(mention: Column) -> Column:
+    """The parts of a mention that are replaced."""
+    digits = F.regexp_replace(mention, "[^0-9]", "")
+    return F.when(mention.contains("@"), F.array(_part(F.lower(mention), mention))).when(
+        mention.rlike(f"^{TITLES}"), _person(mention)).when(
+        mention.rlike(f"^{ADDRESS}$"), F.array(_part(mention, mention))).when(
+        mention.rlike(f"^{PHONE}$"), F.array(_part(F.concat(F.lit("phone:"), _subscriber(mention)), mention))).otherwise(
+        F.array(_part(F.concat(F.lit("card:"), digits), mention)))
+
+
+def _written(surrogate: Column, form: Column, woman: Column) -> Column:
+    """``surrogate`` in the form of the mention that it replaces."""
+    drawn, digits = F.substring_index(surrogate, ":", -1), F.regexp_replace(form, "[^0-9]", "")
+    all_digits = F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.length(drawn)), drawn)
+    number = F.array_join(F.zip_with(F.split(form, "[0-9]", -1), F.split(all_digits, ""),
+                                     lambda between, digit: F.concat(F.coalesce(between, F.lit("")),
+                                                                     F.coalesce(digit, F.lit("")))), "")
+    name = F.split(surrogate, ":")[1]
+    first = F.substring_index(name, "-", 1)
+    men, women = ([n.lower() for s in GIVEN for n in GIVEN[s][i]] for i in (0, 1))
+    hers = F.concat(_pick(women, F.array_position(F.array(*map(F.lit, men)), first).cast("int") - 1),
+                    F.substring(name, F.length(first) + 1, F.length(name)))
+    name = F.when(surrogate.startswith("given:") & woman, hers).otherwise(name)
+    name = F.array_join(F.transform(F.split(name, "-"), F.initcap), "-")
+    name = F.when(form.rlike(r"^\p{Lu}\.$"), F.regexp_replace(name, rf"(\p{{Lu}}){LETTER}+", "$1.")).when(
+        form.rlike(r"^\p{Lu}[^\p{Ll}]+$"), F.upper(name)).otherwise(name)
+    return F.when(surrogate.rlike("^(?:phone|card):"), number).when(
+        surrogate.rlike("^(?:family|given):"), name).otherwise(surrogate)
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
@@ -136,7 +209,8 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         taken = first.where("n > 1").select("surrogate", "first").unionByName(
             first.join(real, "surrogate", "left_semi").select("surrogate", F.lit(None).cast("string").alias("first"))
         ).groupBy("surrogate").agg(F.min("first").alias("first"), F.count_if(F.col("first").isNull()).alias("real"))
-        again = drawn.join(taken, "surrogate").where((F.col("real") > 0) | (F.col("value") != F.col("first")))
+        again = drawn.join(taken, "surrogate").where(
+            ((F.col("real") > 0) | (F.col("value") != F.col("first"))) & (F.col("attempt") < ATTEMPTS))
         if again.isEmpty():
             return drawn.select("value", "surrogate")
         tried = drawn.join(again.select("value", F.lit(1).alias("more")), "value", "left").select(
@@ -154,14 +228,22 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     private = F.coalesce(text.rlike(PATTERN), F.lit(False))
     holding = rows.where(private).withColumn("digest", F.sha2(text, 256))
 
-    found = holding.select("digest", F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), _identity).alias("values")
-                           ).dropDuplicates(["digest"]).select("digest", F.posexplode("values").alias("at", "value")).checkpoint()
-    surrogates = assign(found.select("value").distinct(), key)
-    by_text = found.join(surrogates, "value").groupBy("digest").agg(
-        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("found"))
+    found = holding.dropDuplicates(["digest"]).select(
+        "digest", F.posexplode(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).alias("at", "mention")).select(
+        "digest", "at", F.posexplode(_parts(F.col("mention"))).alias("part", "of")).select(
+        "digest", "at", "part", "of.*").checkpoint()
+    # A title that tells the gender tells it for all mentions of the same person.
+    genders = found.where("woman is not null").groupBy("value").agg(F.max("woman").alias("known_woman"))
+    surrogates = assign(found.select("value").distinct(), key).join(genders, "value", "left")
+    woman = F.coalesce("woman", "known_woman", F.crc32(F.col("value").cast("binary")) % 2 == 1)
+    # A mark that no mention holds separates mentions of several parts.
+    written = F.concat(F.when(F.col("part") == 0, "\x00").otherwise(""), "lead", _written(F.col("surrogate"), F.col("form"), woman))
+    by_text = found.join(surrogates, "value").select("digest", "at", "part", written.alias("written")).groupBy(
+        "digest").agg(F.array_sort(F.collect_list(F.struct("at", "part", "written"))).alias("found")).select(
+        "digest", F.split(F.array_join("found.written", ""), "\x00").alias("found"))
 
     between = F.split(text, PATTERN, -1)
     replaced = F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.when(i < F.size("found"), F.get(F.col("found.surrogate"), i)).otherwise(""))), "")
+        part, F.coalesce(F.get(F.col("found"), i + 1), F.lit("")))), "")
     changed = holding.join(by_text, "digest").select(F.col("row").withField(f"`{text_column}`", replaced).alias("row"))
     return rows.where(~private).unionByName(changed).select("row.*")
