@@ -1,9 +1,10 @@
 """Replace personal data in texts by made-up data of the same kind.
 
 E-mail addresses, phone numbers, card numbers, IP addresses and persons with a title are found by
-pattern.  What a mention stands for decides its replacement, not how it is written: a phone or card
-number is its digits, and a person is a family name and given names, whatever the title.  Each of
-these gets one replacement, derived from a key, so that the same person stays the same person
+pattern; so is every other mention, in the same text, of a person found by a title.  What a mention
+stands for decides its replacement, not how it is written: a phone or card number is its digits, with
+or without the country's prefix, and a person is a family name and given names, whatever the title.
+Each of these gets one replacement, derived from a key, so that the same person stays the same person
 everywhere and nobody without the key can tell who it was.  A replacement takes its mention's form:
 digits for digits, separators in place, the same check sum, the same title, gender and script.  Should
 two get one replacement, or a replacement be somebody's real value, all but one of them try again until
@@ -19,18 +20,30 @@ from pyspark.sql import functions as F
 
 from contrail.session import shared_root
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Looking back, and at the next character first, spares most places in a text the longer comparisons.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# With the country's prefix; the area in brackets; an area that starts with 0; pairs of digits; North America.
+PHONE = "(?=[+(0-9])(?:" + "|".join((
+    r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9.])00[1-9][0-9]{0,2}[ .-])(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}",
+    r"(?<![0-9])\([0-9]{2,5}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,5}){1,3}",
+    r"(?<![0-9])(?<![0-9][.,-])0[1-9](?:[0-9]{0,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}|(?:[ .-][0-9]{2}){4})",
+    r"(?<![0-9])(?<![0-9][.,-])(?:1[ .-])?[2-9][0-9]{2}(?:-[2-9][0-9]{2}-|\.[2-9][0-9]{2}\.| [2-9][0-9]{2} )[0-9]{4}",
+)) + ")(?![0-9])"
 # What comes before a subscriber's own number: the country's prefix, or the digit for calls within it.
 PREFIX = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})0?"
           r"|0|1(?=[0-9]{10}$))")
-CARD = r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-
-MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|Господин|Κύριος", r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|Κυρία"
-LETTER, GAP = r"\p{L}", " "
-TITLES = rf"(?:{MEN}|{WOMEN})\.? "
-PERSON = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+CARD = r"(?=[0-9])(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+ADDRESS = r"(?=[0-9])(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
+
+MEN = (r"Mr|MR(?=\.)|Mister|Sir|Lord|Herrn?|[Mm]onsieur|[Ss]eñor|[Ss]ignore?|[Ss]enhor|[Гг]осподин|[Гг]-н|[Κκ]ύριος")
+WOMEN = (r"Mrs|MRS|Ms|MS(?=\.)|Miss|Madam|Lady|Frau|[Mm]adame|Mme|[Mm]ademoiselle|Mlle|[Ss]eñor(?:it)?a|Sra|Srta|[Ss]ignora|[Ss]enhora|"
+         "[Гг]оспожа|[Гг]-жа|[Κκ]υρία")
+ANYONE = r"Mx|Dr|DR(?=\.)|Doctor|Prof|Professor|Rev|Reverend|[Дд]октор|[Пп]рофессор"
+TITLES = rf"(?:(?:{MEN}|{WOMEN}|{ANYONE})(?:\.\s?|\s)){{1,3}}"
+LETTER, GAP = r"[\p{L}\p{M}]", "[ \u00a0]"
+NAME = rf"\p{{Lu}}{LETTER}*(?:['’](?!(?:ll|re|ve)(?!{LETTER})){LETTER}{{2,}}|-{LETTER}+)*"
+PARTICLES = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|zu)" + GAP + ")*"
+PERSON = rf"(?=[DFHLMPRSmsГДПгдпΚκ])(?<!{LETTER}){TITLES}(?:(?:\p{{Lu}}\.|{NAME}){GAP}){{0,2}}{PARTICLES}{NAME}"
 PATTERN = "|".join((EMAIL, PHONE, ADDRESS, CARD, PERSON))
 
 # Given names by script and gender, and syllables of family names by script.
@@ -155,10 +168,10 @@ def _person(mention: Column) -> Column:
     woman = F.when(titles.rlike(rf"(?<!{LETTER})(?:{WOMEN})[.\s]"), True).when(
         titles.rlike(rf"(?<!{LETTER})(?:{MEN})[.\s]"), False)
     names = F.regexp_extract_all(F.substring(mention, F.length(titles) + 1, F.length(mention)),
-                                 F.lit(rf"{GAP}?[^ ]+"), F.lit(0))
+                                 F.lit(rf"{GAP}?{PARTICLES}[^ \u00a0]+"), F.lit(0))
 
     def plain(name: Column) -> Column:
-        return F.lower(F.regexp_replace(name, f"^{GAP}", ""))
+        return F.lower(F.translate(F.regexp_replace(name, f"^{GAP}", ""), "\u00a0’", " '"))
 
     family = plain(F.element_at(names, -1))
     return F.transform(names, lambda name, i: _part(
@@ -168,10 +181,14 @@ def _person(mention: Column) -> Column:
         F.concat(F.when(i == 0, titles).otherwise(""), F.regexp_extract(name, f"^{GAP}?", 0)), woman))
 
 
-def _parts(mention: Column) -> Column:
-    """The parts of a mention that are replaced."""
+def _parts(mention: Column, known: Column) -> Column:
+    """The parts of a mention that are replaced; ``known`` holds those of the text's persons."""
+    plain = F.translate(mention, "’", "'")
+    same = F.filter(known, lambda part: (part["form"] == plain) | (F.upper(part["form"]) == plain))
     digits = F.regexp_replace(mention, "[^0-9]", "")
     return F.when(mention.contains("@"), F.array(_part(F.lower(mention), mention))).when(
+        F.size(same) > 0, F.transform(F.slice(same, 1, 1), lambda part: _part(
+            part["value"], mention, woman=part["woman"]))).when(
         mention.rlike(f"^{TITLES}"), _person(mention)).when(
         mention.rlike(f"^{ADDRESS}$"), F.array(_part(mention, mention))).when(
         mention.rlike(f"^{PHONE}$"), F.array(_part(F.concat(F.lit("phone:"), _subscriber(mention)), mention))).otherwise(
@@ -217,10 +234,15 @@ def assign(values: DataFrame, key: str) -> DataFrame:
             "value", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt"))
 
 
+def _rank(part: Column) -> Column:
+    return F.when(part["value"].startswith("family:"), 0).otherwise(2) + part["woman"].isNull().cast("int")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_column`` replaced; all else stays, repeated rows too.
 
-    A null text stays null.  Persons are found by their titles only.
+    A null text stays null.  Persons are found by their titles.  Once found, their names are replaced
+    wherever they stand in the text as words of their own, even where they mean something else.
     """
     shared_root(docs.sparkSession)
     text = F.col(f"row.{text_column}")
@@ -228,21 +250,31 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     private = F.coalesce(text.rlike(PATTERN), F.lit(False))
     holding = rows.where(private).withColumn("digest", F.sha2(text, 256))
 
-    found = holding.dropDuplicates(["digest"]).select(
-        "digest", F.posexplode(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).alias("at", "mention")).select(
-        "digest", "at", F.posexplode(_parts(F.col("mention"))).alias("part", "of")).select(
-        "digest", "at", "part", "of.*").checkpoint()
+    titled = F.filter(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), lambda m: m.rlike(f"^{TITLES}") & ~m.contains("@"))
+    known = F.filter(F.flatten(F.transform(titled, _person)), lambda part: ~part["form"].rlike(r"^.\.?$"))
+    known = F.transform(known, lambda part: part.withField("form", F.translate(part["form"], "’", "'")))
+    # Family names first, and those whose title tells the gender.
+    known = F.array_sort(known, lambda a, b: F.when(_rank(a) < _rank(b), -1).when(_rank(a) > _rank(b), 1).otherwise(0))
+    names = F.array_union("known.form", F.transform("known.form", F.upper))
+    names = F.array_sort(names, lambda a, b: F.length(b) - F.length(a))  # the longest that fits counts
+    also = F.when(F.size("known") > 0, F.concat(
+        F.lit(f"|(?<!{LETTER})(?:"), F.replace(F.array_join(names, "|"), F.lit("'"), F.lit("['’]")), F.lit(f")(?!{LETTER})"))).otherwise("")
+    mentions = F.regexp_extract_all(text, F.concat(F.lit(PATTERN), F.col("also")), F.lit(0))
+    found = holding.dropDuplicates(["digest"]).withColumn("known", known).withColumn("also", also).select(
+        "digest", "also", "known", F.posexplode(mentions).alias("at", "mention")).select(
+        "digest", "also", "at", F.posexplode(_parts(F.col("mention"), F.col("known"))).alias("part", "of")).select(
+        "digest", "also", "at", "part", "of.*").checkpoint()
     # A title that tells the gender tells it for all mentions of the same person.
     genders = found.where("woman is not null").groupBy("value").agg(F.max("woman").alias("known_woman"))
     surrogates = assign(found.select("value").distinct(), key).join(genders, "value", "left")
     woman = F.coalesce("woman", "known_woman", F.crc32(F.col("value").cast("binary")) % 2 == 1)
     # A mark that no mention holds separates mentions of several parts.
     written = F.concat(F.when(F.col("part") == 0, "\x00").otherwise(""), "lead", _written(F.col("surrogate"), F.col("form"), woman))
-    by_text = found.join(surrogates, "value").select("digest", "at", "part", written.alias("written")).groupBy(
-        "digest").agg(F.array_sort(F.collect_list(F.struct("at", "part", "written"))).alias("found")).select(
-        "digest", F.split(F.array_join("found.written", ""), "\x00").alias("found"))
+    by_text = found.join(surrogates, "value").select("digest", "also", "at", "part", written.alias("written")).groupBy(
+        "digest", "also").agg(F.array_sort(F.collect_list(F.struct("at", "part", "written"))).alias("found")).select(
+        "digest", "also", F.split(F.array_join("found.written", ""), "\x00").alias("found"))
 
-    between = F.split(text, PATTERN, -1)
+    between = F.split(text, F.concat(F.lit(PATTERN), F.col("also")), -1)
     replaced = F.array_join(F.transform(between, lambda part, i: F.concat(
         part, F.coalesce(F.get(F.col("found"), i + 1), F.lit("")))), "")
     changed = holding.join(by_text, "digest").select(F.col("row").withField(f"`{text_column}`", replaced).alias("row"))
