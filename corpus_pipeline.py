@@ -8,6 +8,7 @@ at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,28 @@ def drop_bad(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(line_quality.score("text", model) >= 0.5)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the place where a row is stored: the same each time that the rows are read."""
+    try:
+        return docs.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                                F.col("_metadata.row_index").alias("at")))
+    except AnalysisException:  # rows that come from no file
+        path = fresh_dir(spark, "numbered") + "/rows"
+        docs.write.parquet(path)
+        return number_rows(spark, spark.read.parquet(path))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least id of each class; documents without an id stay."""
+    """Keep one row of each class: the one with the least id, and of these the first stored.
+
+    Rows are told apart by their place, so ids may repeat or be missing.
+    """
     ship_package(spark)
-    others = jaccard_join.join(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(small_result(others), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    classes = jaccard_join.join(rows.select(order.alias("place"), "text"), id_column="place")
+    others = classes.where("place <> class_id").select("place._row")
+    return rows.join(small_result(others), "_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
