@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, jaccard_join, line_quality, packing, secret_scan, surrogates, toxicity, url_filter, vector_search
+from contrail.llm import (bpe, collocations, jaccard_join, line_quality, packing, secret_scan, source_audit, source_mix,
+                          surrogates, toxicity, url_filter, vector_search)
 from contrail.llm.chunks import tokenizer_path
 from contrail.session import ship_package
 from contrail.sources.tables import read_table
@@ -118,3 +119,22 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     ship_package(spark)
     return vector_search.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    ship_package(spark)
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def weighted_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    mixed = source_mix.mix(read_table(spark, root, "documents"))
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    ship_package(spark)
+    return source_audit.audit(read_table(spark, root, "documents"))
