@@ -195,6 +195,7 @@ class Scanner:
         patterns = [(r.pattern, r.any_case) for r in rules]
         self._all = compile_rules(patterns, anywhere=True)
         self._ahead = [compile_rules([p], anywhere=False) for p in patterns]
+        self._each = [compile_rules([p], anywhere=True) for p in patterns]
         self._back = [compile_rules([p], anywhere=False, backwards=True) for p in patterns]
         self._value = [members(r.value[1:-1]) for r in rules]
 
@@ -214,21 +215,31 @@ class Scanner:
                 break
         return last
 
+    @staticmethod
+    def _next(own: Automaton, data: bytes, at: int) -> int:
+        """Where the first match that begins at ``at`` or later can end; so no byte is read time and again."""
+        state = own.start
+        while at < len(data) and state < own.accepting:
+            state = own.table[state + data[at]]
+            at += 1
+        return at if state >= own.accepting else len(data) + 1
+
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) in code points, by start and then in the order of the rules."""
         data = text.encode("utf-8", "replace")
         table, state, accepting, found = self._all.table, self._all.start, self._all.accepting, self._all.found
-        passed, out, at = [0] * len(self.rules), [], 0
+        passed, waiting, out, at = [0] * len(self.rules), [0] * len(self.rules), [], 0
         for byte in data:
             state = table[state + byte]
             at += 1
             if state >= accepting:
                 for k in found[state]:
-                    if at <= passed[k]:
+                    if at <= passed[k] or at < waiting[k]:
                         continue
                     start = self._furthest(self._back[k], data, at, -1, passed[k])
-                    if start is None:
-                        continue  # it would begin within the rule's last match
+                    if start is None:  # it would begin within the rule's last match
+                        waiting[k] = self._next(self._each[k], data, passed[k])
+                        continue
                     end = passed[k] = self._furthest(self._ahead[k], data, start, 1, len(data))
                     if self._long_enough(k, data[start:end]):
                         out.append((start, k, end))
