@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from contrail.session import shared_root
 
 # Looking back, and at the next character first, spares most places in a text the longer comparisons.
-EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Groups that repeat without end do so possessively: the matcher would otherwise go one call deeper each time.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # With the country's prefix; the area in brackets; an area that starts with 0; pairs of digits; North America.
 PHONE = "(?=[+(0-9])(?:" + "|".join((
     r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9.])00[1-9][0-9]{0,2}[ .-])(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}",
@@ -41,8 +42,8 @@ WOMEN = (r"Mrs|MRS|Ms|MS(?=\.)|Miss|Madam|Lady|Frau|[Mm]adame|Mme|[Mm]ademoisell
 ANYONE = r"Mx|Dr|DR(?=\.)|Doctor|Prof|Professor|Rev|Reverend|[Дд]октор|[Пп]рофессор"
 TITLES = rf"(?:(?:{MEN}|{WOMEN}|{ANYONE})(?:\.\s?|\s)){{1,3}}"
 LETTER, GAP = r"[\p{L}\p{M}]", "[ \u00a0]"
-NAME = rf"\p{{Lu}}{LETTER}*(?:['’](?!(?:ll|re|ve)(?!{LETTER})){LETTER}{{2,}}|-{LETTER}+)*"
-PARTICLES = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|zu)" + GAP + ")*"
+NAME = rf"\p{{Lu}}{LETTER}*+(?:['’](?!(?:ll|re|ve)(?!{LETTER})){LETTER}{{2,}}+|-{LETTER}++)*+"
+PARTICLES = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|zu)" + GAP + ")*+"
 PERSON = rf"(?=[DFHLMPRSmsГДПгдпΚκ])(?<!{LETTER}){TITLES}(?:(?:\p{{Lu}}\.|{NAME}){GAP}){{0,2}}{PARTICLES}{NAME}"
 PATTERN = "|".join((EMAIL, PHONE, ADDRESS, CARD, PERSON))
 
@@ -62,7 +63,7 @@ SYLLABLES = {
 }
 
 
-ATTEMPTS = 40  # short numbers can all be taken; those left over then share one
+MORE_DIGITS_AFTER = 8  # attempts: where short numbers are all taken, longer ones are left
 
 
 def _numbers(value: Column, key: str, attempt: Column) -> Column:
@@ -101,10 +102,11 @@ def _email(value: Column, digest: Column, attempt: Column) -> Column:
                     F.substring_index(value, ".", -1))
 
 
-def _phone(value: Column, digest: Column) -> Column:
+def _phone(value: Column, digest: Column, attempt: Column) -> Column:
     """A number that starts with none of the digits that prefixes start with."""
     first = (_number(digest, 30, 8) + 2).cast("string")
-    return F.concat(F.lit("phone:"), first, _same_form(F.substring(value, F.lit(8), F.length(value)), digest))
+    more = F.repeat(F.lit("0"), F.floor(attempt / MORE_DIGITS_AFTER).cast("int"))
+    return F.concat(F.lit("phone:"), first, _same_form(F.concat(F.substring(value, F.lit(8), F.length(value)), more), digest))
 
 
 def _card(value: Column, digest: Column) -> Column:
@@ -114,9 +116,9 @@ def _card(value: Column, digest: Column) -> Column:
         _check_sum(digits) - _check_sum(F.concat(drawn, F.lit("0"))), F.lit(10)).cast("string"))
 
 
-def _address(digest: Column) -> Column:
-    """An address in the range that is reserved for no use."""
-    return F.concat_ws(".", (_number(digest, 0, 15) + 240).cast("string"),
+def _address(digest: Column, attempt: Column) -> Column:
+    """An address in the range that is reserved for no use, or beyond all addresses if many are taken."""
+    return F.concat_ws(".", (_number(digest, 0, 15) + 240 + 16 * F.least(F.floor(attempt / 8), F.lit(46))).cast("string"),
                        *[_number(digest, i, 256).cast("string") for i in (1, 2, 3)])
 
 
@@ -146,9 +148,9 @@ def replacement(value: Column, key: str, attempt: Column) -> Column:
     """A made-up value of the same kind as ``value``, which is written as ``_parts`` writes it."""
     digest = _numbers(value, key, attempt)
     return F.when(value.contains("@"), _email(value, digest, attempt)).when(
-        value.startswith("phone:"), _phone(value, digest)).when(
+        value.startswith("phone:"), _phone(value, digest, attempt)).when(
         value.startswith("card:"), _card(value, digest)).when(
-        value.rlike("^[0-9]"), _address(digest)).otherwise(_name(value, digest, attempt))
+        value.rlike("^[0-9]"), _address(digest, attempt)).otherwise(_name(value, digest, attempt))
 
 
 def _part(value: Column, form: Column, lead: Column | None = None, woman: Column | None = None) -> Column:
@@ -195,10 +197,10 @@ def _parts(mention: Column, known: Column) -> Column:
         F.array(_part(F.concat(F.lit("card:"), digits), mention)))
 
 
-def _written(surrogate: Column, form: Column, woman: Column) -> Column:
-    """``surrogate`` in the form of the mention that it replaces."""
+def _written(value: Column, surrogate: Column, form: Column, woman: Column) -> Column:
+    """``surrogate`` in the form of the mention of ``value`` that it replaces."""
     drawn, digits = F.substring_index(surrogate, ":", -1), F.regexp_replace(form, "[^0-9]", "")
-    all_digits = F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.length(drawn)), drawn)
+    all_digits = F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.length(F.substring_index(value, ":", -1))), drawn)
     number = F.array_join(F.zip_with(F.split(form, "[0-9]", -1), F.split(all_digits, ""),
                                      lambda between, digit: F.concat(F.coalesce(between, F.lit("")),
                                                                      F.coalesce(digit, F.lit("")))), "")
@@ -227,7 +229,7 @@ def assign(values: DataFrame, key: str) -> DataFrame:
             first.join(real, "surrogate", "left_semi").select("surrogate", F.lit(None).cast("string").alias("first"))
         ).groupBy("surrogate").agg(F.min("first").alias("first"), F.count_if(F.col("first").isNull()).alias("real"))
         again = drawn.join(taken, "surrogate").where(
-            ((F.col("real") > 0) | (F.col("value") != F.col("first"))) & (F.col("attempt") < ATTEMPTS))
+            (F.col("real") > 0) | (F.col("value") != F.col("first")))
         if again.isEmpty():
             return drawn.select("value", "surrogate")
         tried = drawn.join(again.select("value", F.lit(1).alias("more")), "value", "left").select(
@@ -269,7 +271,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     surrogates = assign(found.select("value").distinct(), key).join(genders, "value", "left")
     woman = F.coalesce("woman", "known_woman", F.crc32(F.col("value").cast("binary")) % 2 == 1)
     # A mark that no mention holds separates mentions of several parts.
-    written = F.concat(F.when(F.col("part") == 0, "\x00").otherwise(""), "lead", _written(F.col("surrogate"), F.col("form"), woman))
+    written = F.concat(F.when(F.col("part") == 0, "\x00").otherwise(""), "lead", _written(F.col("value"), F.col("surrogate"), F.col("form"), woman))
     by_text = found.join(surrogates, "value").select("digest", "also", "at", "part", written.alias("written")).groupBy(
         "digest", "also").agg(F.array_sort(F.collect_list(F.struct("at", "part", "written"))).alias("found")).select(
         "digest", "also", F.split(F.array_join("found.written", ""), "\x00").alias("found"))
