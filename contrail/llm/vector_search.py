@@ -24,7 +24,7 @@ from contrail.session import shared_root
 
 NEIGHBOURS = 16  # of a vertex in a layer; twice as many in the lowest
 BUILD_WIDTH, SEARCH_WIDTH = 80, 120  # candidates kept while a graph is built and searched
-SHARD_VECTORS = 500_000  # at most in a shard, so that its graph fits a task's memory
+SHARD_BYTES = 256 << 20  # of vectors in a shard, so that its graph fits a task's memory
 
 
 class Graph:
@@ -35,7 +35,7 @@ class Graph:
         most = length.max(initial=0.0) or 1.0
         # Of equally long vectors, those with the largest inner product are the nearest.
         extra = np.sqrt(np.maximum(most - length, 0))
-        self.points = (np.column_stack([vectors, extra]) / np.sqrt(most)).astype(np.float32)
+        self.points = (np.column_stack([vectors, extra]) / np.sqrt(most))  # double precision: beside a very long vector, the others differ little
         n = len(vectors)
         drawn = np.random.default_rng(seed).random(n)
         self.level = np.minimum((-np.log(1 - drawn) / log(NEIGHBOURS)).astype(int), 12)
@@ -126,7 +126,7 @@ class Graph:
 
     def nearest(self, query: np.ndarray, k: int) -> np.ndarray:
         """About the ``k`` vertices with the largest inner products, in no order."""
-        point, at = np.append(query, 0).astype(np.float32), self.entry
+        point, at = np.append(query, 0.0), self.entry
         for layer in range(self.top, 0, -1):
             at = max(self._search(point, at, layer, 1))[1]
         return np.array([v for _, v in sorted(self._search(point, at, 0, max(k, SEARCH_WIDTH)), reverse=True)[:k]])
@@ -144,21 +144,24 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "
 
     Queries are the rows of ``vectors`` for which ``is_query`` holds; a row is not its own answer.  The
     score is the inner product in double precision, ties go to the smaller id.  Vectors that are null,
-    zero or not finite, and rows without an id, take no part.  All vectors have one length.
+    zero or not finite, and rows without an id, take no part.  All vectors have one length.  Rows that
+    repeat an id count once; if their vectors differ, the one with the least digest counts.
     """
     spark = vectors.sparkSession
     shared_root(spark)
     rows = vectors.where(F.col(id_column).isNotNull() & usable(F.col(vector_column))).select(
         F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
         is_query.alias("asks")).withColumn("key", F.sha2(F.to_json("vector"), 256))
+    named = rows.groupBy("id").agg(F.min("key").alias("key"), F.max("asks").alias("asks")).checkpoint()
     # A query's own row may be among the ids of its vector, hence one more.
     order = Window.partitionBy("key").orderBy("id")
-    least = rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k + 1)
-    points = least.groupBy("key").agg(F.min_by("vector", "id").alias("vector"),
-                                      F.array_sort(F.collect_list("id")).alias("ids")).checkpoint()
-    asking = rows.where("asks").select("key", "id")
+    least = named.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k + 1)
+    ids = least.groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    points = rows.groupBy("key").agg(F.first("vector").alias("vector")).join(ids, "key").checkpoint()
+    asking = named.where("asks").select("key", "id")
     asked = points.select("key", "vector").join(asking.select("key").distinct(), "key", "left_semi")
-    shards = shards or max(spark.sparkContext.defaultParallelism, ceil(points.count() / SHARD_VECTORS))
+    size = points.agg(F.sum(8 * F.size("vector"))).first()[0] or 0
+    shards = shards or max(spark.sparkContext.defaultParallelism, ceil(size / SHARD_BYTES))
 
     stored = points.select(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), "key", "vector", "ids")
     passing = asked.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
