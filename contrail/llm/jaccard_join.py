@@ -31,6 +31,7 @@ SIMILARITY = 0.8
 RECALL = 0.99
 BRANCHES, DEPTH = 4.0, 2
 BLOCK = 512  # sets compared at once
+SPREAD = 64  # places at which the sets of one class learn its id
 EDGES = ".,;:!?\"'()[]{}|*#&%$-_"
 
 _MASK = (1 << 64) - 1
@@ -227,9 +228,12 @@ def join(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL
 
     roots = components(links)
     counted = links.groupBy("name").agg(F.sum("links").alias("links"))
-    classed = sets.join(roots, "name", "left").join(counted, "name", "left").select(
-        "name", "first_id", F.coalesce("root", "name").alias("root"),
+    linked = sets.join(roots, "name").select("name", "first_id", "root", F.pmod(F.hash("name"), F.lit(SPREAD)).alias("part"))
+    # One class may hold most sets, so its id goes to several places where they learn it.
+    ids = linked.groupBy("root").agg(F.min("first_id").alias("class_id")).select(
+        "root", "class_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    known = linked.join(ids, ["root", "part"]).select("name", "root", "class_id")
+    named = sets.join(known, "name", "left").join(counted, "name", "left").select(
+        "name", F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("class_id")).alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    ids = classed.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    named = classed.join(ids, "root").select("name", "class_id", "n_links")
     return rows.select(F.col("id").alias(id_column), "name").join(named, "name").select(id_column, "class_id", "n_links")
