@@ -32,8 +32,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordIds(dict):
     """``ids(text)`` gives a text's token ids as unsigned 32-bit integers, given what encodes a string."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], most_kept: int = MOST_KEPT):
         super().__init__()
+        self._most_kept = most_kept
         self._encode = lambda text: array("I", encode(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
@@ -44,7 +45,7 @@ class WordIds(dict):
         else:
             ids = self._encode(" " + word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT:
+            if len(self) >= self._most_kept:
                 self.clear()
             self[word] = ids
         return ids

@@ -29,6 +29,7 @@ from contrail.operators.lookup import bounded_broadcast
 from contrail.session import shared_root
 
 SEQUENCE_TOKENS = 2048
+WORDS_KEPT = 200_000  # with their ids, for as long as the worker lives
 PLACES_SCHEMA = "length bigint, first bigint, last bigint, sequence_id bigint, offset bigint"
 
 _WORDS: dict[str, WordIds] = {}
@@ -38,7 +39,7 @@ def word_ids(ranks_path: str) -> WordIds:
     """This process's table of token ids per word."""
     if ranks_path not in _WORDS:
         _WORDS[ranks_path] = WordIds(tiktoken.Encoding(
-            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}).encode_ordinary)
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}).encode_ordinary, WORDS_KEPT)
     return _WORDS[ranks_path]
 
 

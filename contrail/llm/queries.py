@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (bpe, collocations, jaccard_join, line_quality, packing, secret_scan, source_audit, source_mix,
                           surrogates, toxicity, url_filter, vector_search)
 from contrail.llm.chunks import tokenizer_path
-from contrail.session import ship_package
+from contrail.llm.workers import ready_workers
 from contrail.sources.tables import read_table
 
 SURE = 0.7  # the score from which a document counts as toxic, or as good
@@ -24,7 +26,7 @@ URL_RULES = [
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
-    ship_package(spark)
+    ready_workers(spark)
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     ids = bpe.encode(read_table(spark, root, "documents"), ranks)
     return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -39,7 +41,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts of the main kinds, and the spans of all kinds."""
-    ship_package(spark)
+    ready_workers(spark)
     found = secret_scan.scan(read_table(spark, root, "documents"))
     kinds = ("assign", "access", "hex")
 
@@ -59,7 +61,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 2,048 tokens."""
-    ship_package(spark)
+    ready_workers(spark)
     return packing.pack(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
@@ -85,7 +87,7 @@ def _judged(scored: DataFrame, tested: Column) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic."""
-    ship_package(spark)
+    ready_workers(spark)
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     scores = toxicity.score("text", toxicity_model(docs, labels))
     return _judged(docs.select("doc_id", scores.alias("score")), held_out(3, 1))
@@ -93,7 +95,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality."""
-    ship_package(spark)
+    ready_workers(spark)
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     scores = line_quality.score("text", quality_model(docs, labels))
     return _judged(docs.select("doc_id", scores.alias("score")), held_out(4, 2))
@@ -101,7 +103,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links to others."""
-    ship_package(spark)
+    ready_workers(spark)
     return jaccard_join.join(read_table(spark, root, "documents"))
 
 
@@ -111,19 +113,22 @@ def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for replacements; without one, replacements can be guessed."""
-    return spark.conf.get("spark.contrail.surrogateKey", "no key set")
+    """The session's key for replacements; without one, the session draws its own."""
+    name = "spark.contrail.surrogateKey"
+    if not spark.conf.get(name, ""):
+        spark.conf.set(name, secrets.token_hex(16))
+    return spark.conf.get(name)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
-    ship_package(spark)
+    ready_workers(spark)
     return vector_search.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
-    ship_package(spark)
+    ready_workers(spark)
     return collocations.collocations(read_table(spark, root, "documents"))
 
 
@@ -136,5 +141,5 @@ def weighted_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
-    ship_package(spark)
+    ready_workers(spark)
     return source_audit.audit(read_table(spark, root, "documents"))

@@ -100,7 +100,7 @@ class WordSymbols(dict):
         if symbol == OTHER:
             symbol = next((self._stems[word[:n]] for n in self._lengths if word[:n] in self._stems), OTHER)
         symbol += "." if raw[-1] in CLAUSE_ENDS else ""
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[raw] = symbol
         return symbol
