@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import analytics, checks, ingest, late_arrival, layers, operations, regression, relational
+from contrail.plans import analytics, checks, incremental, ingest, late_arrival, layers, operations, regression, relational
 from contrail.plans import forecast as forecasting
 from contrail.session import fresh_dir
 from contrail.sources.tables import (
@@ -327,6 +327,12 @@ def bronze_flights_chunked_load(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_in_chunks(load_raw_flights(spark, root), f"{work}/bronze_flights", work)
 
 
+def incremental_layer_update(spark: SparkSession, root: str) -> DataFrame:
+    """Build Bronze, Silver and Gold drop by drop, and report what each drop changed."""
+    return incremental.update_layers(load_raw_flights(spark, root), load_airlines(spark, root), load_airports(spark, root),
+                                     fresh_dir(spark, "lake"))
+
+
 def airport_hourly_departure_profile(spark: SparkSession, root: str) -> DataFrame:
     return analytics.airport_hourly_departure_profile(load_flights(spark, root))
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from contrail.functions.stats import normal_ppf
+from contrail.functions.stats import normal_ppf, t_quantile
 from contrail.models.arima import auto_arima_batch
 from contrail.models.ets import auto_ets_batch
 from contrail.models.theta import auto_theta_batch
 
 MODELS = {"AutoETS": auto_ets_batch, "AutoARIMA": auto_arima_batch, "AutoTheta": auto_theta_batch}
+DRIFT_TAKEN_AS_KNOWN = ("AutoARIMA", "AutoTheta")
 MIN_POINTS = 4
 # Series fitted together; bounds the kernels' grid arrays whatever the Arrow batch size.
 SUB_BATCH = 256
@@ -30,6 +31,21 @@ def _naive(Y: np.ndarray, h: int, z: float):
     return mean, mean - half, mean + half
 
 
+def _with_drift_error(Y: np.ndarray, half: np.ndarray, level: int, season_length: int) -> np.ndarray:
+    """Widen bounds by what a short series leaves open: its drift, and how much it varies.
+
+    The kernels take both as known.  The drift is only known as well as the mean of the series' changes;
+    that error grows with every step ahead.  Changes over whole seasons count where there are two, so that
+    a season isn't taken for noise.  The variance comes from few points, hence Student's t.
+    """
+    n, steps = Y.shape[1], np.arange(1, half.shape[1] + 1)
+    lag = season_length if n >= 2 * season_length else 1
+    changes = (Y[:, lag:] - Y[:, :-lag]) / lag
+    p = 0.5 + level / 200.0
+    error = np.std(changes, axis=1, ddof=1) / np.sqrt((n - lag) / lag)
+    return np.hypot(half, normal_ppf(p) * error[:, None] * steps) * (t_quantile(p, n - 2) / normal_ppf(p))
+
+
 def _fit(model: str, Y: np.ndarray, h: int, z: float, season_length: int):
     """Fit all rows together or, should that fail, each by itself; rows that fail alone get NaN."""
     try:
@@ -73,6 +89,9 @@ def _forecast_block(Y: np.ndarray, model: str, h: int, level: int, season_length
         fitted = np.isfinite(m_).all(1) & np.isfinite(l_).all(1) & np.isfinite(h_).all(1)
         ok = rest[fitted]
         mean[ok], lo[ok], hi[ok], labels[ok] = m_[fitted], l_[fitted], h_[fitted], lab[fitted]
+        if model in DRIFT_TAKEN_AS_KNOWN:
+            half = _with_drift_error(Y[ok], (hi[ok] - lo[ok]) / 2, level, season_length)
+            lo[ok], hi[ok] = mean[ok] - half, mean[ok] + half
     fallback = rest[~fitted]
     if len(fallback):
         mean[fallback], lo[fallback], hi[fallback] = _naive(Y[fallback], h, z)

@@ -113,12 +113,13 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return raw, F.lit(False)
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame) -> DataFrame:
     """Parse raw extract lines into typed flight rows bound by header name.
 
-    One row per data line: file_name, line_no, the raw line, ``reason``
-    (null when the line is accepted) and the 31 typed flight columns.
-    Empty lines and header lines produce no row.
+    One row per data line: file_name, line_no, the raw line, ``shape`` (what is
+    wrong with the line as a whole, else null), ``names`` of its header, ``bad``
+    (the flight columns whose value fails its type) and the 31 typed flight
+    columns.  Empty lines and header lines produce no row.
     """
     positions = F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") for c in FLIGHT_COLUMNS])
     headers = small_result(
@@ -146,16 +147,21 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
                      .when(F.col("_width").isNull(), F.lit("unclosed quote"))
                      .when(~width_ok, F.concat(F.lit("field count "), F.col("_width").cast("string"),
                                                F.lit(" != header "), F.size("names").cast("string"))))
-    texts = staged.select("file_name", "line_no", "line", header_reason.alias("_shape"), *raws)
+    texts = staged.select("file_name", "line_no", "line", "names", header_reason.alias("shape"), *raws)
     values, bad_flags = [], []
     for name in FLIGHT_COLUMNS:
         typed, bad = _typed(F.col(f"_raw_{name}"), FLIGHT_TYPES[name])
         values.append(typed.alias(name))
         bad_flags.append(F.when(bad, F.lit(name)))
-    bad_columns = F.concat_ws(",", *bad_flags)
-    reason = F.coalesce(F.col("_shape"),
-                        F.when(bad_columns != "", F.concat(F.lit("bad value in "), bad_columns)))
-    return texts.select("file_name", "line_no", "line", reason.alias("reason"), *values)
+    bad = F.array_compact(F.array(*bad_flags)).alias("bad")
+    return texts.select("file_name", "line_no", "line", "shape", "names", bad, *values)
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """``typed_lines`` with one ``reason`` in words, null when the line is accepted."""
+    reason = F.coalesce(F.col("shape"), F.when(F.size("bad") > 0, F.concat(
+        F.lit("bad value in "), F.array_join("bad", ","))))
+    return typed_lines(lines).select("file_name", "line_no", "line", reason.alias("reason"), *FLIGHT_COLUMNS)
 
 
 def ingest_csv_lines(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent, zero_if_missing
@@ -24,8 +24,42 @@ log = logging.getLogger(__name__)
 def _operated():
     return F.col("cancelled") == 0
 
+
+def _late():
+    return F.col("departure_delay") > 0
+
+# ------------------------------------------------------------- silver sums
+
+
+def flight_sums(flights: DataFrame, keys: list[str]) -> DataFrame:
+    """What the Silver tables are made of, per group; sums of several parts of the flights add up."""
+    departure = F.when(_operated(), F.col("departure_delay"))
+    arrival = F.when(_operated(), F.col("arrival_delay"))
+    return flights.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(_late()).alias("late"), F.sum("cancelled").alias("cancelled"),
+        F.sum(departure).alias("departure_minutes"), F.count(departure).alias("departures_timed"),
+        F.sum(arrival).alias("arrival_minutes"), F.count(arrival).alias("arrivals_timed"),
+        F.count_if(_operated() & (F.col("arrival_delay") <= 15)).alias("on_time"),
+        F.sum(F.when(_late(), F.col("departure_delay"))).alias("late_minutes"),
+        F.sum(zero_if_missing("weather_delay")).alias("weather_minutes"))
+
+
+def _volume(flights: str = "total_flights") -> list[Column]:
+    return [F.col("flights").alias(flights), F.col("late").alias("total_delayed"), F.col("cancelled").alias("total_cancelled")]
+
+
+def _mean(minutes: str, timed: str, name: str) -> Column:
+    return F.when(F.col(timed) > 0, F.col(minutes) / F.col(timed)).alias(name)
+
 # ------------------------------------------------------------ silver daily
 
+DAILY_KEYS = ["year", "month", "day"]
+
+
+def daily_from(sums: DataFrame, *also: str) -> DataFrame:
+    return sums.select("year", "day", *_volume(), _mean("departure_minutes", "departures_timed", "avg_departure_delay"),
+                       _mean("arrival_minutes", "arrivals_timed", "avg_arrival_delay"), "month", *also)
+
 
 def flights_daily(flights: DataFrame) -> DataFrame:
     """Volume, delayed and cancelled counts and mean delays per calendar day.
@@ -34,14 +68,7 @@ def flights_daily(flights: DataFrame) -> DataFrame:
     cover operated flights only.  ``month`` comes last because the stored
     table is partitioned by it.
     """
-    return flights.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count_if(F.col("departure_delay") > 0).alias("total_delayed"),
-        F.sum("cancelled").alias("total_cancelled"),
-        F.avg(F.when(_operated(), F.col("departure_delay"))).alias("avg_departure_delay"),
-        F.avg(F.when(_operated(), F.col("arrival_delay"))).alias("avg_arrival_delay"),
-    ).select("year", "day", "total_flights", "total_delayed", "total_cancelled",
-             "avg_departure_delay", "avg_arrival_delay", "month")
+    return daily_from(flight_sums(flights, DAILY_KEYS))
 
 
 FLIGHTS_DAILY_SQL = f"""
@@ -58,21 +85,21 @@ FROM cf GROUP BY year, month, day
 # ---------------------------------------------------------- silver monthly
 
 
+MONTHLY_KEYS = ["month", "airline"]
+
+
+def monthly_from(sums: DataFrame, *also: str) -> DataFrame:
+    return sums.select("month", "airline", *_volume(), _mean("arrival_minutes", "arrivals_timed", "avg_arrival_delay"),
+                       percent("on_time", "flights").alias("on_time_pct"), *also)
+
+
 def flights_monthly(flights: DataFrame) -> DataFrame:
     """Volume and punctuality per (month, carrier), years of a month merged.
 
     On time means operated and ``arrival_delay <= 15``; the percentage is
     over all flights, so cancellations and missing arrivals count against it.
     """
-    on_time = _operated() & (F.col("arrival_delay") <= 15)
-    g = flights.groupBy("month", "airline").agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count_if(F.col("departure_delay") > 0).alias("total_delayed"),
-        F.sum("cancelled").alias("total_cancelled"),
-        F.avg(F.when(_operated(), F.col("arrival_delay"))).alias("avg_arrival_delay"),
-        F.count_if(on_time).alias("_on_time"))
-    return g.select("month", "airline", "total_flights", "total_delayed", "total_cancelled",
-                    "avg_arrival_delay", percent("_on_time", "total_flights").alias("on_time_pct"))
+    return monthly_from(flight_sums(flights, MONTHLY_KEYS))
 
 
 FLIGHTS_MONTHLY_SQL = f"""
@@ -88,6 +115,15 @@ FROM cf GROUP BY month, airline
 # ------------------------------------------------------- silver by airport
 
 
+AIRPORT_KEYS = ["origin_airport"]
+
+
+def by_airport_from(sums: DataFrame, *also: str) -> DataFrame:
+    share = F.when(F.col("late_minutes") > 0, percent("weather_minutes", "late_minutes")).otherwise(F.lit(0.0))
+    return sums.select("origin_airport", *_volume("total_departures"),
+                       _mean("departure_minutes", "departures_timed", "avg_departure_delay"), share.alias("pct_weather_delay"), *also)
+
+
 def flights_by_airport(flights: DataFrame) -> DataFrame:
     """Per origin: departures, delayed and cancelled counts, mean delay and the
     weather minutes as a percentage of positive departure-delay minutes.
@@ -95,16 +131,7 @@ def flights_by_airport(flights: DataFrame) -> DataFrame:
     Weather minutes are summed over all rows but divided by late departures'
     minutes only, so the share can exceed 100; it is 0 when nothing left late.
     """
-    g = flights.groupBy("origin_airport").agg(
-        F.count(F.lit(1)).alias("total_departures"),
-        F.count_if(F.col("departure_delay") > 0).alias("total_delayed"),
-        F.sum("cancelled").alias("total_cancelled"),
-        F.avg(F.when(_operated(), F.col("departure_delay"))).alias("avg_departure_delay"),
-        F.sum(F.when(F.col("departure_delay") > 0, F.col("departure_delay"))).alias("_late_minutes"),
-        F.sum(zero_if_missing("weather_delay")).alias("_weather_minutes"))
-    share = F.when(F.col("_late_minutes") > 0, percent("_weather_minutes", "_late_minutes")).otherwise(F.lit(0.0))
-    return g.select("origin_airport", "total_departures", "total_delayed", "total_cancelled",
-                    "avg_departure_delay", share.alias("pct_weather_delay"))
+    return by_airport_from(flight_sums(flights, AIRPORT_KEYS))
 
 
 FLIGHTS_BY_AIRPORT_SQL = f"""
@@ -190,12 +217,28 @@ def write_version(df: DataFrame, path: str, partition_by: str | None = None) ->
     return version, rows
 
 
-def publish(spark: SparkSession, table: str, version: str, partitioned: bool = False) -> None:
-    """Let ``table`` name a stored version.  Files of earlier versions stay for those who still read them."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
+def publish(spark: SparkSession, table: str, version: str) -> None:
+    """Let ``table`` name a stored version.  Files of earlier versions stay for those who still read them.
+
+    An existing table is pointed to its new folder in one step, so readers always find it.  Only if its
+    columns change, or the catalog keeps a list of its partitions, is it dropped and made again.
+    """
+    if spark.catalog.tableExists(table):
+        listed = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Partition Provider'")
+        if spark.table(table).schema == spark.read.parquet(version).schema and listed.isEmpty():
+            place = version.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    # Partitions are found in the table's folder, so that a new folder brings its own.
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    kept = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        spark.catalog.createTable(table, path=version, source="parquet")
+    finally:
+        spark.conf.set(setting, kept)
 
 
 def write_table(df: DataFrame, table: str, path: str,
@@ -205,7 +248,7 @@ def write_table(df: DataFrame, table: str, path: str,
     The earlier version stays in place until the new one is complete.
     """
     version, rows = write_version(df, path, partition_by)
-    publish(df.sparkSession, table, version, partition_by is not None)
+    publish(df.sparkSession, table, version)
     return df.sparkSession.table(table), rows
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.plans import analytics, checks, forecast, ingest, layers, operations, regression, relational
+from contrail.plans import analytics, checks, forecast, incremental, ingest, layers, operations, regression, relational
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -51,6 +51,7 @@ CASES = {
     "airport_hourly_departure_profile": analytics.AIRPORT_HOURLY_DEPARTURE_PROFILE_SQL,
     "carrier_route_share": analytics.CARRIER_ROUTE_SHARE_SQL,
     "carrier_route_share_change": analytics.CARRIER_ROUTE_SHARE_CHANGE_SQL,
+    "incremental_layer_update": incremental.UPDATE_REPORT_SQL,
     "tail_delay_propagation": operations.TAIL_DELAY_PROPAGATION_SQL,
     "missed_connections": operations.MISSED_CONNECTIONS_SQL,
     "airport_code_repair": operations.AIRPORT_CODE_REPAIR_SQL,

@@ -9,7 +9,7 @@ import pandas as pd
 from contrail.plans.layers import flights_daily
 from contrail.functions.columns import nan_to_null
 from contrail.schema import FLIGHT_ROW_SCHEMA
-from contrail.streaming.daily import update_daily_stats
+from contrail.streaming.daily import read_daily_stats, update_daily_stats
 from contrail.streaming.ingest import ingest_available
 from tests.conftest import assert_same_rows
 
@@ -52,4 +52,4 @@ def test_daily_stream_counts_late_rows_for_their_day(spark, sf0001, tmp_path):
         _land(landing, name, drops[name])
     update_daily_stats(spark, f"{landing}/*", table, checkpoint)
     expected = flights_daily(nan_to_null(spark.read.parquet(f"{sf0001}/flights.parquet"))).toPandas()
-    assert_same_rows(spark.read.parquet(table).toPandas(), expected)
+    assert_same_rows(read_daily_stats(spark, table).toPandas(), expected)
