@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -34,9 +34,21 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[at[0]:at[-1]], at[:-1] - at[0]
 
 
-def parts(data: np.ndarray, is_break: np.ndarray, size: int = PART) -> Iterator[tuple[int, np.ndarray]]:
+def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``PART`` bytes of text in ``column``, or one row."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[column]), 0)
+        turns = np.flatnonzero(np.diff(np.cumsum(np.asarray(size), dtype=np.int64) // PART, prepend=0))
+        start = 0
+        for end in (*map(int, turns), batch.num_rows):
+            if end > start:
+                yield batch.slice(start, end - start)
+                start = end
+
+
+def parts(data: np.ndarray, is_break: np.ndarray, size: int | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Cut bytes into parts of about ``size``, each ending with a byte that ``is_break`` marks, with their places."""
-    start = 0
+    size, start = size or PART, 0
     while start < len(data):
         end = min(start + size, len(data))
         while end < len(data) and not is_break[data[end - 1]]:

@@ -1,7 +1,7 @@
 """How the sources of each language differ in the words that they use.
 
 A source's distance to another is summed over all kept terms; the terms that set a source apart from
-its language are ranked.  For those, each partition keeps only a skyband: a term drops out once ten
+its language are ranked.  For those, each batch keeps only a skyband: a term drops out once ten
 others are at least as frequent in the source, at most as frequent in the language and earlier in UTF-8
 order, since all ten must rank before it whatever the totals are.
 """
@@ -23,19 +23,15 @@ from contrail.session import fresh_dir
 
 _SMALL = byte_words.small_letters()
 _IS_TERM = byte_words.marked(bytes([*range(0x61, 0x7B), *range(0x80, 0x100)]))
-_MOST_ROWS = 500_000  # distinct terms held by a task before it passes them on
+_MOST_ROWS = 500_000  # held by a task before it sums them and passes them on
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every term by language and source, and the number of texts that hold it."""
     names = ["lang", "source", "term", "n", "texts"]
     held: list[pa.Table] = []
-
-    def merged() -> pa.Table:
-        sums = pa.concat_tables(held).group_by(names[:3], use_threads=False).aggregate([("n", "sum"), ("texts", "sum")])
-        return sums.rename_columns(names)
-
-    for batch in batches:
+    rows = 0
+    for batch in byte_words.slices(batches, "text"):
         data, begins = byte_words.joined(batch["text"])
         found = []
         for at, part in byte_words.parts(_SMALL[data], ~_IS_TERM):
@@ -43,26 +39,33 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(begins, words.start + at, side="right") - 1
             terms = pa.table({"row": row, "term": byte_words.cut(part, words.start, words.end).cast(pa.string())})
             found.append(terms.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")]))
-        if not found:
-            continue
         # A long text lies in several parts, but counts once for each of its terms.
         by_text = pa.concat_tables(found).group_by(["row", "term"], use_threads=False).aggregate([("count_all", "sum")])
         row = by_text["row"]
         held.append(pa.table({"lang": pa.chunked_array([batch["lang"]]).take(row),
                               "source": pa.chunked_array([batch["source"]]).take(row), "term": by_text["term"],
                               "n": by_text["count_all_sum"], "texts": pa.array([1] * len(row), pa.int64())}))
-        held = [merged()]
-        if len(held[0]) > _MOST_ROWS:
-            yield from held.pop().to_batches()
+        rows += len(row)
+        if rows > _MOST_ROWS:
+            held, rows = [_summed(held, names)], 0
+            if len(held[0]) > _MOST_ROWS // 2:
+                yield from held.pop().to_batches()
     if held:
-        yield from held[0].to_batches()
+        yield from _summed(held, names).to_batches()
+
+
+def _summed(tables: list[pa.Table], names: list[str]) -> pa.Table:
+    *keys, n, texts = names
+    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(n, "sum"), (texts, "sum")])
+    return sums.rename_columns(names)
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Rows (lang, source, term, n, texts), one for each term of a source."""
+    """Rows (lang, source, term, n, texts), one for each term of a source, with a term's rows in one partition."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     found = texts.mapInArrow(_tally, "lang string, source string, term string, n long, texts long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    # Tasks have summed their rows already, so one shuffle serves this sum and the one over sources.
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
 def parts_per_billion(count: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -83,24 +86,26 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) * (p - q) // (p + q)
 
 
-def skyband(rows: pd.DataFrame, most: int) -> pd.DataFrame:
-    """The rows that fewer than ``most`` others dominate: by a higher ``n``, a lower ``total``, an earlier ``term``."""
-    rows = rows.assign(_key=rows["term"].str.encode("utf-8")).sort_values(
-        ["n", "total", "_key"], ascending=[False, True, True])
-    rows = rows[rows.groupby(["n", "total"]).cumcount() < most]
-    kept, totals, keys = [], [], []
-    for at, (total, key) in enumerate(zip(rows["total"], rows["_key"])):
-        above = 0
-        for other, other_key in zip(totals, keys):
-            if other <= total and other_key <= key:
-                above += 1
-                if above == most:
-                    break
-        if above < most:
-            kept.append(at)
-            totals.append(total)
-            keys.append(key)
-    return rows.iloc[kept].drop(columns="_key")
+def skyband(n: np.ndarray, total: np.ndarray, place: np.ndarray, most: int) -> np.ndarray:
+    """The rows that fewer than ``most`` others dominate: by a higher ``n``, a lower ``total``, an earlier ``place``."""
+    def dominators(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        above = ((n[others][:, None] >= n[rows]) & (total[others][:, None] <= total[rows])
+                 & (place[others][:, None] <= place[rows]))
+        return above.sum(axis=0) - np.isin(rows, others)
+
+    rows = np.arange(len(n))
+    # A few rows that are frequent for their total rule most others out; the rest is compared row by row.
+    strong = np.argsort(-(n * (n / total)), kind="stable")[:100]
+    rows = rows[dominators(rows, strong) < most]
+    rows = rows[np.lexsort((place[rows], total[rows], -n[rows]))]
+    kept = np.empty(len(rows), np.int64)
+    size = 0
+    for row in rows:
+        others = kept[:size]
+        if np.count_nonzero((total[others] <= total[row]) & (place[others] <= place[row])) < most:
+            kept[size] = row
+            size += 1
+    return kept[:size]
 
 
 class _Language:
@@ -166,7 +171,6 @@ def audit(docs: DataFrame, least_texts: int = 10, top: int = 10) -> DataFrame:
                 yield pd.DataFrame({"lang": lang, "source": name, "item": names, "value": both[i]})
 
     def telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands: dict[tuple[str, str], pd.DataFrame] = {}
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
                 known = languages[lang]
@@ -174,12 +178,13 @@ def audit(docs: DataFrame, least_texts: int = 10, top: int = 10) -> DataFrame:
                 total = n.sum(axis=1)
                 q = frequency(total, np.int64(known.total), known.kinds)
                 more = (n > 0) & (frequency(n, known.terms, known.kinds) > q[:, None])
+                terms = rows["term"].to_numpy()
+                place = np.empty(len(terms), np.int64)
+                place[sorted(range(len(terms)), key=[t.encode() for t in terms].__getitem__)] = np.arange(len(terms))
                 for i, name in enumerate(known.names):
                     at = np.flatnonzero(more[:, i])
-                    found = pd.DataFrame({"term": rows["term"].to_numpy()[at], "n": n[at, i], "total": total[at]})
-                    bands[lang, name] = skyband(pd.concat([bands.get((lang, name)), found]), top)
-        for (lang, name), band in bands.items():
-            yield band.assign(lang=lang, source=name)[["lang", "source", "term", "n", "total"]]
+                    at = at[skyband(n[at, i], total[at], place[at], top)]
+                    yield pd.DataFrame({"lang": lang, "source": name, "term": terms[at], "n": n[at, i], "total": total[at]})
 
     summed = (terms.mapInPandas(distances, "lang string, source string, item string, value long")
               .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))

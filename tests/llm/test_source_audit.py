@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 
 from contrail.llm import source_audit
 
@@ -65,9 +64,8 @@ def test_frequencies_are_exact_beyond_64_bits():
 
 def test_the_skyband_holds_every_row_that_may_rank():
     rng = np.random.default_rng(1)
-    rows = pd.DataFrame({"term": [f"t{i:04}" for i in rng.permutation(600)], "n": rng.integers(1, 9, 600),
-                         "total": rng.integers(9, 30, 600)})
-    kept = set(source_audit.skyband(rows, 4)["term"])
-    for r in rows.itertuples():
-        above = ((rows.n >= r.n) & (rows.total <= r.total) & (rows.term <= r.term)).sum() - 1
-        assert (r.term in kept) == (above < 4)
+    n, total, place = rng.integers(1, 40, 900), rng.integers(40, 300, 900), rng.permutation(900)
+    kept = set(source_audit.skyband(n, total, place, 4).tolist())
+    for row in range(900):
+        above = ((n >= n[row]) & (total <= total[row]) & (place <= place[row])).sum() - 1
+        assert (row in kept) == (above < 4)
