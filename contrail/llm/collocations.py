@@ -5,18 +5,17 @@ passages give the same chunks.  A chunk also holds the few words after its end;
 the chunk that it begins in, so none is lost or counted twice.  Phrases are then counted inside each
 distinct chunk, weighted by how often the chunk occurs.
 
-A phrase cannot be more frequent than its parts.  Two passes therefore mark the frequent words, and the
-frequent pairs of these, in bit tables of a fixed size.  Only phrases made of marked pairs are counted
-exactly.  Two entries that share a bit cost work but change no count.
+A phrase cannot be more frequent than its parts.  Three passes therefore mark the frequent words, the
+frequent pairs of these and the frequent triples of those, in bit tables of a fixed size.  Only phrases
+made of marked parts are counted exactly.  Two phrases that share a bit cost work but change no count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +27,12 @@ from contrail.session import fresh_dir
 
 LONGEST = 5
 # One word in so many begins a chunk.
-CHUNK_WORDS = 32
-# Bits in the table of frequent entries (16 MB), which the tasks receive whole.
+CHUNK_WORDS = 64
+# Phrases of up to this length are marked before any are counted exactly.
+MARKED_LENGTH = 3
+# Bits in the table of frequent phrases of one length (16 MB), which the tasks receive whole.
 FILTER_BITS = 1 << 27
+KEY_BITS = 40  # of a phrase's hash, while frequent ones are sought
 BITMAP_BITS = 1 << 15  # what one value of Spark's bitmap functions holds
 
 _PUNCTUATION = b".,;:!?\n\v\f\r"
@@ -56,7 +58,7 @@ def _piece_ends(data: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in byte_words.slices(batches, "text"):
         data, begins = byte_words.joined(batch["text"])
         data = _PLAIN[data]
         for at, part in byte_words.parts(data, _IS_BREAK):
@@ -98,39 +100,33 @@ class _Chunks:
         self.copies = np.asarray(batch["copies"])[self.row]
         self.key = byte_words.mixed(self.words.hash ^ np.asarray(batch["salt"]).astype(np.uint64)[self.row])
 
-    def within(self, length: int) -> np.ndarray:
-        """Whether a phrase of this length that begins at a word ends within its piece."""
-        return np.arange(len(self.key)) + length <= self.piece_end
+    def phrases(self, length: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1, 2, ... ``length`` words: keys, and which begin here and have only marked parts."""
+        key, fits = self.key, np.ones(len(self.key), bool)
+        place = np.arange(len(key))
+        for words in range(1, length + 1):
+            if words > 1:
+                key = byte_words.mixed(key * np.uint64(3) + _shifted(self.key, words - 1))
+                fits = fits & _shifted(fits, 1) & (place + words <= self.piece_end)
+            if words <= len(tables):
+                bit = key % np.uint64(FILTER_BITS)
+                table = tables[words - 1]
+                fits &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            yield key, fits & self.owned
 
-    def pair_key(self) -> np.ndarray:
-        return byte_words.mixed(self.key * np.uint64(3) + np.append(self.key[1:], np.uint64(0)))
 
+def _shifted(values: np.ndarray, by: int) -> np.ndarray:
+    return np.append(values[by:], np.zeros(min(by, len(values)), values.dtype))
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, about ``byte_words.PART`` bytes of chunks at a time."""
-    for batch in batches:
-        ends = np.cumsum(np.asarray(pc.binary_length(batch["chunk"])))
-        rows = np.append(np.flatnonzero(np.diff(ends // byte_words.PART, prepend=0)), batch.num_rows)
-        start = 0
-        for end in map(int, rows):
-            if end > start:
-                yield batch.slice(start, end - start)
-                start = end
 
-
-def _marks(table: np.ndarray, key: np.ndarray) -> np.ndarray:
-    bit = key % np.uint64(FILTER_BITS)
-    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _frequent_bits(chunks: DataFrame, least: int,
-                   keys: Callable[[_Chunks], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """A table with a bit for every key that occurs ``least`` times; ``keys`` gives keys and which words count."""
+def _mark_frequent(chunks: DataFrame, least: int, tables: list[np.ndarray]) -> np.ndarray:
+    """A bit for every phrase that occurs ``least`` times and is one word longer than those marked so far."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in byte_words.slices(batches, "chunk"):
             part = _Chunks(batch)
-            key, chosen = keys(part)
-            found = pa.table({"key": key[chosen].view(np.int64), "n": part.copies[chosen]})
+            *_, (key, chosen) = part.phrases(len(tables) + 1, tables)
+            key = key[chosen] % np.uint64(1 << KEY_BITS)
+            found = pa.table({"key": key.view(np.int64), "n": part.copies[chosen]})
             counted = found.group_by("key", use_threads=False).aggregate([("n", "sum")])
             yield from counted.rename_columns(["key", "n"]).to_batches()
 
@@ -140,43 +136,32 @@ def _frequent_bits(chunks: DataFrame, least: int,
               .groupBy(F.shiftright(bit, BITMAP_BITS.bit_length() - 1).alias("block"))
               .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(BITMAP_BITS - 1))).alias("bits")))
     table = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for block, bits in blocks.toLocalIterator():  # at most FILTER_BITS, however many keys there are
+    for block, bits in blocks.toLocalIterator():  # FILTER_BITS in all, however many phrases there are
         table[block] = np.frombuffer(bits, np.uint8)
     return table.reshape(-1)
 
 
 def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
-    """Exact counts (lang, phrase, words, n) of all phrases of one to five words that occur ``least`` times."""
+    """Exact counts (lang, phrase, n) of all phrases of one to five words that occur ``least`` times."""
     salted = chunks.select("*", F.xxhash64("lang").alias("salt"))
-    words = _frequent_bits(salted, least, lambda part: (part.key, part.owned))
-
-    def pairs_of(part: _Chunks, table: np.ndarray) -> np.ndarray:
-        known = _marks(table, part.key)
-        return part.within(2) & known & np.append(known[1:], False)
-
-    pairs = _frequent_bits(salted, least, lambda part: (part.pair_key(), part.owned & pairs_of(part, words)))
+    tables: list[np.ndarray] = []
+    for _ in range(MARKED_LENGTH):
+        tables.append(_mark_frequent(salted, least, tables[:]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in byte_words.slices(batches, "chunk"):
             part = _Chunks(batch)
-            fits = _marks(words, part.key)
-            linked = pairs_of(part, words)
-            linked[linked] = _marks(pairs, part.pair_key()[linked])
-            for length in range(1, LONGEST + 1):
-                if length > 1:  # every pair of neighbours in the phrase must be frequent
-                    fits = (linked if length == 2 else fits & np.append(linked[length - 2:], [False] * (length - 2)))
-                at = np.flatnonzero(fits & part.owned & part.within(length))
-                if not len(at):
-                    continue
+            found = []
+            for length, (_, chosen) in enumerate(part.phrases(LONGEST, tables), 1):
+                at = np.flatnonzero(chosen)
                 phrases = byte_words.cut(part.data, part.words.start[at], part.words.end[at + length - 1])
-                found = pa.table({"lang": batch["lang"].take(pa.array(part.row[at])),
-                                  "phrase": phrases.cast(pa.string()), "n": part.copies[at]})
-                counted = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-                counted = counted.rename_columns(["lang", "phrase", "n"])
-                yield from counted.append_column("words", pa.array([length] * len(counted), pa.int32())).to_batches()
+                found.append(pa.table({"lang": batch["lang"].take(pa.array(part.row[at])),
+                                       "phrase": phrases.cast(pa.string()), "n": part.copies[at]}))
+            counted = pa.concat_tables(found).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+            yield from counted.rename_columns(["lang", "phrase", "n"]).to_batches()
 
-    counts = salted.mapInArrow(count, "lang string, phrase string, n long, words int")
-    return (counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    counts = salted.mapInArrow(count, "lang string, phrase string, n long")
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -195,10 +180,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     chunk_dictionary(docs).write.parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
     phrase_counts(chunks, least).write.parquet(f"{folder}/phrases")
-    counts = spark.read.parquet(f"{folder}/phrases")
-    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
-
     tokens = F.split("phrase", " ")
+    counts = spark.read.parquet(f"{folder}/phrases").withColumn("words", F.size(tokens))
+    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
 
     def words(start: int | Column, length: Column) -> Column:
         return F.array_join(F.slice(tokens, start, length), " ")
