@@ -446,13 +446,18 @@ def repeatable_sample(design: DataFrame, fraction: float = 0.05, seed: int = 42)
 
     Each row (each copy of a repeated row on its own) is kept when a hash of
     the seed, its (file, line) and its copy number falls below ``fraction``;
-    partitioning and cluster size do not change the result.
+    partitioning and cluster size do not change the result.  The draws are made
+    on narrow keys; only rows that are drawn have their other columns moved.
     """
     cols = design.columns
-    counted = design.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    trials = expand_counts(counted, "_copies", "_copy")
-    u = _unit_hash(F.lit(seed), F.col("source_file"), F.col("source_line"), F.col("_copy"))
-    return trials.where(u < fraction).select(*cols)
+    place = F.struct("source_file", "source_line")
+    rows = design.withColumn("_key", F.struct(F.xxhash64(*cols).alias("row"), place.alias("place")))
+    copies = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"))
+    u = _unit_hash(F.lit(seed), F.col("_key.place.source_file"), F.col("_key.place.source_line"), F.col("_copy"))
+    drawn = expand_counts(copies, "_copies", "_copy").where(u < fraction).groupBy("_key").agg(F.count("*").alias("_drawn"))
+    drawn = drawn.select(F.col("_key").alias("_chosen"), "_drawn")
+    chosen = rows.join(drawn, F.col("_key").eqNullSafe(F.col("_chosen"))).dropDuplicates(["_key"])
+    return expand_counts(chosen.select(*cols, "_drawn"), "_drawn", "_copy").select(*cols)
 
 
 def unseeded_sample_fit(design: DataFrame, fraction: float = 0.05) -> DataFrame:
