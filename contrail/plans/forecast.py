@@ -12,6 +12,8 @@ those spread over all tasks.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 from contrail.functions.columns import percent
 from contrail.session import shared_root, ship_package
 
+log = logging.getLogger(__name__)
+
 MODEL_NAMES = ("AutoETS", "AutoARIMA", "AutoTheta")
 
 # Fitting tasks per core; several per core even out series of unequal cost.
@@ -234,12 +238,28 @@ def best_model(mae: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- at scale
 
 
+def regular_span(totals: dict[int, int], min_share: float = 0.1) -> tuple[int, int]:
+    """First and last regular period of {period: flights}.
+
+    Regular months have at least ``min_share`` of the busiest month's flights.  The span goes on beyond
+    them as long as the next month has at least that share of its neighbour's, so that a network which
+    grew or shrank over the years keeps its whole history, but a handful of rows with a wrong year don't count.
+    """
+    peak = max(totals.values())
+    regular = [p for p, n in totals.items() if n >= min_share * peak]
+    first, last = min(regular), max(regular)
+    while totals.get(first - 1, 0) >= max(1, min_share * totals[first]):
+        first -= 1
+    while totals.get(last + 1, 0) >= max(1, min_share * totals[last]):
+        last += 1
+    return first, last
+
+
 def monthly_history(flights: DataFrame, min_share: float = 0.1) -> tuple[DataFrame, int, int]:
     """Year-aware monthly counts per series over the span of regular months.
 
-    The span runs from the first to the last month whose volume is at least
-    ``min_share`` of the busiest month, so a handful of rows with a wrong
-    year do not stretch every series with empty months.  Returns
+    Months outside ``regular_span`` would stretch every series with empty
+    months; they are left out, and a warning lists them with their flights.  Returns
     (unique_id, period, y) with period = year * 12 + month - 1, and the span.
     """
     period = (F.col("year") * 12 + F.col("month") - 1).cast("long")
@@ -251,9 +271,11 @@ def monthly_history(flights: DataFrame, min_share: float = 0.1) -> tuple[DataFra
     totals = counts.where(F.col("unique_id") == "all").select("period", "n").collect()
     if not totals:
         return counts.select("unique_id", "period", F.col("n").cast("double").alias("y")), 0, -1
-    peak = max(r["n"] for r in totals)
-    regular = sorted(r["period"] for r in totals if r["n"] >= min_share * peak)
-    first, last = regular[0], regular[-1]
+    first, last = regular_span({r["period"]: r["n"] for r in totals}, min_share)
+    left_out = {f"{r['period'] // 12}-{r['period'] % 12 + 1:02}": r["n"]
+                for r in sorted(totals) if not first <= r["period"] <= last}
+    if left_out:
+        log.warning("%d flights in %d months are left out of the history: %s", sum(left_out.values()), len(left_out), left_out)
     # A series seen only outside the span stays, without flights in it.
     inside = F.col("period").between(first, last)
     counts = counts.select("unique_id", F.when(inside, F.col("period")).otherwise(first).alias("period"),

@@ -165,3 +165,10 @@ def test_every_series_survives_constant_sparse_and_single_flight_series(spark):
     flat = out[(out.unique_id == "airline=AA")]
     assert (flat["form"] == "constant").all() and (flat["forecast"] == 5.0).all()
     assert len(out) == len(ids) * 3 * 3
+
+
+def test_a_growing_network_keeps_its_early_months():
+    growing = {100 + i: 2**i for i in range(12)}  # over a thousandfold in a year
+    assert fc.regular_span(growing) == (100, 111)
+    assert fc.regular_span(growing | {112: 5, 113: 4, 50: 2048 // 20}) == (100, 111)  # stray rows
+    assert fc.regular_span({7: 1}) == (7, 7)
