@@ -1,9 +1,10 @@
 """Toxicity of documents, from a weighted finite-state grammar over clauses.
 
-Each word becomes a symbol: insult, threat, target, negation, report or other.  Small transducers
-each watch for one thing and pass the symbols on, marked: whether an insult or a threat aims at
-somebody, is negated, or is reported speech.  Composed, they are one automaton that reads a clause
-once and gives its matches weights.  A document's score comes from its clauses' weights.
+Each word becomes a symbol: insult, hint, threat, target, victim, negation, report or other.  Small
+transducers read the symbols one after another, each what the one before it passes on.  The first
+keeps a threat only if somebody is threatened; the next ones mark matches that aim at somebody, are
+negated, or are reported speech.  Composed, they are one automaton that reads a clause once and gives
+its matches weights.  A document's score comes from its clauses' weights.
 
 Which stems insult is learned from labelled documents: stems that many toxic documents share and
 others lack.  A short list of common insults stands in where labels are few.
@@ -12,10 +13,9 @@ others lack.  A short list of common insults stands in where labels are few.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from math import log1p
+from math import log1p, prod
 
 import numpy as np
 import pyarrow as pa
@@ -33,48 +33,79 @@ THREATS = """kill hurt destroy strangle stab shoot töten umbringen verprügeln
 # Words that address or point at people.
 TARGETS = """you your yours he she they them him her du dich dir ihr euch sie er tu toi vous il elle ils elles
     tú usted ustedes él ella ellos ellas""".split()
+# Pronouns that can only be acted upon, and may stand before the verb.
+VICTIMS = "dich euch te vous".split()
 NEGATIONS = "not no never don't isn't nicht kein keine nie pas jamais aucun nunca ningún".split()
 # Verbs that report what somebody else says.
 REPORTS = "said says wrote claimed called sagte schrieb nannte dit écrit disait dijo escribió llamó".split()
 
 # A hint is a word that toxic documents use more often than others, but not alone.
-INSULT, HINT, THREAT, TARGET, NEGATION, REPORT, OTHER = SYMBOLS = "ihtdnro"
+INSULT, HINT, THREAT, TARGET, VICTIM, NEGATION, REPORT, OTHER = SYMBOLS = "ihtdvnro"
 EDGES = ".,;:!?\"'()[]{}|*#&%$-_"
-CLAUSE_ENDS = ".;:!?"
+CLAUSE_ENDS = ".;!?"  # a colon introduces speech, so it ends nothing
 STEM_LENGTHS = range(3, 11)
 INSULT_COST, HINT_COST = 100.0, 2.0
 
-# A transducer maps (state, symbol) to (next state, weight); states begin at 0.
-Transducer = dict[tuple[int, str], tuple[int, float]]
+# What a match weighs, and what each mark multiplies its weight by.
+WEIGHTS = {INSULT: 1.0, HINT: 0.4, THREAT: 1.0}
+AIMED, NEGATED, REPORTED = ">-'"
+FACTORS = {AIMED: 1.5, NEGATED: 0.6, REPORTED: 0.6}
 
+# A transducer takes (state, symbol) to (next state, symbol passed on); states begin at 0.
+Transducer = Callable[[int, str], tuple[int, str]]
 
-def matcher(weights: dict[str, float]) -> Transducer:
-    """Gives the symbols that match anything their weights, and all others none."""
-    return {(0, s): (0, weights.get(s, 0.0)) for s in SYMBOLS}
 
+def threaten(before: int, after: int) -> Transducer:
+    """Passes a threat on only with its victim: up to ``before`` words ahead of the verb, or ``after`` behind it."""
 
-def modifier(trigger: str, factor: float, reach: int) -> Transducer:
-    """After ``trigger``, multiplies the weights of the next ``reach`` words by ``factor``."""
-    out: Transducer = {}
-    for left in range(reach + 1):
-        for s in SYMBOLS:
-            out[left, s] = (reach if s == trigger else max(0, left - 1), factor if left else 1.0)
-    return out
+    def step(state: int, symbol: str) -> tuple[int, str]:
+        # Above 0: words in which a verb still finds the victim; below 0: words in which a verb still waits for one.
+        if symbol == THREAT:
+            return (0, THREAT) if state > 0 else (-after, OTHER)
+        if symbol in (TARGET, VICTIM) and state < 0:
+            return 0, THREAT
+        if symbol == VICTIM:
+            return before, symbol
+        return state - (state > 0) + (state < 0), symbol
 
+    return step
 
-def compose(a: Transducer, b: Transducer) -> Transducer:
-    """One transducer that runs both over the same symbols and multiplies their weights."""
-    width = 1 + max(state for state, _ in b)
-    return {(p * width + q, s): (to * width + b[q, s][0], weight * b[q, s][1])
-            for (p, s), (to, weight) in a.items() for q in range(width)}
 
+def mark(triggers: str, sign: str, reach: int) -> Transducer:
+    """After any of ``triggers``, adds ``sign`` to the matches among the next ``reach`` words."""
 
-GRAMMAR = reduce(compose, [
-    matcher({INSULT: 1.0, HINT: 0.4, THREAT: 0.2}),
-    modifier(TARGET, 1.5, 6),
-    modifier(NEGATION, 0.6, 3),
-    modifier(REPORT, 0.6, 8),
-])
+    def step(left: int, symbol: str) -> tuple[int, str]:
+        marked = symbol + sign if left and symbol[0] in WEIGHTS else symbol
+        return reach if symbol[0] in triggers else max(0, left - 1), marked
+
+    return step
+
+
+def compose(*parts: Transducer) -> dict[tuple[int, str], tuple[int, float]]:
+    """One automaton for the whole chain: (state, symbol) to (next state, weight of what comes out)."""
+    numbers = {(0,) * len(parts): 0}
+    waiting, table = list(numbers), {}
+    while waiting:
+        states = waiting.pop()
+        for symbol in SYMBOLS:
+            out, after = symbol, []
+            for part, state in zip(parts, states):
+                state, out = part(state, out)
+                after.append(state)
+            if tuple(after) not in numbers:
+                numbers[tuple(after)] = len(numbers)
+                waiting.append(tuple(after))
+            weight = WEIGHTS.get(out[0], 0.0) * prod(FACTORS[sign] for sign in out[1:])
+            table[numbers[states], symbol] = numbers[tuple(after)], weight
+    return table
+
+
+GRAMMAR = compose(
+    threaten(before=3, after=2),
+    mark(TARGET + VICTIM, AIMED, 6),
+    mark(NEGATION, NEGATED, 3),
+    mark(REPORT, REPORTED, 8),
+)
 
 
 @dataclass(frozen=True)
@@ -92,7 +123,7 @@ class WordSymbols(dict):
         self._stems = dict.fromkeys(hints, HINT) | dict.fromkeys(insults, INSULT)
         self._lengths = sorted({len(s) for s in self._stems}, reverse=True)
         self._words = dict.fromkeys(THREATS, THREAT) | dict.fromkeys(TARGETS, TARGET) | dict.fromkeys(
-            NEGATIONS, NEGATION) | dict.fromkeys(REPORTS, REPORT) | dict.fromkeys(INSULTS, INSULT)
+            VICTIMS, VICTIM) | dict.fromkeys(NEGATIONS, NEGATION) | dict.fromkeys(REPORTS, REPORT) | dict.fromkeys(INSULTS, INSULT)
 
     def __missing__(self, raw: str) -> str:
         word = raw.strip(EDGES).lower()
