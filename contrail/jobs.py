@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import analytics, checks, incremental, ingest, late_arrival, layers, operations, regression, relational
 from contrail.plans import forecast as forecasting
-from contrail.session import fresh_dir
+from contrail.session import fresh_dir, shared_root
 from contrail.sources.tables import (
     load_airlines, load_airports, load_csv_lines, load_flights, load_raw_flights, read_table,
 )
@@ -176,7 +176,9 @@ def relational_full_refresh(spark: SparkSession, root: str, url: str | None = No
                             properties: dict | None = None) -> DataFrame:
     """The gate report of the relational load; loads the copy when a URL is given."""
     airlines, airports = load_airlines(spark, root), load_airports(spark, root)
-    prefix = relational.relational_copy_prefix(load_raw_flights(spark, root))
+    # Stored once: every check reads it.
+    shared_root(spark)
+    prefix = relational.relational_copy_prefix(load_raw_flights(spark, root)).checkpoint()
     if url is None:
         return relational.relational_gate_report(airlines, airports, prefix)
     return relational.refresh_relational_copy(airlines, airports, prefix, url, properties)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from contrail.operators.expand import expand_counts
 from contrail.operators.lookup import small_result
 from contrail.operators.ordinal import load_order_buckets, with_start
 from contrail.plans.checks import ValidationError, failing
@@ -330,61 +331,87 @@ FROM flights GROUP BY source_file
 # --------------------------------------------------------------- chunk load
 
 
+# Chunks ``first`` to ``end`` (exclusive), and the table's rows before and after them.
+APPEND_SCHEMA = "number long, first long, end long, before long, after long"
+
+
 def assign_chunks(raw_flights: DataFrame, chunk_rows: int) -> DataFrame:
     """Tag every row with its chunk: load-order position div ``chunk_rows``.
 
-    Copies of a row share a key, so a key whose copies straddle a chunk edge
-    is split between the two chunks by copy number.
+    Only narrow keys (file, line and a hash of the row) are counted and put in
+    order.  They yield, per block of lines, the key at which each chunk
+    begins; each row finds its chunk there without a shuffle.  Copies that
+    straddle a chunk's end are counted and dealt to the chunks by number.
     """
-    from contrail.operators.expand import expand_counts
-
-    keys = raw_flights.groupBy(*raw_flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keys = keys.withColumn("_tie", F.xxhash64(*raw_flights.columns))
+    row_hash = F.xxhash64(*raw_flights.columns).alias("_tie")
+    keys = raw_flights.groupBy("source_file", "source_line", row_hash).agg(F.count(F.lit(1)).alias("_copies"))
     started = with_start(keys, [F.asc("source_file"), F.asc("source_line"), F.asc("_tie")], "_copies",
                          load_order_buckets(), "_start")
-    rows = expand_counts(started, "_copies", "_copy")
-    return rows.select(*raw_flights.columns,
-                       F.floor((F.col("_start") + F.col("_copy")) / chunk_rows).cast("long").alias("chunk"))
+    key = F.struct("source_line", "_tie")
+    end = F.floor((F.col("_start") + F.col("_copies") - 1) / chunk_rows)
+    chunks = started.groupBy(*load_order_buckets(), F.floor(F.col("_start") / chunk_rows).alias("chunk")).agg(
+        F.min(key).alias("first"),
+        F.max(F.struct(key.alias("key"), F.col("_start").alias("start"), end.alias("end"))).alias("last"))
+    blocks = small_result(chunks.groupBy(F.col("source_file").alias("_file"), F.col("_block").alias("_of")).agg(
+        F.sort_array(F.collect_list(F.struct("first", "chunk", "last"))).alias("_chunks")))
+
+    rows = raw_flights.select("*", row_hash, load_order_buckets()[1])
+    found = rows.join(blocks, rows["source_file"].eqNullSafe(blocks["_file"]) & rows["_block"].eqNullSafe(blocks["_of"]))
+    found = found.withColumn("_at", F.element_at(F.filter("_chunks", lambda c: c["first"] <= key), -1))
+    straddles = (F.col("_at.last.key") == key) & (F.col("_at.last.end") > F.col("_at.chunk"))
+    whole = found.where(~straddles).select(*raw_flights.columns, F.col("_at.chunk").cast("long").alias("chunk"))
+    if blocks.where(F.exists("_chunks", lambda c: c["last"]["end"] > c["chunk"])).isEmpty():
+        return whole
+    copies = found.where(straddles).groupBy(*raw_flights.columns, F.col("_at.last.start").alias("_start")).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    split = expand_counts(copies, "_copies", "_copy").select(
+        *raw_flights.columns, F.floor((F.col("_start") + F.col("_copy")) / chunk_rows).cast("long").alias("chunk"))
+    return whole.unionByName(split)
 
 
 def load_in_chunks(raw_flights: DataFrame, table_path: str, work_path: str, chunk_rows: int = 500_000,
                    stop_after: int | None = None) -> DataFrame:
-    """Load flights into Bronze chunk by chunk, resuming after a stop.
+    """Load flights into Bronze in chunks, resuming after a stop.
 
     The input is tagged with chunk numbers once and staged under
     ``work_path`` (so a restart sees the same chunks).  Chunk 0 overwrites
-    the table, later chunks append.  Progress is one record per landed
-    chunk with its cumulative row count; on restart the table's row count
-    tells whether the last chunk in flight landed, so no chunk is lost or
-    repeated.  ``stop_after`` stops after that many chunks (to exercise
-    resuming).  Returns rows per source_file of the finished table.
+    the table; one job then appends all later chunks.  Each append is noted
+    before it starts, with the table's rows before and after it, so a
+    restart tells from the table's row count whether it landed; a table
+    that holds part of an append is loaded anew.  ``stop_after`` stops after
+    that many chunks.  Returns rows per source_file of the finished table.
     """
     spark = raw_flights.sparkSession
-    staging, progress_path = f"{work_path}/staging", f"{work_path}/progress"
+    staging, notes = f"{work_path}/staging", f"{work_path}/appends"
     if not _exists(spark, f"{staging}/_SUCCESS"):
         if raw_flights.isEmpty():
             raise ValidationError("the flights input has no rows")
-        tagged = assign_chunks(raw_flights, chunk_rows)
+        # One shuffle brings a chunk's rows together; a large chunk keeps several tasks.
+        tagged = assign_chunks(raw_flights, chunk_rows).hint("rebalance", "chunk")
         tagged.write.mode("overwrite").partitionBy("chunk").parquet(staging)
     staged = spark.read.parquet(staging)
     sizes = {r["chunk"]: r["n"] for r in staged.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         raise ValidationError("the flights input has no rows")
-    done = _landed_chunks(spark, progress_path, table_path, sizes)
-    ran = 0
-    for chunk in sorted(sizes):
-        if chunk in done:
+    number, done = _landed(spark, notes, table_path)
+    last = len(sizes) if stop_after is None else min(len(sizes), done + stop_after)
+    for first, end in ((0, 1), (max(done, 1), last)):
+        if done > first or first >= last:
             continue
-        if stop_after is not None and ran >= stop_after:
-            log.info("stopping after %d chunk(s)", ran)
-            break
-        rows = staged.where(F.col("chunk") == chunk).drop("chunk")
-        rows.write.mode("overwrite" if chunk == 0 else "append").parquet(table_path)
-        cumulative = sum(sizes[c] for c in sizes if c <= chunk)
-        spark.createDataFrame([(int(chunk), int(sizes[chunk]), int(cumulative))],
-                              "chunk long, rows long, cumulative long").write.mode("append").json(progress_path)
-        log.info("chunk %d: %d rows, %d accumulated", chunk, sizes[chunk], cumulative)
-        ran += 1
+        before = sum(sizes[c] for c in range(first))
+        after = before + sum(sizes[c] for c in range(first, end))
+        note = spark.createDataFrame([(number, first, end, before, after)], APPEND_SCHEMA)
+        rows = staged.where(F.col("chunk").between(first, end - 1)).drop("chunk")
+        if first == 0:  # noted afterwards: until then, the table may be an older one
+            rows.write.mode("overwrite").parquet(table_path)
+            note.write.mode("append").json(notes)
+        else:
+            note.write.mode("append").json(notes)
+            rows.write.mode("append").parquet(table_path)
+        number += 1
+        for chunk in range(first, end):
+            before += sizes[chunk]
+            log.info("chunk %d: %d rows, %d accumulated", chunk, sizes[chunk], before)
     table = spark.read.parquet(table_path)
     return table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -397,21 +424,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _landed_chunks(spark: SparkSession, progress_path: str, table_path: str, sizes: dict[int, int]) -> set[int]:
-    """Chunks already in the table, checked against its actual row count."""
-    if not _exists(spark, progress_path):
-        return set()
-    recorded = sorted(r["chunk"] for r in spark.read.json(progress_path).select("chunk").collect())
-    done = set(recorded)
-    expected = sum(sizes[c] for c in done)
-    actual = spark.read.parquet(table_path).count() if done else 0
-    pending = [c for c in sorted(sizes) if c not in done]
-    if actual == expected:
-        return done
-    if pending and actual == expected + sizes[pending[0]]:
-        return done | {pending[0]}
-    log.warning("table holds %d rows, progress says %d; reloading from the first chunk", actual, expected)
-    return set()
+def _landed(spark: SparkSession, notes: str, table_path: str) -> tuple[int, int]:
+    """The next append's number, and how many chunks the table holds, by its actual row count."""
+    if not _exists(spark, notes):
+        return 0, 0
+    latest = spark.read.schema(APPEND_SCHEMA).json(notes).orderBy(F.desc("number")).first()
+    actual = spark.read.parquet(table_path).count()
+    if actual == latest["after"]:
+        return latest["number"] + 1, latest["end"]
+    if actual == latest["before"]:
+        return latest["number"] + 1, latest["first"]
+    log.warning("table holds %d rows, not %d or %d; reloading from the first chunk", actual, latest["before"], latest["after"])
+    return latest["number"] + 1, 0
 
 
 BRONZE_FLIGHTS_CHUNKED_LOAD_SQL = """

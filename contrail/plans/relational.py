@@ -7,14 +7,13 @@ buckets, so no step sorts the whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.columns import nan_to_null
-from contrail.operators.expand import expand_counts
 from contrail.operators.lookup import bounded_broadcast, small_result
-from contrail.operators.ordinal import load_order_buckets, positions, with_start
+from contrail.operators.ordinal import LOAD_ORDER_BLOCK, load_order_buckets, positions
 from contrail.plans.checks import union_all
 from contrail.schema import (
     FLIGHT_COLUMNS, FLIGHT_TYPES, LENGTH_LIMITS, RELATIONAL_FLIGHT_COLUMNS, REQUIRED_COLUMNS,
@@ -42,27 +41,39 @@ FROM flights
 """
 
 
+def first_blocks(raw_flights: DataFrame, n: int) -> Column:
+    """Whether a row lies in the blocks of lines that hold the first ``n`` rows in load order.
+
+    Rows are counted per file and block of lines, a small table.  The result
+    compares file and line with constants, so the scan skips all later files.
+    """
+    sizes = small_result(raw_flights.groupBy(*load_order_buckets()).agg(F.count(F.lit(1)).alias("_rows")))
+    before = Window.orderBy(F.asc("source_file"), F.asc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).where(F.col("_before") < n)
+    last = needed.agg(F.max(F.struct("source_file", "_block"))).first()[0]
+    if last is None:
+        return F.lit(False)
+    file, line = F.col("source_file"), F.col("source_line")
+    in_last = line.isNull() if last["_block"] is None else (
+        line.isNull() | (line < (last["_block"] + 1) * LOAD_ORDER_BLOCK))
+    if last["source_file"] is None:
+        return file.isNull() & in_last
+    return file.isNull() | (file < last["source_file"]) | ((file == last["source_file"]) & in_last)
+
+
 def relational_copy_prefix(raw_flights: DataFrame, n: int = 500_000) -> DataFrame:
     """The first ``n`` rows in load order, numbered 1..n as ``flight_id``.
 
-    Only the narrow (file, line) keys are counted and ordered; the keys that
-    start before ``n`` (at most ``n`` of them) select their rows back from
-    the table, one row per key since copies are identical, and each key is
-    expanded to the copies that fall inside the prefix.  The wide rows are
-    never shuffled beyond the prefix.
+    Only the blocks of lines up to the prefix's end are read and put in
+    order.  Copies of a row are counted, and expanded to those that fall
+    inside the prefix.
     """
-    keys = raw_flights.groupBy("source_file", "source_line").agg(F.count(F.lit(1)).alias("_copies"))
-    started = with_start(keys, _load_order(), "_copies", load_order_buckets(), "_start")
-    prefix_keys = small_result(
-        started.where(F.col("_start") < n)
-        .select("source_file", "source_line", F.least(F.col("_copies"), F.lit(n) - F.col("_start")).alias("_copies"),
-                "_start"))
-    rows = (nan_to_null(raw_flights.select(*FLIGHT_COLUMNS, "source_file", "source_line"))
-            .join(prefix_keys, ["source_file", "source_line"])
-            .dropDuplicates(["source_file", "source_line"]))
-    expanded = expand_counts(rows, "_copies", "_copy")
-    return expanded.select((F.col("_start") + F.col("_copy") + 1).cast("long").alias("flight_id"),
-                           *RELATIONAL_FLIGHT_COLUMNS)
+    head = raw_flights.where(first_blocks(raw_flights, n)).select("source_file", "source_line", *FLIGHT_COLUMNS)
+    rows = nan_to_null(head).groupBy(*head.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = rows.withColumn("_tie", F.xxhash64(*head.columns))
+    numbered = positions(rows, [*_load_order(), F.asc("_tie")], "_copies", load_order_buckets(),
+                         position="flight_id", limit=n)
+    return numbered.select("flight_id", *RELATIONAL_FLIGHT_COLUMNS)
 
 
 def _clean_sql(c: str) -> str:

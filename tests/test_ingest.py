@@ -134,6 +134,37 @@ def test_chunked_load_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     assert spark.read.parquet(table).count() == raw.count()
 
 
+def test_chunks_are_exact_where_copies_straddle_them(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/flights.parquet").limit(300).cache()
+    unplaced = raw.limit(3).withColumn("source_file", F.lit(None).cast("string")).withColumn(
+        "source_line", F.lit(None).cast("long"))
+    hot = raw.where(F.col("source_line") == raw.agg(F.min("source_line")).first()[0]).limit(1)
+    rows = raw.unionByName(unplaced).unionByName(hot.crossJoin(spark.range(950)).drop("id"))
+    tagged = ingest.assign_chunks(rows, 100).cache()
+    total = rows.count()
+    sizes = {r["chunk"]: r["count"] for r in tagged.groupBy("chunk").count().collect()}
+    assert sizes == {c: min(100, total - 100 * c) for c in range(-(-total // 100))}
+    assert tagged.drop("chunk").exceptAll(rows).count() == 0
+    ranges = tagged.where("source_file IS NOT NULL").groupBy("chunk").agg(
+        F.min(F.struct("source_file", "source_line")).alias("a"), F.max(F.struct("source_file", "source_line")).alias("b"))
+    ordered = ranges.orderBy("chunk").collect()
+    assert all(x["b"] <= y["a"] for x, y in zip(ordered, ordered[1:]))
+
+
+@pytest.mark.parametrize("landed", ["nothing", "a part"])
+def test_chunked_load_recovers_from_a_broken_append(spark, sf0001, tmp_path, landed):
+    raw = spark.read.parquet(f"{sf0001}/flights.parquet")
+    table, work = str(tmp_path / "bronze"), str(tmp_path / "work")
+    ingest.load_in_chunks(raw, table, work, chunk_rows=700, stop_after=1)
+    note = (1, 1, 3, 700, 2100)  # an append that was begun, and broke off
+    spark.createDataFrame([note], ingest.APPEND_SCHEMA).write.mode("append").json(f"{work}/appends")
+    if landed == "a part":
+        raw.limit(200).write.mode("append").parquet(table)
+    ingest.load_in_chunks(raw, table, work, chunk_rows=700)
+    final = spark.read.parquet(table)
+    assert final.exceptAll(raw).count() == 0 and raw.exceptAll(final).count() == 0
+
+
 def test_chunked_load_rejects_an_empty_input(spark, sf0001, tmp_path):
     raw = spark.read.parquet(f"{sf0001}/flights.parquet").limit(0)
     with pytest.raises(ValidationError):

@@ -62,6 +62,18 @@ def test_relational_prefix_cuts_inside_repeated_rows(spark):
     assert len(relational_copy_prefix(tripled, n=100).collect()) == 10
 
 
+def test_relational_prefix_reads_only_the_blocks_it_needs(spark, tmp_path):
+    from contrail.plans import relational
+    from tests.fixtures import EIGHT_ROWS, flights_from
+    later = flights_from(spark, EIGHT_ROWS).withColumn("source_file", F.lit("zz.csv"))
+    flights_from(spark, EIGHT_ROWS).unionByName(later).write.parquet(str(tmp_path / "flights"))
+    stored = spark.read.parquet(str(tmp_path / "flights"))
+    head = stored.where(relational.first_blocks(stored, 8))
+    assert head.count() == 8
+    assert "EqualTo(source_file,drop_a.csv)" in head._jdf.queryExecution().toString().split("PushedFilters")[1]
+    assert stored.where(relational.first_blocks(stored, 9)).count() == 16
+
+
 def test_repeated_rows_treat_nan_and_signed_zero_alike(spark):
     from contrail.plans.checks import repeated_flight_rows
     from tests.fixtures import EIGHT_ROWS, flights_from
