@@ -6,9 +6,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
@@ -50,6 +53,25 @@ def odd() -> str:
     return os.path.join(data_dir(), "odd")
 
 
+@contextlib.contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """The name of a group that holds all jobs started inside."""
+    group = f"test-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        yield group
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description"):
+            spark.sparkContext.setLocalProperty(name, None)
+
+
+def most_tasks(spark: SparkSession, group: str) -> int:
+    """The number of tasks of the widest stage in a group of jobs."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in ("flights", "airlines", "airports", "flight_csv_lines", "aircraft_legs"):

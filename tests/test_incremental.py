@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import nan_to_null
 from contrail.plans import incremental, layers
 from contrail.sources.tables import load_airlines, load_airports, load_raw_flights
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, job_group
+from tests.fixtures import EIGHT_ROWS, flights_from
 
 TABLES = {"flights_daily": layers.flights_daily, "flights_monthly": layers.flights_monthly,
           "flights_by_airport": layers.flights_by_airport}
@@ -68,6 +69,25 @@ def test_a_failed_drop_leaves_every_table_as_it_was(spark, sf0001, tmp_path, mon
     check_layers(spark, root, both, airlines, airports)
 
 
+def test_waiting_drops_share_their_jobs_and_each_can_be_read(spark, sf0001, tmp_path):
+    airlines, airports = load_airlines(spark, sf0001), load_airports(spark, sf0001)
+    flights = flights_from(spark, EIGHT_ROWS).withColumn("source_file", F.concat(F.lit("drop-"), "flight_number")).cache()
+    jobs = []
+    for count in (1, 8):
+        with job_group(spark) as group:
+            incremental.update_layers(flights.where(F.col("flight_number") <= count), airlines, airports, str(tmp_path / str(count)))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] < 1.5 * jobs[0]
+
+    root = str(tmp_path / "1")  # one drop in a run of its own, then all others in one
+    incremental.update_layers(flights, airlines, airports, root)
+    for number in (1, 3, 8):
+        delivered = flights.where(F.col("flight_number") <= number)
+        for name, build in TABLES.items():
+            assert_same_rows(incremental.read_layer(spark, root, name, number).toPandas(), build(nan_to_null(delivered)).toPandas())
+        assert incremental.read_layer(spark, root, "flights", number).count() == number
+
+
 def test_no_flights_change_nothing(spark, sf0001, tmp_path):
     none = load_raw_flights(spark, sf0001).limit(0)
     assert incremental.update_layers(none, load_airlines(spark, sf0001), load_airports(spark, sf0001), str(tmp_path)).isEmpty()
