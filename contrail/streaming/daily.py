@@ -23,7 +23,8 @@ from contrail.streaming.ingest import read_drops
 
 def _write_version(table_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/epoch={epoch_id}")
+        # Coalescing would put the state of all days through one task; only the finished rows go to one.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{table_path}/epoch={epoch_id}")
     return write
 
 

@@ -9,9 +9,9 @@ import pandas as pd
 from contrail.plans.layers import flights_daily
 from contrail.functions.columns import nan_to_null
 from contrail.schema import FLIGHT_ROW_SCHEMA
-from contrail.streaming.daily import read_daily_stats, update_daily_stats
+from contrail.streaming.daily import read_daily_stats, start_daily_stats, update_daily_stats
 from contrail.streaming.ingest import ingest_available
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, most_tasks
 
 
 def _drops(spark, sf0001):
@@ -53,3 +53,12 @@ def test_daily_stream_counts_late_rows_for_their_day(spark, sf0001, tmp_path):
     update_daily_stats(spark, f"{landing}/*", table, checkpoint)
     expected = flights_daily(nan_to_null(spark.read.parquet(f"{sf0001}/flights.parquet"))).toPandas()
     assert_same_rows(read_daily_stats(spark, table).toPandas(), expected)
+
+
+def test_daily_state_is_spread_over_tasks(spark, sf0001, tmp_path):
+    name, part = next(iter(_drops(spark, sf0001).items()))
+    _land(str(tmp_path / "landing"), name, part)
+    query = start_daily_stats(spark, f"{tmp_path}/landing/*", str(tmp_path / "daily"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert most_tasks(spark, query.runId) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(read_daily_stats(spark, str(tmp_path / "daily")).inputFiles()) == 1
