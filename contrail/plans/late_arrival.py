@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 LATE_MINUTES = 15
 FEATURE_BITS = 14  # features are hashed to this many bits, whatever the number of routes
+ROWS_PER_TASK = 250_000  # the fit reads its rows once per iteration, so that no task should hold many
 
 
 def _features() -> list[Column]:
@@ -48,6 +50,7 @@ def late_arrival_prediction(flights: DataFrame, year: int = 2015) -> DataFrame:
     n, late = past.agg(F.count("*"), F.coalesce(F.sum("late"), F.lit(0))).first()
     if not 0 < late < n:
         return later.select("source_file", "source_line", "late", F.lit((late + 0.5) / (n + 1)).alias("probability"))
+    past = past.repartition(math.ceil(n / ROWS_PER_TASK), "source_file", "source_line")
     hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=1 << FEATURE_BITS)
     model = LogisticRegression(labelCol="late", regParam=0.02, standardization=False, maxIter=30).fit(
         hasher.transform(past).select("features", "late"))

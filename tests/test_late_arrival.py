@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import late_arrival
 from contrail.sources.tables import load_raw_flights
+from tests.conftest import job_group, most_tasks
 
 
 def test_predictions_beat_the_learned_share_and_ignore_the_outcome(spark, sf001):
@@ -33,3 +34,12 @@ def test_one_sided_and_missing_history(spark, odd):
     on_time = flights.withColumn("arrival_delay", F.when(F.col("year") == 2015, 0.0).otherwise(F.col("arrival_delay")))
     for rows in (on_time, flights.where("year > 2015"), flights.limit(0)):
         assert late_arrival.late_arrival_prediction(rows).where("NOT probability BETWEEN 0 AND 1").isEmpty()
+
+
+def test_the_fit_holds_few_rows_per_task(spark, sf0001, monkeypatch):
+    flights = load_raw_flights(spark, sf0001).coalesce(1)
+    monkeypatch.setattr(late_arrival, "ROWS_PER_TASK", 100)
+    learned = flights.where("year = 2015 AND cancelled = 0 AND arrival_delay IS NOT NULL AND NOT isnan(arrival_delay)").count()
+    with job_group(spark) as group:
+        late_arrival.late_arrival_prediction(flights)
+    assert most_tasks(spark, group) >= learned / 100 > 8
